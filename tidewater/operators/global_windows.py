@@ -1,18 +1,22 @@
-"""Whole-table windows that do not funnel the table through one task.
+"""Windows computed over range buckets instead of whole partitions.
 
-``Window.orderBy(...)`` without ``partitionBy`` makes Spark move every row to
-a single partition.  These operators compute the same results with the
-work spread over range buckets:
+``Window.orderBy(...)`` without ``partitionBy`` moves every row into one
+task, and ``Window.partitionBy(g)`` moves every row of a group into one
+task, so a group holding a third of the table becomes a third of the job in
+one task.  The operators here give the same results with the work spread
+over B range buckets:
 
-1. range-partition by the order key into B buckets (equal keys always share
-   a bucket, buckets are ordered like the keys);
-2. compute the window inside each bucket;
-3. add per-bucket offsets (counts, sums, edge values), computed from a
-   B-row summary that is the only thing ordered as a whole.
+1. range-partition by (group keys, order keys) into B buckets; equal keys
+   always share a bucket and buckets follow the key order;
+2. compute the window inside each (bucket, group) piece;
+3. add offsets (counts, sums, edge values) from a small summary with one row
+   per (bucket, group) piece, ordered by bucket within each group.
 
-Ranks and RANGE-frame running totals are computed on the distinct order
-values first (one pre-aggregated row per value), so a value that holds a
-third of the table costs one row, not a third of the table in one task.
+Ranks and RANGE-frame running totals are computed on the distinct
+(group, value) pairs first, one pre-aggregated row each, so a value that
+repeats a million times costs one row.
+
+B defaults to ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -35,29 +39,50 @@ def _bucket_count(df: DataFrame) -> int:
         return 200
 
 
-def _range_buckets(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
-    """Range-partition by ``order`` and tag each row with its (ordered) bucket number."""
+def _range_buckets(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                   buckets: int | None) -> DataFrame:
+    """Range-partition by (groups, order) and tag each row with its ordered bucket number."""
     n = buckets or _bucket_count(df)
-    return df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+    keys = [F.asc_nulls_first(g) for g in groups] + list(order)
+    return df.repartitionByRange(n, *keys).withColumn(BUCKET, F.spark_partition_id())
+
+
+def _attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str], small: bool) -> DataFrame:
+    """Join the per-(bucket, group) summary back to the rows; null group keys match each other."""
+    renamed = summary.select(F.col(BUCKET).alias("_s_bucket"),
+                             *[F.col(g).alias(f"_s_g{i}") for i, g in enumerate(groups)],
+                             *[c for c in summary.columns if c != BUCKET and c not in groups])
+    cond = rows[BUCKET] == renamed["_s_bucket"]
+    for i, g in enumerate(groups):
+        cond = cond & rows[g].eqNullSafe(renamed[f"_s_g{i}"])
+    # Without groups the summary has at most B rows, a proven bound, so it is
+    # broadcast; with groups its size follows the group count and adaptive
+    # execution decides at run time.
+    right = F.broadcast(renamed) if small else renamed
+    joined = rows.join(right, cond)
+    return joined.drop("_s_bucket", *[f"_s_g{i}" for i in range(len(groups))])
 
 
 def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str],
-                buckets: int | None = None) -> DataFrame:
-    """Add inclusive running sums of ``sums`` (out name -> column) along a total ``order``.
+                partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+    """Add inclusive running sums (out name -> column) along ``order`` within each group.
 
-    Rows are ordered one at a time (a ROWS frame); give an order without ties
-    for a deterministic result.  Running sums of an all-null prefix are null.
+    Rows advance one at a time (a ROWS frame); give an order without ties for
+    a deterministic result.  A running sum over only null values is null.
     """
-    ranged = _range_buckets(df, order, buckets)
-    totals = ranged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
-                                        *[F.count(c).alias(f"_n_{o}") for o, c in sums.items()])
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(BUCKET, *[F.sum(f"_t_{o}").over(before).alias(f"_off_{o}") for o in sums],
+    groups = list(partition_by)
+    ranged = _range_buckets(df, groups, order, buckets)
+    totals = ranged.groupBy(BUCKET, *groups).agg(
+        *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
+        *[F.count(c).alias(f"_n_{o}") for o, c in sums.items()])
+    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(BUCKET, *groups,
+                            *[F.sum(f"_t_{o}").over(before).alias(f"_off_{o}") for o in sums],
                             *[F.sum(f"_n_{o}").over(before).alias(f"_offn_{o}") for o in sums])
-    local = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy(BUCKET, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.select("*", *[F.sum(c).over(local).alias(f"_loc_{o}") for o, c in sums.items()],
                            *[F.count(c).over(local).alias(f"_locn_{o}") for o, c in sums.items()])
-    joined = within.join(F.broadcast(offsets), BUCKET, "left")
+    joined = _attach(within, offsets, groups, small=not groups)
     out = {}
     for o in sums:
         seen = F.coalesce(F.col(f"_offn_{o}"), F.lit(0)) + F.col(f"_locn_{o}")
@@ -67,92 +92,103 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str],
     return joined.withColumns(out).drop(BUCKET, *helper)
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no",
-                      buckets: int | None = None) -> DataFrame:
-    """1..N over the whole table along ``order`` (include a unique tie-break in ``order``)."""
-    ranged = _range_buckets(df, order, buckets)
-    counts = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(BUCKET, F.coalesce(
-        F.sum("_cnt").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    local = Window.partitionBy(BUCKET).orderBy(*order)
-    return (ranged.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), BUCKET)
-            .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop(BUCKET, "_local", "_off"))
-
-
-def global_ranks(df: DataFrame, key: str, descending: bool = True, nulls_last: bool = True,
-                 rank_col: str = "rank", dense_col: str = "dense_rank",
-                 buckets: int | None = None) -> DataFrame:
-    """Rank (gaps after ties) and dense rank over the whole table by one key.
-
-    Works on the distinct key values: rank = 1 + rows before the value,
-    dense rank = position of the value.  Nulls are tied with each other.
+def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_no",
+                partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+    """1, 2, ... along ``order`` within each group (whole table when no group).
+
+    Include a unique tie-break in ``order``.
     """
+    counted = prefix_sums(df.withColumn("_one", F.lit(1)), order, {out: "_one"}, partition_by, buckets)
+    return counted.withColumn(out, F.col(out).cast("bigint")).drop("_one")
+
+
+def _sort(key: str, descending: bool, nulls_last: bool) -> Column:
     if descending:
-        order = F.desc_nulls_last(key) if nulls_last else F.desc_nulls_first(key)
-    else:
-        order = F.asc_nulls_last(key) if nulls_last else F.asc_nulls_first(key)
-    values = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_one", F.lit(1))
-    ranked = prefix_sums(values, [order], {"_cum_rows": "_rows", "_cum_values": "_one"}, buckets)
-    ranks = ranked.select(
-        F.col(key).alias("_rank_key"),
-        (F.col("_cum_rows") - F.col("_rows") + 1).cast("bigint").alias(rank_col),
-        F.col("_cum_values").cast("bigint").alias(dense_col))
-    return df.join(ranks, df[key].eqNullSafe(ranks["_rank_key"])).drop("_rank_key")
+        return F.desc_nulls_last(key) if nulls_last else F.desc_nulls_first(key)
+    return F.asc_nulls_last(key) if nulls_last else F.asc_nulls_first(key)
+
+
+def _join_on_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join per-key results back to the rows; null keys match each other."""
+    renamed = per_key.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                             *[c for c in per_key.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        c = rows[k].eqNullSafe(renamed[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, cond).drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def ranks(df: DataFrame, key: str, partition_by: Sequence[str] = (), descending: bool = True,
+          nulls_last: bool = True, rank_col: str = "rank", dense_col: str | None = "dense_rank",
+          buckets: int | None = None) -> DataFrame:
+    """Rank (gaps after ties) and dense rank by ``key`` within each group.
+
+    rank = 1 + rows of the group ordered before the value; dense rank = 1 +
+    distinct values before it.  Null values tie with each other.
+    """
+    groups = list(partition_by)
+    values = (df.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_one", F.lit(1)))
+    ranked = prefix_sums(values, [_sort(key, descending, nulls_last)],
+                         {"_cum_rows": "_rows", "_cum_values": "_one"}, groups, buckets)
+    cols = [*groups, key, (F.col("_cum_rows") - F.col("_rows") + 1).cast("bigint").alias(rank_col)]
+    if dense_col:
+        cols.append(F.col("_cum_values").cast("bigint").alias(dense_col))
+    return _join_on_keys(df, ranked.select(*cols), [*groups, key])
 
 
 def running_totals_by_key(df: DataFrame, key: str, value: str, total_col: str = "running_total",
-                          avg_col: str | None = "running_avg", exact_money: bool = False,
-                          total_type: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Running sum (and mean) of ``value`` over all rows whose ``key`` is <= this row's key.
-
-    A RANGE frame over the whole table: rows with equal keys share values and
-    null keys come first.  The totals are computed per distinct key and
-    joined back, so a frequent key costs nothing extra.  The result is null
-    while no non-null value is included.
+                          avg_col: str | None = "running_avg", partition_by: Sequence[str] = (),
+                          exact_money: bool = False, total_type: str | None = None,
+                          buckets: int | None = None) -> DataFrame:
+    """Running sum (and mean) of ``value`` over the group's rows whose ``key`` is <= this row's.
+
+    A RANGE frame: rows with equal keys share values and null keys come
+    first.  Null while no non-null value is included.
     """
+    groups = list(partition_by)
     amount = money(value) if exact_money else F.col(value)
-    per_key = df.groupBy(key).agg(F.sum(amount).alias("_sum"), F.count(value).alias("_cnt"))
-    running = prefix_sums(per_key, [F.asc_nulls_first(key)], {"_run_sum": "_sum", "_run_cnt": "_cnt"}, buckets)
+    per_key = df.groupBy(*groups, key).agg(F.sum(amount).alias("_sum"), F.count(value).alias("_cnt"))
+    running = prefix_sums(per_key, [F.asc_nulls_first(key)], {"_run_sum": "_sum", "_run_cnt": "_cnt"},
+                          groups, buckets)
+    has = F.col("_run_cnt") > 0
     total = F.col("_run_sum")
     if exact_money:
         total = total.cast("double")
     elif total_type:
         total = total.cast(total_type)
-    cols = [F.col(key).alias("_run_key"), F.when(F.col("_run_cnt") > 0, total).alias(total_col)]
+    cols = [*groups, key, F.when(has, total).alias(total_col)]
     if avg_col:
-        cols.append(F.when(F.col("_run_cnt") > 0, F.col("_run_sum").cast("double") / F.col("_run_cnt"))
-                    .alias(avg_col) if not exact_money else
-                    F.when(F.col("_run_cnt") > 0, (F.col("_run_sum") / F.col("_run_cnt")).cast("double")).alias(avg_col))
-    per_key_running = running.select(*cols)
-    return df.join(per_key_running, df[key].eqNullSafe(per_key_running["_run_key"])).drop("_run_key")
+        mean = F.col("_run_sum") / F.col("_run_cnt")
+        cols.append(F.when(has, mean.cast("double")).alias(avg_col))
+    return _join_on_keys(df, running.select(*cols), [*groups, key])
 
 
-def global_lag_lead(df: DataFrame, order_keys: Sequence[str], value: str, prev_col: str = "prev",
-                    next_col: str = "next", buckets: int | None = None) -> DataFrame:
-    """Previous and next ``value`` along ascending ``order_keys`` over the whole table.
+def lag_lead(df: DataFrame, order_keys: Sequence[str], value: str, prev_col: str = "prev",
+             next_col: str = "next", partition_by: Sequence[str] = (),
+             buckets: int | None = None) -> DataFrame:
+    """Previous and next ``value`` along ascending ``order_keys`` within each group.
 
-    Inside a bucket this is lag/lead; the first row of a bucket takes the
-    last value of the nearest earlier non-empty bucket and the last row the
-    first value of the nearest later one, read from a B-row edge summary.
-    The order should be unique (include a tie-break key).
+    Inside a bucket this is lag/lead; the first row of a (bucket, group)
+    piece takes the last value of the group's previous piece, the last row
+    the first value of its next piece.
     """
+    groups = list(partition_by)
     order = [F.asc_nulls_first(k) for k in order_keys]
-    ranged = _range_buckets(df, order, buckets)
+    ranged = _range_buckets(df, groups, order, buckets)
     sort_key = F.struct(*[F.col(k) for k in order_keys])
-    edges = ranged.groupBy(BUCKET).agg(F.min_by(value, sort_key).alias("_first"),
-                                       F.max_by(value, sort_key).alias("_last"),
-                                       F.count(F.lit(1)).alias("_size"))
-    across = Window.orderBy(BUCKET)
-    edges = edges.select(BUCKET, "_size", F.lag("_last").over(across).alias("_prev_edge"),
+    edges = ranged.groupBy(BUCKET, *groups).agg(F.min_by(value, sort_key).alias("_first"),
+                                                F.max_by(value, sort_key).alias("_last"),
+                                                F.count(F.lit(1)).alias("_size"))
+    across = Window.partitionBy(*groups).orderBy(BUCKET)
+    edges = edges.select(BUCKET, *groups, "_size", F.lag("_last").over(across).alias("_prev_edge"),
                          F.lead("_first").over(across).alias("_next_edge"))
-    local = Window.partitionBy(BUCKET).orderBy(*order)
-    return (ranged.withColumns({"_pos": F.row_number().over(local),
-                                "_lag": F.lag(value).over(local),
-                                "_lead": F.lead(value).over(local)})
-            .join(F.broadcast(edges), BUCKET)
+    local = Window.partitionBy(BUCKET, *groups).orderBy(*order)
+    within = ranged.withColumns({"_pos": F.row_number().over(local),
+                                 "_lag": F.lag(value).over(local),
+                                 "_lead": F.lead(value).over(local)})
+    return (_attach(within, edges, groups, small=not groups)
             .withColumns({prev_col: F.when(F.col("_pos") == 1, F.col("_prev_edge")).otherwise(F.col("_lag")),
                           next_col: F.when(F.col("_pos") == F.col("_size"), F.col("_next_edge"))
                           .otherwise(F.col("_lead"))})

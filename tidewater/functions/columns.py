@@ -46,16 +46,24 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")
 
 
+def _title_letter(ch: Column) -> Column:
+    """Title case of one character: 'ß' becomes 'Ss' and 'ﬁ' becomes 'Fi', not 'SS' and 'FI'."""
+    up = F.upper(ch)
+    two_letters = F.concat(F.substring(up, 1, 1), F.lower(F.substring(up, 2, 1 << 30)))
+    return F.when(F.length(up) > 1, two_letters).otherwise(up)
+
+
 def title_case(c: str | Column) -> Column:
     """Upper-case a letter at the start or after any non-letter, lower-case the rest.
 
-    ``initcap`` alone only starts words after white space; splitting before
-    every character that follows a non-letter and capitalising each piece
-    gives 'Anne-Marie' for 'aNNe-marie' and "O'Dell" for "o'dell".
+    ``initcap`` only starts words after white space and keeps 'ß' as it is;
+    here the text is split after every non-letter and each piece gets a
+    title-cased first character and a lower-cased rest, giving 'Anne-Marie'
+    for 'aNNe-marie', "O'Dell" for "o'dell" and 'Ünal-Ssøren' for 'ünal-ßøren'.
     """
     pieces = F.split(_col(c), r"(?<=[^\p{L}])")
     capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
+        pieces, lambda p: F.concat(_title_letter(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
     )
     return F.array_join(capitalised, "")
 

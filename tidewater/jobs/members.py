@@ -38,3 +38,19 @@ def member_account_age(spark: SparkSession, root: str, as_of: str = members.DEFA
 
 def member_batch_cleanse(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
     return members.cleanse(_messages(spark, root), as_of)
+
+
+def member_stream_ingest(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
+    """Ingest the member messages of ``root`` as a stream and return the member table.
+
+    Sink and checkpoint sit under the scratch root at a place derived from
+    the source folder, so running the job again resumes the same stream
+    instead of starting over.
+    """
+    import hashlib
+
+    from tidewater.session import scratch_root
+    from tidewater.streaming.members import ingest
+    home = f"{scratch_root(spark).rstrip('/')}/streams/members-{hashlib.md5(root.encode()).hexdigest()[:10]}"
+    return ingest(spark, root, f"{home}/sink", f"{home}/checkpoint", name_glob="member_messages.parquet",
+                  as_of=as_of)

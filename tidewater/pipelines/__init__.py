@@ -1,0 +1 @@
+"""Small file-to-table pipelines and multi-step table maintenance."""

@@ -1,0 +1,82 @@
+"""Applying change batches in order to a stored table, resumably.
+
+The table lives under ``location``:
+
+    <location>/v-<id>/        one folder per committed version
+    <location>/_commits/      one small Parquet record per applied batch:
+                              (batch, version folder)
+
+A batch counts as applied once its commit record exists; the record is
+written only after the new version folder is complete.  A rerun reads the
+records, reopens the last committed version and applies only the later
+batches, so a stop at any point neither loses nor repeats a batch.  Each
+version is read back from its folder, which also cuts the plan lineage
+between batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.operators.upsert import merge
+from tidewater.sources.catalog import point_table, replace_table
+
+COMMITS = "_commits"
+
+
+def committed(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """(batch, version folder) of every applied batch, in batch order."""
+    path = f"{location.rstrip('/')}/{COMMITS}"
+    try:
+        records = spark.read.parquet(path).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    return sorted((int(r.batch), r.version) for r in records)
+
+
+def _commit(spark: SparkSession, location: str, batch: int, version: str) -> None:
+    record = spark.createDataFrame([(batch, version)], "batch int, version string")
+    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{COMMITS}")
+
+
+def _location_of(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where(F.col("col_name") == "Location").collect()
+    return rows[0].data_type
+
+
+def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, columns: Sequence[str],
+                  schema: str, keys: Sequence[str], table: str, location: str,
+                  stop_after: int | None = None) -> DataFrame:
+    """Apply every batch of ``changes`` in ascending ``batch_col`` order as type 1 upserts.
+
+    Starts from an empty table of ``schema`` when nothing is committed yet.
+    ``stop_after`` stops after that many newly applied batches (to resume
+    later).  Returns the stored table.
+    """
+    done = committed(spark, location)
+    if done:
+        point_table(spark, table, done[-1][1])
+    else:
+        replace_table(spark.createDataFrame([], schema), table, location)
+    applied = {b for b, _ in done}
+    # The batch numbers are a handful of small ints: the list of them is the
+    # only thing brought to the driver.
+    batches = sorted(r[0] for r in changes.select(batch_col).distinct().collect() if r[0] is not None)
+    newly = 0
+    for b in batches:
+        if b in applied:
+            continue
+        if stop_after is not None and newly >= stop_after:
+            break
+        source = changes.where(F.col(batch_col) == F.lit(b)).select(*columns)
+        stored = spark.table(table)
+        result = replace_table(merge(stored, source, keys), table, location)
+        _commit(spark, location, b, _location_of(spark, table))
+        result.count()
+        newly += 1
+    return spark.table(table)

@@ -1,0 +1,93 @@
+"""Array and JSON lookups, and the file pipelines on files the tests write themselves."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import pytest
+from conftest import assert_same_bag, duck
+
+from tidewater.jobs import lookups
+from tidewater.pipelines import energy, orders, ports, warehouse
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(lookups.embedding_component, lookups.EMBEDDING_COMPONENT_SQL),
+                                     (lookups.event_prop_value, lookups.EVENT_PROP_VALUE_SQL)],
+                         ids=["embedding", "prop"])
+def test_lookup_jobs_match_sql(spark, job, sql, which):
+    root = f"{os.environ['TEST_DATA_DIR']}/{which}"
+    assert_same_bag(job(spark, root), duck(root), sql)
+
+
+def test_prop_value_only_takes_integers(spark):
+    from tidewater.plans.lookups import event_prop_value
+    rows = [(1, '{"k": 5, "x": "a"}'), (2, '{"k": 1.5}'), (3, '{"k": "7"}'), (4, "[1]"), (5, None), (6, "{bad"),
+            (7, '{"K": 3}')]
+    df = spark.createDataFrame(rows, "event_id bigint, props string")
+    got = dict(event_prop_value(df).collect())
+    assert got == {1: 5, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None}
+
+
+def test_short_embeddings_give_null(spark):
+    from tidewater.plans.lookups import embedding_component
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0]), (3, None)], "vec_id bigint, embedding array<float>")
+    assert dict(embedding_component(df, 1).collect()) == {1: 2.0, 2: None, 3: None}
+
+
+def _write(path, lines):
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+
+
+def test_energy_extract_filters_and_fails_on_bad_time(spark, tmp_path):
+    src = tmp_path / "readings.csv"
+    _write(src, ["reading_id,date_time,load_type,day_of_week",
+                 "1,3/6/2023 9:15,Light_Load,Saturday",
+                 "2,3/6/2023 10:15,Other_Load,Saturday",
+                 "3,4/7/2023 9:15,Light_Load,Saturday",
+                 "4,10/6/2023 23:15,Light_Load,Other",
+                 "5,17/6/2023 0:15,Light_Load,Saturday"])
+    out = energy.extract(spark, str(src), str(tmp_path / "out"))
+    assert out.columns == ["READING_ID", "DATE_TIME", "LOAD_TYPE", "DAY_OF_WEEK"]
+    assert sorted((r.READING_ID, r.DATE_TIME) for r in out.collect()) == [
+        (1, dt.datetime(2023, 6, 3, 9, 15)), (5, dt.datetime(2023, 6, 17, 0, 15))]
+    bad = tmp_path / "bad.csv"
+    _write(bad, ["reading_id,date_time,load_type,day_of_week", "1,2023-06-03 09:15,Other_Load,Other"])
+    with pytest.raises(Exception):
+        energy.extract(spark, str(bad), str(tmp_path / "out_bad"))
+
+
+def test_port_extract_reads_only_prefixed_files_at_the_top(spark, tmp_path):
+    root = tmp_path / "landing"
+    (root / "port_activity_old").mkdir(parents=True)
+    header = "call_id,call_date,portname,tonnage"
+    _write(root / "port_activity_20240101.csv", [header, "1,2024-01-01,PORT_1,2.5", "1,2024-01-01,PORT_1,2.5",
+                                                  "2,2024-01-01,PORT_2,1.0"])
+    _write(root / "port_activity_20240102.csv", [header, "3,2024-01-02,PORT_5,4.0"])
+    _write(root / "archive_port_activity.csv", [header, "9,2024-01-01,PORT_1,9.0"])
+    _write(root / "port_activity_old" / "port_activity_20240101.csv", [header, "8,2024-01-01,PORT_1,8.0"])
+    out = ports.extract(spark, str(root), "port_activity", ["PORT_1", "PORT_5"], "t_staging", "t_target",
+                        str(tmp_path / "tables"))
+    assert sorted(r.call_id for r in out.collect()) == [1, 1, 3]
+    assert spark.table("t_staging").count() == 4
+
+
+def test_order_value_totals(spark):
+    df = spark.createDataFrame([(1, '{"10": 1.5, "11": 2.25}'), (2, '{"12": null}'), (3, "{}"), (4, None)],
+                               "customer_id bigint, amounts string")
+    assert dict(orders.order_value_totals(df).collect()) == {1: 3.75, 2: None, 3: None, 4: None}
+
+
+def test_warehouse_load_replace_and_append(spark, tmp_path):
+    a, b = tmp_path / "a.csv", tmp_path / "b.csv"
+    _write(a, ["id,name,score", "1,x,1.5", "2,,2.5"])
+    _write(b, ["id,name,score", "3,z,"])
+    loc = str(tmp_path / "table")
+    assert warehouse.load_csv_table(spark, [str(a), str(b)], "t_loaded", loc) == 3
+    assert warehouse.load_csv_table(spark, [str(a), str(b)], "t_loaded", loc) == 3
+    assert spark.table("t_loaded").count() == 3
+    warehouse.load_csv_table(spark, [str(a), str(b)], "t_loaded", loc, mode="append")
+    assert spark.table("t_loaded").count() == 6
+    assert spark.table("t_loaded").where("name IS NULL").count() == 2

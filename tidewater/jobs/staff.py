@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import staff
 from tidewater.plans.schemas import STAFF_SCHEMA, enforce_schema
 from tidewater.session import job_folder, scratch_root
-from tidewater.sources.files import read_csv_headerless, read_csv_inferred, write_csv, write_json_lines
+from tidewater.sources.files import read_csv_inferred, write_csv, write_json_lines
 from tidewater.sources.tables import Tables
 
 
@@ -241,11 +241,6 @@ def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None
 CSV_ROUND_TRIP_SQL = "SELECT * FROM staff"
 
 
-def staff_headerless_csv_read(spark: SparkSession, paths) -> DataFrame:
-    """Staff delivered as CSV without a header, read as positional text columns."""
-    return read_csv_headerless(spark, paths)
-
-
 def staff_json_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Append one JSON message per staff row to a text folder and return the messages written."""
     target = folder or job_folder(spark, "staff_messages")

@@ -36,6 +36,8 @@ age, account_balance  the number; 0 / 0.0 when absent; null when JSON null or no
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +60,22 @@ MEMBER_SCHEMA = (
 
 _V = "_msg"
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+KEYS = ("row_key", "name", "age", "email", "join_date", "last_login", "loyalty_points", "account_balance",
+        "is_active", "inserted_at", "updated_at")
 
 
 def _field(key: str) -> Column:
-    return F.variant_get(F.col(_V), f"$.{key}", "variant")
+    """The field's value as a VARIANT, extracted once per message in ``parse``."""
+    return F.col(f"_f_{key}")
 
 
 def _kind(key: str) -> Column:
     """Type name of a field: null when absent, 'VOID' for JSON null, else e.g. 'STRING', 'BIGINT'."""
-    return F.schema_of_variant(_field(key))
+    return F.col(f"_k_{key}")
 
 
 def _get(key: str, type_name: str) -> Column:
-    return F.try_variant_get(F.col(_V), f"$.{key}", type_name)
+    return F.try_variant_get(_field(key), "$", type_name)
 
 
 def _is_number(key: str) -> Column:
@@ -91,40 +96,53 @@ def _is_falsy(key: str) -> Column:
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add the parsed message (``'`` swapped for ``"``) as a VARIANT column."""
-    return messages.withColumn(_V, F.try_parse_json(F.translate(F.col("data"), "'", '"')))
+    """Parse each message once (``'`` swapped for ``"``) and extract every known field and its type.
+
+    Later expressions refer to these columns, so the text is parsed and each
+    field looked up once per message however many rules use it.
+    """
+    parsed = messages.withColumn(_V, F.try_parse_json(F.translate(F.col("data"), "'", '"')))
+    fields = {f"_f_{k}": F.variant_get(F.col(_V), f"$.{k}", "variant") for k in KEYS}
+    with_fields = parsed.withColumns(fields)
+    return with_fields.withColumns({f"_k_{k}": F.schema_of_variant(F.col(f"_f_{k}")) for k in KEYS})
 
 
 def _rejection_reason() -> Column:
     """The first failed rule, or null for an accepted message."""
     text = F.translate(F.col("data"), "'", '"')
-    # The parser stops after the first complete value, so text after the
-    # closing brace is checked separately.
-    is_object = (F.col(_V).isNotNull() & F.schema_of_variant(F.col(_V)).startswith("OBJECT")
-                 & text.rlike(r"\}\s*$"))
-    present = {k: _kind(k).isNotNull() for k in ("name", "email", "loyalty_points", "inserted_at",
-                                                  "updated_at", "join_date")}
+    # A parsed value whose text starts with '{' is an object.  The parser
+    # stops after the first complete value, so text after the closing brace
+    # is checked separately.
+    is_object = F.col(_V).isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
     rules = [
-        (~is_object, "not a single JSON object"),
-        (present["name"] & (_kind("name") != "STRING"), "name is not a string"),
-        (present["email"] & (_kind("email") != "STRING"), "email is not a string"),
-        (present["loyalty_points"] & ~(_is_number("loyalty_points") | (_kind("loyalty_points") == "BOOLEAN")),
-         "loyalty_points is not a number or boolean"),
+        (~F.coalesce(is_object, F.lit(False)), "not a single JSON object"),
+        (_kind("name").isNotNull() & (_kind("name") != "STRING"), "name is not a string"),
+        (_kind("email").isNotNull() & (_kind("email") != "STRING"), "email is not a string"),
+        (_kind("loyalty_points").isNotNull() & ~_is_number("loyalty_points")
+         & (_kind("loyalty_points") != "BOOLEAN"), "loyalty_points is not a number or boolean"),
     ]
     for key in ("inserted_at", "updated_at", "join_date"):
-        rules.append((present[key] & ~_is_falsy(key) & (_kind(key) != "STRING"),
+        rules.append((_kind(key).isNotNull() & ~_is_falsy(key) & (_kind(key) != "STRING"),
                       f"{key} is neither a string nor empty"))
-    reason = None
-    for cond, label in rules:
-        cond = F.coalesce(cond, F.lit(True)) if label == "not a single JSON object" else F.coalesce(cond, F.lit(False))
-        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
+    reason = F.lit(None).cast("string")
+    for cond, label in reversed(rules):
+        reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(label)).otherwise(reason)
     return reason
 
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Every message with ``accepted`` and, for rejected ones, ``reason``; the parsed value is kept."""
-    parsed = parse(messages)
-    return parsed.withColumn("reason", _rejection_reason()).withColumn("accepted", F.col("reason").isNull())
+    """Every message with ``accepted`` and, for rejected ones, ``reason``; the parsed fields are kept.
+
+    The result passes through ``observe`` (counts of checked and accepted
+    messages, visible in the query's metrics and stream progress).  Spark
+    never moves a filter below an observation, so a later filter on
+    ``accepted`` runs on the computed flag instead of re-evaluating the
+    parse inside the filter.
+    """
+    checked = (parse(messages).withColumn("reason", _rejection_reason())
+               .withColumn("accepted", F.col("reason").isNull()))
+    return checked.observe(f"member_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"),
+                           F.count_if(F.col("accepted")).alias("accepted"))
 
 
 def validation(messages: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     (retail.retail_average_spend, retail.AVERAGE_SPEND_SQL),
     (retail.retail_running_revenue, retail.RUNNING_REVENUE_SQL),
     (retail.retail_clean_load, retail.CLEAN_LOAD_SQL),
+    (retail.retail_average_spend_sql, retail.AVERAGE_SPEND_ROUNDED_SQL),
 ]
 
 
@@ -47,3 +48,9 @@ def test_running_revenue_is_independent_of_bucket_count(spark, sf001):
     b = running_totals_by_key(rows, "d", "purchase_amount_usd", exact_money=True, buckets=13)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("running_total").isNull()).count() == 0
+
+
+def test_average_spend_sql_is_sorted_by_the_average(spark, sf001):
+    rows = retail.retail_average_spend_sql(spark, sf001).collect()
+    values = [r.average_spend for r in rows]
+    assert values == sorted(values, reverse=True)

@@ -154,6 +154,17 @@ FROM (SELECT customer_reference_id, (AVG(CAST(purchase_amount_usd AS DECIMAL(22,
 """
 
 
+def retail_average_spend_sql(spark: SparkSession, root: str) -> DataFrame:
+    return retail.average_spend_sql(_sales(spark, root))
+
+
+AVERAGE_SPEND_ROUNDED_SQL = f"""
+SELECT customer_reference_id,
+       ROUND((AVG(CAST(purchase_amount_usd AS DECIMAL(22,4))))::DECIMAL(38,6), 2)::DOUBLE AS average_spend
+FROM ({CLEAN_SQL}) GROUP BY customer_reference_id
+"""
+
+
 def retail_running_revenue(spark: SparkSession, root: str) -> DataFrame:
     return retail.running_revenue(_sales(spark, root))
 

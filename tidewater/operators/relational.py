@@ -88,3 +88,17 @@ def single_row(*frames: DataFrame) -> DataFrame:
     for frame in frames:
         cols.extend(frame.columns)
     return combined.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def profile_table(df: DataFrame) -> DataFrame:
+    """One row: row count, column count, column names and simple type names, in table order.
+
+    Only the row count needs a pass over the data; the rest comes from the schema.
+    """
+    names = [f.name for f in df.schema.fields]
+    types = [f.dataType.simpleString() for f in df.schema.fields]
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        "row_count",
+        F.lit(len(names)).cast("int").alias("column_count"),
+        F.array(*[F.lit(n) for n in names]).alias("column_names"),
+        F.array(*[F.lit(t) for t in types]).alias("column_types"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import global_windows as gw
+from tidewater.operators.relational import profile_table
 
 COLUMNS = ["serial_no", "player", "country", "team", "base_price", "winning_bid", "season"]
 
@@ -24,14 +25,8 @@ def typed(raw: DataFrame, season: int | None = None) -> DataFrame:
 
 
 def profile(raw: DataFrame) -> DataFrame:
-    """Row count plus the column count, names and simple type names of the table."""
-    names = [f.name for f in raw.schema.fields]
-    types = [f.dataType.simpleString() for f in raw.schema.fields]
-    return raw.agg(F.count(F.lit(1)).alias("row_count")).select(
-        "row_count",
-        F.lit(len(names)).cast("int").alias("column_count"),
-        F.array(*[F.lit(n) for n in names]).alias("column_names"),
-        F.array(*[F.lit(t) for t in types]).alias("column_types"))
+    """Row count plus the column count, names and simple type names of the raw table."""
+    return profile_table(raw)
 
 
 def country_players(bids: DataFrame, season: int = 2023) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import format_amount, money, money_sum
 from tidewater.operators.global_windows import running_totals_by_key
+from tidewater.sources.views import sql_over_views
 
 DATE_FORMAT = "dd-MM-yyyy"
 
@@ -129,6 +130,20 @@ def average_spend(sales: DataFrame) -> DataFrame:
                     format_amount("_mean", 2).alias("average_spend_text")))
 
 
+AVERAGE_SPEND_QUERY = """
+SELECT customer_reference_id,
+       CAST(ROUND(AVG(CAST(purchase_amount_usd AS DECIMAL(22,4))), 2) AS DOUBLE) AS average_spend
+FROM cleaned_sales
+GROUP BY customer_reference_id
+ORDER BY 2 DESC
+"""
+
+
+def average_spend_sql(sales: DataFrame) -> DataFrame:
+    """Average purchase per customer rounded half-up to cents, written in Spark SQL over a view."""
+    return sql_over_views(sales.sparkSession, AVERAGE_SPEND_QUERY, cleaned_sales=clean(sales))
+
+
 def running_revenue(sales: DataFrame) -> DataFrame:
     """Running total and mean of cleaned revenue over the whole table in purchase-date order.
 

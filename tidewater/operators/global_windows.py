@@ -16,7 +16,9 @@ Ranks and RANGE-frame running totals are computed on the distinct
 (group, value) pairs first, one pre-aggregated row each, so a value that
 repeats a million times costs one row.
 
-B defaults to ``spark.sql.shuffle.partitions``.
+B is the session setting ``tidewater.window.buckets`` when present, else
+``spark.sql.shuffle.partitions``.  Each bucket is one task of the local
+window, so B should grow with the data: about input size / 256 MB.
 """
 
 from __future__ import annotations
@@ -27,24 +29,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import money
+from tidewater.session import scratch_root
 
 BUCKET = "_bucket"
 
 
 def _bucket_count(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    conf = df.sparkSession.conf
+    value = conf.get("tidewater.window.buckets", None) or conf.get("spark.sql.shuffle.partitions", "200")
     try:
-        return max(1, int(conf))
+        return max(1, int(value))
     except ValueError:
         return 200
 
 
 def _range_buckets(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                    buckets: int | None) -> DataFrame:
-    """Range-partition by (groups, order) and tag each row with its ordered bucket number."""
+    """Range-partition by (groups, order) and tag each row with its ordered bucket number.
+
+    Spark draws the range bounds from a sample each time the exchange runs,
+    and the rows are read twice (local windows and the bucket summary), so
+    the tagged rows are checkpointed to the shared checkpoint folder: both
+    reads then see one bucket assignment, and a lost executor re-reads the
+    checkpoint instead of re-drawing the bounds.
+    """
     n = buckets or _bucket_count(df)
     keys = [F.asc_nulls_first(g) for g in groups] + list(order)
-    return df.repartitionByRange(n, *keys).withColumn(BUCKET, F.spark_partition_id())
+    scratch_root(df.sparkSession)
+    return df.repartitionByRange(n, *keys).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str], small: bool) -> DataFrame:

@@ -42,6 +42,7 @@ def _write(path, lines):
 
 
 def test_energy_extract_filters_and_fails_on_bad_time(spark, tmp_path):
+    # The readings below are made up for the test.
     src = tmp_path / "readings.csv"
     _write(src, ["reading_id,date_time,load_type,day_of_week",
                  "1,3/6/2023 9:15,Light_Load,Saturday",
@@ -60,6 +61,7 @@ def test_energy_extract_filters_and_fails_on_bad_time(spark, tmp_path):
 
 
 def test_port_extract_reads_only_prefixed_files_at_the_top(spark, tmp_path):
+    # The port calls below are made up for the test.
     root = tmp_path / "landing"
     (root / "port_activity_old").mkdir(parents=True)
     header = "call_id,call_date,portname,tonnage"
@@ -81,6 +83,7 @@ def test_order_value_totals(spark):
 
 
 def test_warehouse_load_replace_and_append(spark, tmp_path):
+    # Made-up rows, one with an empty field.
     a, b = tmp_path / "a.csv", tmp_path / "b.csv"
     _write(a, ["id,name,score", "1,x,1.5", "2,,2.5"])
     _write(b, ["id,name,score", "3,z,"])

@@ -43,3 +43,47 @@ def test_shop_job_matches_sql(spark, job, sql, which):
     import os
     root = f"{os.environ['TEST_DATA_DIR']}/{which}"
     assert_same_bag(job(spark, root), duck(root), sql)
+
+
+def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001, tmp_path):
+    out = str(tmp_path / "reports")
+    first = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
+    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
+    assert first == again and len(first) == 13
+    for name, rows in first.items():
+        back = spark.read.csv(f"{out}/{name}", header=True)
+        assert back.count() == rows
+    con = duck(sf001)
+    assert first["shop_category_payments"] == con.execute(
+        f"SELECT COUNT(*) FROM ({shop.CATEGORY_PAYMENTS_SQL})").fetchone()[0]
+    assert first["shop_delivery_times"] == con.execute("SELECT COUNT(*) FROM shop_orders").fetchone()[0]
+
+
+def test_parquet_round_trip_refuses_an_existing_folder(spark, sf001, tmp_path):
+    target = str(tmp_path / "orders")
+    back = shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="errorifexists")
+    n = back.count()
+    with pytest.raises(Exception):
+        shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="errorifexists")
+    assert spark.read.parquet(target).count() == n
+    assert shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="overwrite").count() == n
+
+
+def test_repartition_sets_the_partition_count(spark, sf001):
+    assert shop.shop_order_items_repartition(spark, sf001, n=5, shuffle=True).rdd.getNumPartitions() == 5
+    merged = shop.shop_order_items_repartition(spark, sf001, n=5, shuffle=False)
+    assert merged.rdd.getNumPartitions() <= 5
+
+
+def test_approximate_counts_stay_within_bounds(spark, sf001):
+    approx = {r.product_id: r.approx_orders for r in shop.shop_product_orders_approx(spark, sf001).collect()}
+    exact = {r.product_id: r.no_of_orders for r in shop.shop_product_popularity(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] + 2 for k in exact)
+    approx_states = {r.customer_state: r.approx_persons
+                     for r in shop.shop_state_customers_approx(spark, sf001).collect()}
+    con = duck(sf001)
+    exact_states = dict(con.execute("SELECT customer_state, COUNT(DISTINCT customer_unique_id) FROM shop_customers "
+                                    "WHERE customer_state IS NOT NULL GROUP BY 1").fetchall())
+    assert approx_states.keys() == exact_states.keys()
+    assert all(abs(approx_states[k] - exact_states[k]) <= 0.05 * exact_states[k] + 2 for k in exact_states)

@@ -333,21 +333,29 @@ def shop_order_items_repartition(spark: SparkSession, root: str, n: int = 16, sh
 ORDER_ITEMS_REPARTITION_SQL = "SELECT * FROM shop_order_items"
 
 
-def shop_report_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
+                       parallel_writes: int = 4) -> DataFrame:
     """Write the thirteen shop reports as CSV folders and return the manifest (report, rows).
 
     Row counts are observed while each report is written, so every report is
-    computed exactly once.  Each folder is replaced on a rerun.
+    computed exactly once.  Each folder is replaced on a rerun.  Up to
+    ``parallel_writes`` reports are written at the same time, as separate
+    Spark jobs, so small reports do not leave the cluster idle.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import functions as F
     t = Tables(spark, root)
     target = (out or f"{scratch_root(spark).rstrip('/')}/shop_reports").rstrip("/")
     reports = shop.export_reports(t.shop_customers, t.shop_orders, t.shop_order_items,
                                   t.ordered("shop_products"), t.shop_payments)
-    manifest = []
-    for name in shop.EXPORT_REPORTS:
+
+    def export(name: str) -> tuple[str, int]:
         observation = Observation(name)
         observed = reports[name].observe(observation, F.count(F.lit(1)).alias("rows"))
         write_csv(observed, f"{target}/{name}", header=True, mode="overwrite")
-        manifest.append((name, int(observation.get["rows"])))
+        return name, int(observation.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        manifest = list(pool.map(export, shop.EXPORT_REPORTS))
     return spark.createDataFrame(manifest, "report string, rows bigint")

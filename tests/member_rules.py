@@ -80,11 +80,12 @@ def _lenient(text):
 
 
 def _login(text):
-    for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"):
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text) or \
+            re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
         try:
-            return dt.datetime.strptime(text, fmt)
+            return dt.datetime.fromisoformat(text)
         except ValueError:
-            pass
+            return None
     return None
 
 

@@ -85,3 +85,22 @@ def test_title_case_and_active_flag(spark):
     out = {r.message_id: r for r in members.identity(df).collect()}
     assert out["1"].name == "Anne-Marie Ünal-Ssøren"
     assert out["1"].is_active is True and out["2"].is_active is False
+
+
+def test_audit_time_fallbacks(spark):
+    # Made-up messages covering each time rule.
+    rows = [
+        ("1", '{"inserted_at": "2024-3-1 1:2:3", "updated_at": "yesterday", "last_login": "2024-03-01T01:02:03"}'),
+        ("2", '{"inserted_at": "2024-03-08T05:12:36", "last_login": null}'),
+        ("3", '{"inserted_at": "", "updated_at": "2024-02-30 00:00:00", "last_login": "2024-3-1 1:2:3"}'),
+        ("4", '{"inserted_at": 0, "updated_at": null}'),
+    ]
+    df = spark.createDataFrame([(i, dt.datetime(2024, 3, 1), d) for i, d in rows],
+                               "message_id string, publish_time timestamp, data string")
+    got = {r.message_id: r for r in members.audit_times(df).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    assert (got["1"].inserted_at, got["1"].updated_at, got["1"].last_login) == (
+        dt.datetime(2024, 3, 1, 1, 2, 3), epoch, dt.datetime(2024, 3, 1, 1, 2, 3))
+    assert (got["2"].inserted_at, got["2"].updated_at, got["2"].last_login) == (AS_OF, epoch, None)
+    assert (got["3"].inserted_at, got["3"].updated_at, got["3"].last_login) == (AS_OF, epoch, None)
+    assert (got["4"].inserted_at, got["4"].updated_at, got["4"].last_login) == (AS_OF, epoch, epoch)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -40,7 +39,9 @@ def test_merge_refuses_two_source_rows_for_one_target_row(spark):
     target = spark.createDataFrame([(1, "a", 10)], SCHEMA)
     source = spark.createDataFrame([(1, "x", 1), (1, "y", 2)], SCHEMA)
     with pytest.raises(AmbiguousUpsertError):
-        merge(target, source, ["id"])
+        merge(target, source, ["id"], precheck=True)
+    with pytest.raises(Exception, match="several source rows"):
+        merge(target, source, ["id"]).collect()
     # Two source rows with a key the target lacks are both inserted.
     other = spark.createDataFrame([(5, "x", 1), (5, "y", 2)], SCHEMA)
     assert merge(target, other, ["id"]).count() == 3
@@ -58,7 +59,7 @@ def test_failed_upsert_leaves_the_stored_table_unchanged(spark, tmp_path):
     from tidewater.sources.catalog import replace_table
     stored = replace_table(spark.createDataFrame([(1, "a", 10)], SCHEMA), "t_unchanged", str(tmp_path / "t"))
     before = stored.collect()
-    with pytest.raises(AmbiguousUpsertError):
+    with pytest.raises(Exception, match="several source rows"):
         replace_table(merge(stored, spark.createDataFrame([(1, "x", 1), (1, "y", 2)], SCHEMA), ["id"]),
                       "t_unchanged", str(tmp_path / "t"))
     assert spark.table("t_unchanged").collect() == before
@@ -95,8 +96,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, tmp_path):
     msgs = read_table(spark, sf001, "member_messages")
     src = str(tmp_path / "src")
     # Deliver the messages as four files, two now and two after a restart.
-    parts = msgs.repartition(4).write.parquet(str(tmp_path / "all"))
-    assert parts is None
+    msgs.repartition(4).write.parquet(str(tmp_path / "all"))
     files = sorted(p for p in os.listdir(tmp_path / "all") if p.endswith(".parquet"))
     os.makedirs(src)
     for f in files[:2]:
@@ -118,4 +118,3 @@ def test_stream_job_matches_batch_job(spark, sf0001):
     stream = member_jobs.member_stream_ingest(spark, sf0001)
     batch = member_jobs.member_batch_cleanse(spark, sf0001)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
-    assert dt.datetime is not None

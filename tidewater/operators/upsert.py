@@ -48,28 +48,46 @@ def map_source(source: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return source.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
-def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], precheck: bool = False) -> DataFrame:
     """The upserted table (same columns as ``target``).
 
     ``source`` holds the keys and the columns to update; target columns it
     lacks are kept on updated rows and null on inserted rows.
+
+    The source is reduced to one row per non-null key together with the
+    number of rows that key had.  A target row meeting a key with two or
+    more source rows raises an error while the result is computed, so a
+    write of the result fails and the stored table keeps its old version;
+    no separate pass over the target is needed.  ``precheck`` runs that test
+    as its own job first and raises ``AmbiguousUpsertError``.
     """
     keys = list(keys)
-    if check:
+    if precheck:
         check_single_match(target, source, keys)
     updates = [c for c in source.columns if c not in keys]
-    matched_flag = "_src_matched"
-    src = source.select(*[F.col(k).alias(f"_sk_{k}") for k in keys],
-                        *[F.col(c).alias(f"_sv_{c}") for c in updates], F.lit(True).alias(matched_flag))
+    non_null = F.lit(True)
+    for k in keys:
+        non_null = non_null & F.col(k).isNotNull()
+    by_key = source.where(non_null).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_src_rows"), *[F.first(c).alias(f"_sv_{c}") for c in updates])
+    src = by_key.select(*[F.col(k).alias(f"_sk_{k}") for k in keys], "_src_rows", *[f"_sv_{c}" for c in updates])
     cond = None
     for k in keys:
         c = F.col(k) == F.col(f"_sk_{k}")
         cond = c if cond is None else cond & c
     joined = target.join(src, cond, "left")
-    kept_or_updated = joined.select(*[
-        F.when(F.col(matched_flag).isNotNull(), F.col(f"_sv_{c}")).otherwise(F.col(c)).alias(c)
-        if c in updates else F.col(c)
-        for c in target.columns])
+    matched = F.col("_src_rows").isNotNull()
+    clash = F.raise_error(F.concat(F.lit("several source rows match the target row with key "),
+                                   F.to_json(F.struct(*[F.col(k) for k in keys]))))
+
+    def output(c: str):
+        if c == keys[0]:
+            return F.when(F.col("_src_rows") > 1, clash).otherwise(F.col(c)).alias(c)
+        if c in updates:
+            return F.when(matched, F.col(f"_sv_{c}")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    kept_or_updated = joined.select(*[output(c) for c in target.columns])
     target_keys = target.select(*[F.col(k).alias(f"_tk_{k}") for k in keys]).distinct()
     tcond = None
     for k in keys:

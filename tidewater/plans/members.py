@@ -27,8 +27,8 @@ loyalty_points  the number as a whole number (true 1, false 0); 0 when absent
 loyalty_status  'Gold' when points are strictly above the threshold, else 'General'
 inserted_at     'y-M-d H:m:s' text naming a valid time; otherwise ``as_of``
 updated_at      the same; otherwise 1970-01-01 00:00:00
-last_login      absent: 1970-01-01 00:00:00; JSON null: null; 'yyyy-MM-dd HH:mm:ss'
-                or ISO text: that time; other text: null
+last_login      absent: 1970-01-01 00:00:00; JSON null: null; 'yyyy-MM-dd HH:mm:ss' or
+                ISO 'yyyy-MM-ddTHH:mm:ss[.ffffff]' text: that time; other text: null
 join_date       'y-M-d' text naming a valid date; otherwise null
 account_age_days whole days from join_date to ``as_of``; 0 without a join date
 age, account_balance  the number; 0 / 0.0 when absent; null when JSON null or not a number
@@ -192,10 +192,9 @@ def audit_time_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     lenient = "yyyy-M-d H:m:s"
     login_kind = _kind("last_login")
+    # Padded fields only: 'yyyy-MM-dd HH:mm:ss', or ISO with a 'T' and optional fraction.
     login = F.coalesce(_timestamp_text("last_login", "yyyy-MM-dd HH:mm:ss"),
-                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm:ss"),
-                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm"))
+                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
     return {
         "inserted_at": F.coalesce(F.when(_kind("inserted_at") == "STRING", _timestamp_text("inserted_at", lenient)),
                                   as_of_ts),

@@ -58,15 +58,8 @@ def accepted(data: str) -> bool:
 
 
 def title(s: str) -> str:
-    out, prev_letter = [], False
-    for ch in s:
-        if ch.isalpha():
-            out.append(ch.lower() if prev_letter else ch.title())
-            prev_letter = True
-        else:
-            out.append(ch)
-            prev_letter = False
-    return "".join(out)
+    """Each run of letters: first letter in title case, the rest lower case (word-final sigma rules apply)."""
+    return re.sub(r"[^\W\d_]+", lambda m: m.group(0)[0].title() + m.group(0)[1:].lower(), s)
 
 
 def _lenient(text):

@@ -46,26 +46,25 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")
 
 
-def _title_letter(ch: Column) -> Column:
-    """Title case of one character: 'ß' becomes 'Ss' and 'ﬁ' becomes 'Fi', not 'SS' and 'FI'."""
-    up = F.upper(ch)
-    two_letters = F.concat(F.substring(up, 1, 1), F.lower(F.substring(up, 2, 1 << 30)))
-    return F.when(F.length(up) > 1, two_letters).otherwise(up)
+# Appended after every non-letter so that ``initcap``, which starts a word
+# only after a space, starts one after any non-letter; removed afterwards.
+# A private-use character followed by a space.
+_WORD_MARK = "\ue000 "
 
 
 def title_case(c: str | Column) -> Column:
     """Upper-case a letter at the start or after any non-letter, lower-case the rest.
 
-    ``initcap`` only starts words after white space and keeps 'ß' as it is;
-    here the text is split after every non-letter and each piece gets a
-    title-cased first character and a lower-cased rest, giving 'Anne-Marie'
-    for 'aNNe-marie', "O'Dell" for "o'dell" and 'Ünal-Ssøren' for 'ünal-ßøren'.
+    ``initcap`` starts words only after spaces, so a mark ending in a space
+    is put after every non-letter, ``initcap`` applied and the marks taken
+    out again: 'aNNe-marie' gives 'Anne-Marie' and "o'dell" gives "O'Dell".
+    A word-initial 'ß', which ``initcap`` keeps, becomes 'Ss' as in Unicode
+    title case.  Only built-in string functions are used, so the expression
+    is compiled with the rest of the projection.
     """
-    pieces = F.split(_col(c), r"(?<=[^\p{L}])")
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(_title_letter(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capitalised, "")
+    marked = F.regexp_replace(_col(c), r"([^\p{L}])", "$1" + _WORD_MARK)
+    capitalised = F.regexp_replace(F.initcap(marked), _WORD_MARK, "")
+    return F.regexp_replace(capitalised, r"(^|[^\p{L}])ß", "$1Ss")
 
 
 def not_equal_keep_nulls(c: str | Column, value) -> Column:

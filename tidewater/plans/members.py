@@ -59,7 +59,7 @@ MEMBER_SCHEMA = (
 )
 
 _V = "_msg"
-_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 KEYS = ("row_key", "name", "age", "email", "join_date", "last_login", "loyalty_points", "account_balance",
         "is_active", "inserted_at", "updated_at")
 
@@ -79,7 +79,8 @@ def _get(key: str, type_name: str) -> Column:
 
 
 def _is_number(key: str) -> Column:
-    return _kind(key).rlike(_NUMERIC)
+    kind = _kind(key)
+    return kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
 def _is_falsy(key: str) -> Column:
@@ -88,7 +89,7 @@ def _is_falsy(key: str) -> Column:
     return (
         (kind == "VOID")
         | ((kind == "BOOLEAN") & ~_get(key, "boolean"))
-        | (kind.rlike(_NUMERIC) & (_get(key, "double") == 0))
+        | (_is_number(key) & (_get(key, "double") == 0))
         | ((kind == "STRING") & (_get(key, "string") == ""))
         | (kind.startswith("ARRAY") & (F.size(_get(key, "array<variant>")) == 0))
         | (kind.startswith("OBJECT") & (F.size(_get(key, "map<string,variant>")) == 0))
@@ -111,9 +112,11 @@ def _rejection_reason() -> Column:
     """The first failed rule, or null for an accepted message."""
     text = F.translate(F.col("data"), "'", '"')
     # A parsed value whose text starts with '{' is an object.  The parser
-    # stops after the first complete value, so text after the closing brace
-    # is checked separately.
-    is_object = F.col(_V).isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    # stops after the first complete value, so the text must also end with
+    # the closing brace (JSON white space aside).
+    blank = " \t\n\r"
+    is_object = (F.col(_V).isNotNull() & F.ltrim(text, F.lit(blank)).startswith("{")
+                 & F.rtrim(text, F.lit(blank)).endswith("}"))
     rules = [
         (~F.coalesce(is_object, F.lit(False)), "not a single JSON object"),
         (_kind("name").isNotNull() & (_kind("name") != "STRING"), "name is not a string"),

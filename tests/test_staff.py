@@ -63,3 +63,15 @@ def test_json_messages_round_trip(spark, which, tmp_path):
         want.append(json.dumps(dict(zip(cols, row)), sort_keys=True))
     assert got == sorted(want)
     assert all(len(json.loads(v)) == 8 for v in got)
+
+
+def test_exploding_department_ages_gives_back_the_ages(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.tables import read_table
+    lists = staff.staff_ages_by_department(spark, odd)
+    exploded = lists.select("department", F.explode("ages").alias("age"))
+    raw = read_table(spark, odd, "staff").where(F.col("age").isNotNull()).select("department", "age")
+    assert exploded.exceptAll(raw).count() == 0 and raw.exceptAll(exploded).count() == 0
+    assert lists.where(F.col("age_count") != F.size("ages")).count() == 0
+    assert lists.where(~F.array_contains("ages", F.get("ages", 0)) & (F.size("ages") > 0)).count() == 0

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import members
+from tidewater.session import scratch_root
 from tidewater.sources.tables import Tables
+from tidewater.streaming.members import ingest
 
 
 def _messages(spark, root):
@@ -47,10 +51,6 @@ def member_stream_ingest(spark: SparkSession, root: str, as_of: str = members.DE
     the source folder, so running the job again resumes the same stream
     instead of starting over.
     """
-    import hashlib
-
-    from tidewater.session import scratch_root
-    from tidewater.streaming.members import ingest
     home = f"{scratch_root(spark).rstrip('/')}/streams/members-{hashlib.md5(root.encode()).hexdigest()[:10]}"
     return ingest(spark, root, f"{home}/sink", f"{home}/checkpoint", name_glob="member_messages.parquet",
                   as_of=as_of)

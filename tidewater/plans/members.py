@@ -83,6 +83,12 @@ def _is_number(key: str) -> Column:
     return kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
+def _whole_number(key: str) -> Column:
+    """A JSON number as bigint: integers exactly, fractions truncated toward zero."""
+    return F.when(_kind(key).isin(*_INTEGER_KINDS), _get(key, "bigint")).otherwise(
+        _get(key, "double").try_cast("bigint"))
+
+
 def _is_falsy(key: str) -> Column:
     """JSON null, false, 0, '', [] or {} (an absent key is not falsy; test presence separately)."""
     kind = _kind(key)
@@ -181,7 +187,7 @@ def identity_columns() -> dict[str, Column]:
 def loyalty_columns(threshold: int = GOLD_THRESHOLD) -> dict[str, Column]:
     points = (F.when(_kind("loyalty_points").isNull(), F.lit(0).cast("bigint"))
               .when(_kind("loyalty_points") == "BOOLEAN", _get("loyalty_points", "boolean").cast("bigint"))
-              .otherwise(_get("loyalty_points", "double").try_cast("bigint")))
+              .otherwise(_whole_number("loyalty_points")))
     tier = F.when(points > F.lit(threshold), F.lit("Gold")).otherwise(F.lit("General"))
     return {"loyalty_points": points, "loyalty_status": tier}
 
@@ -217,7 +223,7 @@ def account_age_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
 def number_columns() -> dict[str, Column]:
     return {
         "age": F.when(_kind("age").isNull(), F.lit(0).cast("bigint"))
-        .when(_is_number("age"), _get("age", "double").try_cast("bigint")),
+        .when(_is_number("age"), _whole_number("age")),
         "account_balance": F.when(_kind("account_balance").isNull(), F.lit(0.0))
         .when(_is_number("account_balance"), _get("account_balance", "double")),
     }

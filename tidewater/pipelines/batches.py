@@ -74,9 +74,10 @@ def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, colum
         if stop_after is not None and newly >= stop_after:
             break
         source = changes.where(F.col(batch_col) == F.lit(b)).select(*columns)
+        # The stored table is read back from its committed folder for every
+        # batch, which also keeps each batch's plan short.
         stored = spark.table(table)
-        result = replace_table(merge(stored, source, keys), table, location)
+        replace_table(merge(stored, source, keys), table, location)
         _commit(spark, location, b, _location_of(spark, table))
-        result.count()
         newly += 1
     return spark.table(table)

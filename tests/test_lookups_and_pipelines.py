@@ -94,3 +94,11 @@ def test_warehouse_load_replace_and_append(spark, tmp_path):
     warehouse.load_csv_table(spark, [str(a), str(b)], "t_loaded", loc, mode="append")
     assert spark.table("t_loaded").count() == 6
     assert spark.table("t_loaded").where("name IS NULL").count() == 2
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from tidewater import cli
+    assert "shop_category_payments" in cli.jobs() and "staff_upsert_batches" in cli.jobs()
+    out = str(tmp_path / "out")
+    assert cli.main(["retail_top_items", sf001, out, "--param", "k=3"]) == 0
+    assert spark.read.parquet(out).count() == 3

@@ -29,10 +29,12 @@ def auction_typed_load(spark: SparkSession, root: str, season: int | None = None
 
 
 def auction_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count, names and types of the raw auction table."""
     return auction.profile(_bids(spark, root))
 
 
 def auction_country_players(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """Players offered per country in one season."""
     return auction.country_players(_bids(spark, root), season)
 
 
@@ -42,6 +44,7 @@ SELECT country, COUNT(player) AS no_of_players FROM ({TYPED_SQL}) WHERE season =
 
 
 def auction_bid_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every bid within its season, highest first, gaps after ties."""
     return auction.bid_rank(_bids(spark, root))
 
 
@@ -52,6 +55,7 @@ FROM ({TYPED_SQL})
 
 
 def auction_season_dense_rank(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """Dense rank of the bids of one season."""
     return auction.season_dense_rank(_bids(spark, root), season)
 
 
@@ -62,6 +66,7 @@ FROM ({TYPED_SQL}) WHERE season = 2023
 
 
 def auction_country_spend(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """Rounded average bid, player count and their rounded product per country."""
     return auction.country_spend(_bids(spark, root), season)
 
 
@@ -73,6 +78,7 @@ FROM (SELECT country, ROUND(AVG(winning_bid)::DECIMAL(30,6), 2) AS a, COUNT(play
 
 
 def auction_bid_premium(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """How far each bid of one season went above its base price, in percent."""
     return auction.bid_premium(_bids(spark, root), season)
 
 
@@ -84,6 +90,7 @@ FROM ({TYPED_SQL}) WHERE season = 2023
 
 
 def auction_top_bids(spark: SparkSession, root: str) -> DataFrame:
+    """The highest bid of every season, ties included."""
     return auction.top_bids(_bids(spark, root))
 
 
@@ -94,6 +101,7 @@ ON t.season IS NOT DISTINCT FROM b.season AND t.winning_bid = b.m
 
 
 def auction_player_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of each player's bids over the seasons."""
     return auction.player_cumulative(_bids(spark, root))
 
 
@@ -106,6 +114,7 @@ FROM ({TYPED_SQL})
 
 
 def auction_team_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Running spend of each team, one row per bid."""
     return auction.team_cumulative(_bids(spark, root))
 
 
@@ -118,6 +127,7 @@ FROM ({TYPED_SQL})
 
 
 def auction_team_summary(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """Total spend and player count per team in one season."""
     return auction.team_summary(_bids(spark, root), season)
 
 

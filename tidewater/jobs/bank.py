@@ -14,6 +14,7 @@ def _both(spark, root):
 
 
 def bank_activity_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Locations with the fewest and the most transactions of known customers."""
     return bank.activity_extremes(*_both(spark, root))
 
 
@@ -29,6 +30,7 @@ WHERE no_of_transactions = (SELECT MAX(no_of_transactions) FROM loc)
 
 
 def bank_credit_debit_gap(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """Credit and debit totals and their gap per location; the k largest gaps."""
     return bank.credit_debit_gap(*_both(spark, root), k)
 
 
@@ -43,6 +45,7 @@ ORDER BY gap DESC, location ASC NULLS LAST LIMIT 1
 
 
 def bank_top_spender(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """The k known customers with the largest debit totals."""
     return bank.top_spender(*_both(spark, root), k)
 
 
@@ -55,6 +58,7 @@ ORDER BY total_debit DESC NULLS LAST, c.cust_id LIMIT 1
 
 
 def bank_orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of customers missing from the customer table."""
     return bank.orphan_transactions(*_both(spark, root))
 
 
@@ -64,6 +68,7 @@ SELECT * FROM bank_transactions t WHERE NOT EXISTS (SELECT 1 FROM bank_customers
 
 
 def bank_idle_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers without any transaction."""
     return bank.idle_customers(*_both(spark, root))
 
 
@@ -73,6 +78,7 @@ SELECT * FROM bank_customers c WHERE NOT EXISTS (SELECT 1 FROM bank_transactions
 
 
 def bank_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with at least one transaction, each once."""
     return bank.active_customers(*_both(spark, root))
 
 
@@ -82,6 +88,7 @@ SELECT * FROM bank_customers c WHERE EXISTS (SELECT 1 FROM bank_transactions t W
 
 
 def bank_customer_txn_full(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and transactions matched on the customer id, unmatched rows kept on both sides."""
     return bank.customer_txn_full(*_both(spark, root))
 
 
@@ -92,6 +99,7 @@ FROM bank_customers c FULL OUTER JOIN bank_transactions t ON c.cust_id = t.custo
 
 
 def bank_latest_transactions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n latest transactions by (date, id), in ascending order."""
     return bank.latest_transactions(Tables(spark, root).bank_transactions, n)
 
 
@@ -102,6 +110,7 @@ ORDER BY transaction_date, txn_id
 
 
 def bank_txn_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Amount of each customer's previous and next transaction."""
     return bank.txn_neighbours(Tables(spark, root).bank_transactions)
 
 

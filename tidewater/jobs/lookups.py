@@ -9,6 +9,7 @@ from tidewater.sources.tables import Tables
 
 
 def embedding_component(spark: SparkSession, root: str, i: int = 0) -> DataFrame:
+    """Component i of every embedding vector, null when out of range."""
     return lookups.embedding_component(Tables(spark, root).embeddings, i)
 
 
@@ -16,6 +17,7 @@ EMBEDDING_COMPONENT_SQL = "SELECT vec_id, embedding[1] AS component FROM embeddi
 
 
 def event_prop_value(spark: SparkSession, root: str, key: str = "k") -> DataFrame:
+    """Integer stored under one key of each event's JSON properties."""
     return lookups.event_prop_value(Tables(spark, root).events, key)
 
 

@@ -17,30 +17,37 @@ def _messages(spark, root):
 
 
 def member_message_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted flag of every member message."""
     return members.validation(_messages(spark, root))
 
 
 def member_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Refused member messages with raw text and the failed rule."""
     return members.rejected(_messages(spark, root))
 
 
 def member_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised key, name, email and active flag of accepted messages."""
     return members.identity(_messages(spark, root))
 
 
 def member_loyalty_tier(spark: SparkSession, root: str, threshold: int = members.GOLD_THRESHOLD) -> DataFrame:
+    """Loyalty points and Gold/General tier of accepted messages."""
     return members.loyalty_tier(_messages(spark, root), threshold)
 
 
 def member_audit_times(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
+    """Insert, update and last-login times of accepted messages with their fallbacks."""
     return members.audit_times(_messages(spark, root), as_of)
 
 
 def member_account_age(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
+    """Join date and whole days of membership of accepted messages."""
     return members.account_age(_messages(spark, root), as_of)
 
 
 def member_batch_cleanse(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
+    """Accepted messages as rows of the typed member table, in one pass."""
     return members.cleanse(_messages(spark, root), as_of)
 
 

@@ -31,6 +31,7 @@ def retail_clean_load(spark: SparkSession, root: str, table: str = "retail_purch
 
 
 def retail_cleaning_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, customers and items before and after dropping rows with nulls."""
     return retail.cleaning_impact(_sales(spark, root))
 
 
@@ -46,6 +47,7 @@ FROM fashion_purchases
 
 
 def retail_item_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct items of the cleaned purchases."""
     return retail.item_catalog(_sales(spark, root))
 
 
@@ -53,6 +55,7 @@ ITEM_CATALOG_SQL = f"SELECT DISTINCT item_purchased FROM ({CLEAN_SQL})"
 
 
 def retail_customer_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned purchases per customer, most frequent first."""
     return retail.customer_frequency(_sales(spark, root))
 
 
@@ -62,6 +65,7 @@ SELECT customer_reference_id, COUNT(*) AS purchases FROM ({CLEAN_SQL}) GROUP BY
 
 
 def retail_item_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned purchases per item, most frequent first."""
     return retail.item_frequency(_sales(spark, root))
 
 
@@ -69,6 +73,7 @@ ITEM_FREQUENCY_SQL = f"SELECT item_purchased, COUNT(*) AS purchases FROM ({CLEAN
 
 
 def retail_top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k customers with the largest cleaned spend."""
     return retail.top_customers(_sales(spark, root), k)
 
 
@@ -79,6 +84,7 @@ FROM ({CLEAN_SQL}) GROUP BY customer_reference_id ORDER BY total_amount_spent DE
 
 
 def retail_top_items(spark: SparkSession, root: str, k: int | None = 10) -> DataFrame:
+    """The k items with the largest cleaned revenue (all items when k is None)."""
     return retail.top_items(_sales(spark, root), k)
 
 
@@ -89,6 +95,7 @@ FROM ({CLEAN_SQL}) GROUP BY item_purchased ORDER BY total_revenue DESC, item_pur
 
 
 def retail_item_sales(spark: SparkSession, root: str, item: str = "Wallet") -> DataFrame:
+    """Every cleaned sale of one item."""
     return retail.item_sales(_sales(spark, root), item)
 
 
@@ -96,6 +103,7 @@ ITEM_SALES_SQL = f"SELECT * FROM ({CLEAN_LOAD_SQL}) WHERE item_purchased = 'Wall
 
 
 def retail_yearly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned revenue per purchase year."""
     return retail.yearly_sales(_sales(spark, root))
 
 
@@ -106,6 +114,7 @@ FROM ({CLEAN_SQL}) GROUP BY year
 
 
 def retail_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned revenue per purchase year and month."""
     return retail.monthly_sales(_sales(spark, root))
 
 
@@ -116,6 +125,7 @@ FROM ({CLEAN_SQL}) GROUP BY year, month
 
 
 def retail_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned purchases per payment method."""
     return retail.payment_mix(_sales(spark, root))
 
 
@@ -123,6 +133,7 @@ PAYMENT_MIX_SQL = f"SELECT payment_method, COUNT(*) AS purchases FROM ({CLEAN_SQ
 
 
 def retail_item_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Average rating per item as two-decimal text, best first."""
     return retail.item_rating(_sales(spark, root))
 
 
@@ -133,6 +144,7 @@ FROM ({CLEAN_SQL}) GROUP BY item_purchased
 
 
 def retail_rating_range(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest rating per item."""
     return retail.rating_range(_sales(spark, root))
 
 
@@ -143,6 +155,7 @@ FROM ({CLEAN_SQL}) GROUP BY item_purchased
 
 
 def retail_average_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Average purchase per customer, as a rounded number and as display text."""
     return retail.average_spend(_sales(spark, root))
 
 
@@ -155,6 +168,7 @@ FROM (SELECT customer_reference_id, (AVG(CAST(purchase_amount_usd AS DECIMAL(22,
 
 
 def retail_average_spend_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Average purchase per customer in Spark SQL, ordered by the average."""
     return retail.average_spend_sql(_sales(spark, root))
 
 
@@ -166,6 +180,7 @@ FROM ({CLEAN_SQL}) GROUP BY customer_reference_id
 
 
 def retail_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running total and mean of cleaned revenue in purchase-date order."""
     return retail.running_revenue(_sales(spark, root))
 
 

@@ -14,6 +14,7 @@ from tidewater.sources.tables import Tables
 
 
 def shop_category_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment value per product category, counting each product-row x line x payment match."""
     t = Tables(spark, root)
     return shop.category_payments(t.shop_products, t.shop_order_items, t.shop_payments)
 
@@ -28,6 +29,7 @@ GROUP BY p.product_category_name
 
 
 def shop_category_payment_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every product-row x order-line x payment match with category and payment fields."""
     t = Tables(spark, root)
     return shop.category_payment_lines(t.shop_products, t.shop_order_items, t.shop_payments)
 
@@ -41,6 +43,7 @@ JOIN shop_payments y ON i.order_id = y.order_id
 
 
 def shop_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row of shop-wide distinct counts and the total paid."""
     t = Tables(spark, root)
     return shop.overview(t.shop_customers, t.shop_orders, t.shop_order_items, t.shop_products, t.shop_payments)
 
@@ -60,6 +63,7 @@ SELECT (SELECT COUNT(DISTINCT customer_id) FROM shop_customers) AS customers,
 
 
 def shop_state_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows, distinct cities and customers per city for each state."""
     return shop.state_coverage(Tables(spark, root).shop_customers)
 
 
@@ -72,10 +76,12 @@ FROM shop_customers WHERE customer_state IS NOT NULL GROUP BY customer_state
 
 
 def shop_state_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct persons per state (HyperLogLog++, 1% relative error)."""
     return shop.state_customers_approx(Tables(spark, root).shop_customers)
 
 
 def shop_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per status and their percent of all distinct orders."""
     return shop.status_share(Tables(spark, root).shop_orders)
 
 
@@ -87,6 +93,7 @@ FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status
 
 
 def shop_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed purchase, delivery and estimated times with both delivery durations, per order row."""
     return shop.delivery_times(Tables(spark, root).shop_orders)
 
 
@@ -106,6 +113,7 @@ FROM t
 
 
 def shop_undelivered(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery-time rows whose status is not exactly 'delivered' (null status included)."""
     return shop.undelivered(Tables(spark, root).shop_orders)
 
 
@@ -115,6 +123,7 @@ SELECT * FROM ({DELIVERY_TIMES_SQL}) WHERE order_status IS DISTINCT FROM 'delive
 
 
 def shop_product_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per product, most popular first."""
     return shop.product_popularity(Tables(spark, root).shop_order_items)
 
 
@@ -124,6 +133,7 @@ SELECT product_id, COUNT(DISTINCT order_id) AS no_of_orders FROM shop_order_item
 
 
 def shop_product_orders_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct orders per product, cheaper than the exact popularity report."""
     return shop.product_orders_approx(Tables(spark, root).shop_order_items)
 
 
@@ -148,6 +158,7 @@ SELECT * FROM shop_order_items WHERE product_id = (
 
 
 def shop_seller_range(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products per seller, widest range first."""
     return shop.seller_range(Tables(spark, root).shop_order_items)
 
 
@@ -157,6 +168,7 @@ SELECT seller_id, COUNT(DISTINCT product_id) AS no_of_products FROM shop_order_i
 
 
 def shop_price_list(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (product, price) pairs of the order lines."""
     return shop.price_list(Tables(spark, root).shop_order_items)
 
 
@@ -164,6 +176,7 @@ PRICE_LIST_SQL = "SELECT DISTINCT product_id, price FROM shop_order_items"
 
 
 def shop_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Price plus shipping summed per (order, product, price, shipping)."""
     return shop.line_totals(Tables(spark, root).shop_order_items)
 
 
@@ -177,6 +190,7 @@ GROUP BY order_id, product_id, price, shipping_charges
 
 
 def shop_category_sizes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k categories with the most distinct catalogue products."""
     return shop.category_sizes(Tables(spark, root).shop_products, k)
 
 
@@ -188,6 +202,7 @@ ORDER BY no_of_products DESC, product_category_name LIMIT 5
 
 
 def shop_product_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One catalogue row per product: the first in stored order."""
     return shop.product_dedup(Tables(spark, root).ordered("shop_products"))
 
 
@@ -202,6 +217,7 @@ PRODUCT_DEDUP_SQL = _PRODUCTS_FIRST.replace("SELECT * EXCLUDE (rn)", "SELECT * E
 
 
 def shop_heaviest_products(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n heaviest distinct products of each category."""
     return shop.heaviest_products(Tables(spark, root).ordered("shop_products"), n)
 
 
@@ -214,6 +230,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def shop_largest_products(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n largest distinct products of each category by volume."""
     return shop.largest_products(Tables(spark, root).ordered("shop_products"), n)
 
 
@@ -226,6 +243,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def shop_payment_type_share(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct paid orders per payment type as a percent of all orders."""
     t = Tables(spark, root)
     return shop.payment_type_share(t.shop_payments, t.shop_orders)
 
@@ -238,6 +256,7 @@ FROM shop_payments GROUP BY payment_type
 
 
 def shop_installment_share(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct paid orders per installment count as a percent of all orders."""
     t = Tables(spark, root)
     return shop.installment_share(t.shop_payments, t.shop_orders)
 
@@ -250,6 +269,7 @@ FROM shop_payments GROUP BY payment_installments
 
 
 def shop_ranked_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment's order, value and installments, highest value first."""
     return shop.ranked_payments(Tables(spark, root).shop_payments)
 
 
@@ -257,6 +277,7 @@ RANKED_PAYMENTS_SQL = "SELECT order_id, payment_value, payment_installments FROM
 
 
 def shop_payment_type_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Total paid per payment type."""
     return shop.payment_type_amounts(Tables(spark, root).shop_payments)
 
 
@@ -267,6 +288,7 @@ FROM shop_payments GROUP BY payment_type
 
 
 def shop_customer_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Customer, order, value and installments of every payment of a known order."""
     t = Tables(spark, root)
     return shop.customer_payments(t.shop_payments, t.shop_orders)
 
@@ -278,6 +300,7 @@ FROM shop_payments p JOIN shop_orders o ON p.order_id = o.order_id
 
 
 def shop_customer_payment_types(spark: SparkSession, root: str) -> DataFrame:
+    """Customer, order and type of every payment of a known order."""
     t = Tables(spark, root)
     return shop.customer_payment_types(t.shop_payments, t.shop_orders)
 
@@ -289,6 +312,7 @@ FROM shop_payments p JOIN shop_orders o ON p.order_id = o.order_id
 
 
 def shop_payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total paid and distinct paying customers per payment type."""
     t = Tables(spark, root)
     return shop.payment_type_summary(t.shop_payments, t.shop_orders)
 
@@ -302,6 +326,7 @@ FROM ({PAYMENT_TYPE_AMOUNTS_SQL}) a JOIN (
 
 
 def shop_order_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table without exact duplicate rows."""
     return shop.order_dedup(Tables(spark, root).shop_orders)
 
 
@@ -309,6 +334,7 @@ ORDER_DEDUP_SQL = "SELECT DISTINCT * FROM shop_orders"
 
 
 def shop_order_status_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stored order statuses, null included."""
     return shop.order_status_values(Tables(spark, root).shop_orders)
 
 
@@ -327,6 +353,7 @@ ORDERS_ROUND_TRIP_SQL = "SELECT * FROM shop_orders"
 
 
 def shop_order_items_repartition(spark: SparkSession, root: str, n: int = 16, shuffle: bool = True) -> DataFrame:
+    """The order lines spread over n partitions, by shuffle or by merging."""
     items = Tables(spark, root).shop_order_items
     return items.repartition(n) if shuffle else items.coalesce(n)
 

@@ -17,6 +17,7 @@ def _staff(spark, root):
 
 
 def staff_age_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Age band (Young, middle, Old) of every employee."""
     return staff.age_bands(_staff(spark, root))
 
 
@@ -26,6 +27,7 @@ SELECT emp_id, age, CASE WHEN age <= 30 THEN 'Young' WHEN age < 50 THEN 'middle'
 
 
 def staff_department_fix(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with known department misspellings corrected."""
     return staff.department_fix(_staff(spark, root))
 
 
@@ -38,6 +40,7 @@ FROM staff
 
 
 def staff_manager_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee with the manager's name and salary."""
     return staff.manager_lookup(_staff(spark, root))
 
 
@@ -48,6 +51,7 @@ FROM staff e JOIN staff m ON e.mgr_id = m.emp_id
 
 
 def staff_salary_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, maximum, total, count and mean salary over all staff."""
     return staff.salary_summary(_staff(spark, root))
 
 
@@ -59,6 +63,7 @@ FROM staff
 
 
 def staff_department_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Head count and salary statistics per department."""
     return staff.department_stats(_staff(spark, root))
 
 
@@ -70,6 +75,7 @@ FROM staff GROUP BY department
 
 
 def staff_department_avg_filtered(spark: SparkSession, root: str, min_age: int = 30) -> DataFrame:
+    """Mean salary per department over employees older than min_age."""
     return staff.department_avg_filtered(_staff(spark, root), min_age)
 
 
@@ -79,6 +85,7 @@ SELECT department, AVG(salary) AS avg_salary FROM staff WHERE age > 30 GROUP BY
 
 
 def staff_ages_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted list of each department's ages and its length."""
     return staff.ages_by_department(_staff(spark, root))
 
 
@@ -90,6 +97,7 @@ FROM staff GROUP BY department
 
 
 def staff_salary_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each salary beside the company total and its percent share."""
     return staff.salary_share(_staff(spark, root))
 
 
@@ -102,6 +110,7 @@ FROM staff
 
 
 def staff_department_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each salary beside its department's total, mean, count and minimum."""
     return staff.department_context(_staff(spark, root))
 
 
@@ -113,6 +122,7 @@ FROM staff WINDOW w AS (PARTITION BY department)
 
 
 def staff_running_salary_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Running salary per department in age order, equal ages sharing a value."""
     return staff.running_salary_by_age(_staff(spark, root))
 
 
@@ -125,6 +135,7 @@ FROM staff
 
 
 def staff_top_paid(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Employees holding the top n distinct salaries of each department."""
     return staff.top_paid(_staff(spark, root), n)
 
 
@@ -137,6 +148,7 @@ SELECT * FROM (
 
 
 def staff_department_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Rank, dense rank and row number by salary within each department."""
     return staff.department_ranks(_staff(spark, root))
 
 
@@ -150,6 +162,7 @@ FROM staff
 
 
 def staff_global_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Rank, dense rank and row number by salary over the whole company."""
     return staff.global_ranks(_staff(spark, root))
 
 
@@ -162,6 +175,7 @@ FROM staff
 
 
 def staff_global_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Previous and next salary in employee-id order over the whole company."""
     return staff.global_neighbours(_staff(spark, root))
 
 
@@ -173,6 +187,7 @@ FROM staff
 
 
 def staff_global_running(spark: SparkSession, root: str) -> DataFrame:
+    """Running salary total and mean over the whole company in age order."""
     return staff.global_running(_staff(spark, root))
 
 
@@ -183,6 +198,7 @@ FROM staff WINDOW w AS (ORDER BY age ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRE
 
 
 def staff_email_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Mailbox and domain of each email."""
     return staff.email_parts(_staff(spark, root))
 
 
@@ -194,6 +210,7 @@ FROM staff
 
 
 def staff_union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Staff and change rows stacked by column position."""
     t = Tables(spark, root)
     return staff.union_all(t.staff, t.staff_updates)
 
@@ -205,6 +222,7 @@ UNION ALL SELECT emp_id, emp_name, salary, department FROM staff_updates
 
 
 def staff_union_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Staff and change rows stacked, exact duplicates removed."""
     t = Tables(spark, root)
     return staff.union_distinct(t.staff, t.staff_updates)
 

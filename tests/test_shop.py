@@ -48,11 +48,16 @@ def test_shop_job_matches_sql(spark, job, sql, which):
 def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001, tmp_path):
     out = str(tmp_path / "reports")
     first = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
-    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
-    assert first == again and len(first) == 13
     for name, rows in first.items():
         back = spark.read.csv(f"{out}/{name}", header=True)
         assert back.count() == rows
+        assert back.columns == spark.table(f"export_{name}").columns
+    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001).collect()}
+    assert first == again and len(first) == 13
+    for name, rows in again.items():
+        assert spark.table(f"export_{name}").count() == rows
+    with pytest.raises(Exception):
+        shop.shop_report_export(spark, sf001, out=out)
     con = duck(sf001)
     assert first["shop_category_payments"] == con.execute(
         f"SELECT COUNT(*) FROM ({shop.CATEGORY_PAYMENTS_SQL})").fetchone()[0]

@@ -3,8 +3,9 @@
     spark-submit tidewater/cli.py shop_category_payments /data/tables /data/out/category_payments
     python -m tidewater.cli --list
 
-The result is written as Parquet (or CSV with ``--format csv``), replacing
-the output folder.  Job parameters are passed as ``--param name=value``;
+The result is written as Parquet (or CSV with ``--format csv``) to an
+output folder that must not exist yet, unless ``--mode overwrite`` or
+``--mode append`` is given.  Job parameters are passed as ``--param name=value``;
 values are read as JSON when they parse (numbers, lists, null), else as text.
 """
 
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--mode", choices=("errorifexists", "overwrite", "append"), default="errorifexists",
+                        help="what to do when the output folder exists (default: fail)")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -65,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     from tidewater.session import build_session
     spark = build_session(app_name=f"tidewater-{args.job}")
     result = registry[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode(args.mode)
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
     else:

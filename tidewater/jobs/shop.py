@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import shop
-from tidewater.session import scratch_root
+from tidewater.session import job_folder
+from tidewater.sources.catalog import point_table
 from tidewater.sources.files import write_csv, write_parquet
 from tidewater.sources.tables import Tables
 
@@ -342,9 +343,13 @@ ORDER_STATUS_VALUES_SQL = "SELECT DISTINCT order_status FROM shop_orders"
 
 
 def shop_orders_parquet_round_trip(spark: SparkSession, root: str, path: str | None = None,
-                                   mode: str = "overwrite") -> DataFrame:
-    """Write the raw orders to a Parquet folder and return what reads back."""
-    target = path or f"{scratch_root(spark).rstrip('/')}/shop_orders_parquet"
+                                   mode: str = "errorifexists") -> DataFrame:
+    """Write the raw orders to a Parquet folder and return what reads back.
+
+    By default the folder fails the write when it exists; ``mode="overwrite"``
+    replaces it.  Without ``path`` a fresh folder under the scratch root is used.
+    """
+    target = path or job_folder(spark, "shop_orders_parquet")
     write_parquet(Tables(spark, root).shop_orders, target, mode=mode)
     return spark.read.parquet(target)
 
@@ -362,23 +367,30 @@ ORDER_ITEMS_REPARTITION_SQL = "SELECT * FROM shop_order_items"
 
 
 def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
-                       parallel_writes: int = 4) -> DataFrame:
+                       parallel_writes: int = 4, register: bool = True) -> DataFrame:
     """Write the thirteen shop reports as CSV folders and return the manifest (report, rows).
 
-    Row counts are observed while each report is written, so every report is
-    computed exactly once.  Each folder is replaced on a rerun.  Up to
-    ``parallel_writes`` reports are written at the same time, as separate
-    Spark jobs, so small reports do not leave the cluster idle.
+    Each run writes into a fresh folder (``out`` when given, which must not
+    exist yet) and, with ``register``, points the catalog table
+    ``export_<report>`` at the new CSV folder: a rerun replaces what the
+    tables show without deleting or appending to earlier files.  Row counts
+    are observed while each report is written, so every report is computed
+    exactly once.  Up to ``parallel_writes`` reports are written at the same
+    time, as separate Spark jobs, so small reports do not leave the cluster
+    idle.
     """
     t = Tables(spark, root)
-    target = (out or f"{scratch_root(spark).rstrip('/')}/shop_reports").rstrip("/")
+    target = (out or job_folder(spark, "shop_reports")).rstrip("/")
     reports = shop.export_reports(t.shop_customers, t.shop_orders, t.shop_order_items,
                                   t.ordered("shop_products"), t.shop_payments)
 
     def export(name: str) -> tuple[str, int]:
         observation = Observation(name)
         observed = reports[name].observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_csv(observed, f"{target}/{name}", header=True, mode="overwrite")
+        write_csv(observed, f"{target}/{name}", header=True)
+        if register:
+            point_table(spark, f"export_{name}", f"{target}/{name}", source="csv",
+                        schema=reports[name].schema, header="true")
         return name, int(observation.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

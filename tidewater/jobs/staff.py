@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import staff
 from tidewater.plans.schemas import STAFF_SCHEMA, enforce_schema
 from tidewater.session import job_folder, scratch_root
+from tidewater.sources.catalog import replace_table
 from tidewater.sources.files import read_csv_inferred, write_csv, write_json_lines
 from tidewater.sources.tables import Tables
 
@@ -233,11 +234,15 @@ UNION SELECT emp_id, emp_name, salary, department FROM staff_updates
 """
 
 
-def staff_schema_enforce(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Rows satisfying the declared staff schema; the others are written to a quarantine folder."""
+def staff_schema_enforce(spark: SparkSession, root: str, quarantine: str | None = None,
+                         table: str = "staff_quarantine") -> DataFrame:
+    """Rows satisfying the declared staff schema; the others go to the quarantine table.
+
+    The quarantine (values plus the null required column) is written as a
+    new version of ``table`` under ``quarantine`` (default: the scratch root).
+    """
     passed, rejected = enforce_schema(_staff(spark, root), STAFF_SCHEMA)
-    target = quarantine or f"{scratch_root(spark).rstrip('/')}/quarantine/staff"
-    rejected.write.mode("overwrite").parquet(target)
+    replace_table(rejected, table, quarantine or f"{scratch_root(spark).rstrip('/')}/tables/{table}")
     return passed
 
 
@@ -247,10 +252,15 @@ SELECT * FROM staff WHERE emp_id IS NOT NULL AND emp_name IS NOT NULL AND email
 """
 
 
-def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write staff as CSV with a header (replacing the folder) and read it back with detected types."""
-    target = path or f"{scratch_root(spark).rstrip('/')}/staff_csv"
-    write_csv(_staff(spark, root), target, header=True, mode="overwrite")
+def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
+    """Write staff as CSV with a header and read it back with detected types.
+
+    ``mode="overwrite"`` replaces an existing folder at ``path``; without
+    ``path`` a fresh folder under the scratch root is used.
+    """
+    target = path or job_folder(spark, "staff_csv")
+    write_csv(_staff(spark, root), target, header=True, mode=mode)
     back = read_csv_inferred(spark, target).select(
         *[F.col(f.name).cast(f.dataType) for f in STAFF_SCHEMA.fields])
     return back

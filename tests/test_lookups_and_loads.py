@@ -1,4 +1,4 @@
-"""Array and JSON lookups, and the file pipelines on files the tests write themselves."""
+"""Array and JSON lookups, and the file loads on files the tests write themselves."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_bag, duck
 
 from tidewater.jobs import lookups
-from tidewater.pipelines import energy, orders, ports, warehouse
+from tidewater.etl import energy, orders, ports, warehouse
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

@@ -10,7 +10,7 @@ from conftest import assert_same_bag, duck
 from tidewater.jobs import members as member_jobs
 from tidewater.jobs import upserts
 from tidewater.operators.upsert import AmbiguousUpsertError, merge
-from tidewater.pipelines.batches import apply_batches, committed
+from tidewater.etl.batches import apply_batches, committed
 from tidewater.plans import members
 from tidewater.sources.tables import read_table
 

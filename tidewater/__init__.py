@@ -12,9 +12,10 @@ Layout:
     operators   -- reusable DataFrame operators (relational helpers,
                    order-preserving dedup, scalable global windows, upserts)
     plans       -- report and cleansing plans per business domain
-    pipelines   -- small file-to-table pipelines
+    etl         -- small file-to-table loads and resumable batch upserts
     streaming   -- Structured Streaming ingestion of member messages
     jobs        -- one function per named job, taking (spark, tables_root)
+    cli         -- command-line runner for the named jobs
 """
 
 __version__ = "0.1.0"

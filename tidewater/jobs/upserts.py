@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.upsert import map_source, merge
-from tidewater.pipelines.batches import apply_batches
+from tidewater.etl.batches import apply_batches
 from tidewater.session import scratch_root
 from tidewater.sources.catalog import replace_table
 from tidewater.sources.tables import Tables

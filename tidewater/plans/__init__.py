@@ -2,5 +2,5 @@
 
 Plans take DataFrames and return DataFrames; they never read or write files,
 so they can be composed, tested on small hand-made rows and reused by the
-jobs, the export pipeline and the stream.
+jobs, the report export and the stream.
 """

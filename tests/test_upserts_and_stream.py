@@ -118,3 +118,31 @@ def test_stream_job_matches_batch_job(spark, sf0001):
     stream = member_jobs.member_stream_ingest(spark, sf0001)
     batch = member_jobs.member_batch_cleanse(spark, sf0001)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_merge_does_not_shuffle_a_bucketed_target(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.catalog import replace_table
+    stored = replace_table(spark.range(2000).select(F.col("id").alias("id"), F.lit("x").alias("name"),
+                                                    (F.col("id") * 10).alias("salary")),
+                           "t_bucketed", str(tmp_path / "b"), bucket_by=(4, ["id"]))
+    source = spark.range(1990, 2010).select(F.col("id"), F.lit("y").alias("name"), F.lit(1).cast("bigint")
+                                            .alias("salary"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = merge(stored, source, ["id"])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        got = merged.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("Bucketed: true" in line for line in scans)
+    # Every exchange in the plan sits above the source, none above the stored table.
+    for i, line in enumerate(plan.splitlines()):
+        if "Exchange" in line:
+            below = plan.splitlines()[i + 1:i + 8]
+            assert not any("FileScan" in b for b in below), plan
+    assert got == 2010

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.upsert import merge
+from tidewater.operators.upsert import key_buckets, upsert_table
 from tidewater.sources.catalog import point_table, replace_table
 
 COMMITS = "_commits"
@@ -59,10 +59,11 @@ def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, colum
     later).  Returns the stored table.
     """
     done = committed(spark, location)
+    layout = (key_buckets(spark), list(keys))
     if done:
-        point_table(spark, table, done[-1][1])
+        point_table(spark, table, done[-1][1], schema=spark.createDataFrame([], schema).schema, bucket_by=layout)
     else:
-        replace_table(spark.createDataFrame([], schema), table, location)
+        replace_table(spark.createDataFrame([], schema), table, location, bucket_by=layout)
     applied = {b for b, _ in done}
     # The batch numbers are a handful of small ints: the list of them is the
     # only thing brought to the driver.
@@ -77,7 +78,7 @@ def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, colum
         # The stored table is read back from its committed folder for every
         # batch, which also keeps each batch's plan short.
         stored = spark.table(table)
-        replace_table(merge(stored, source, keys), table, location)
+        upsert_table(stored, source, keys, table, location)
         _commit(spark, location, b, _location_of(spark, table))
         newly += 1
     return spark.table(table)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.upsert import map_source, merge
+from tidewater.operators.upsert import key_buckets, map_source, upsert_table
 from tidewater.etl.batches import apply_batches
 from tidewater.session import scratch_root
 from tidewater.sources.catalog import replace_table
@@ -30,8 +30,9 @@ def staff_upsert(spark: SparkSession, root: str, batch: int = 1, table: str = "s
     """Store the staff table (four columns), apply one change batch and commit the new version."""
     t = Tables(spark, root)
     location = _home(spark, root, table)
-    stored = replace_table(t.staff.select(*CHANGE_COLUMNS), table, location)
-    return replace_table(merge(stored, _batch(t.staff_updates, batch), ["emp_id"]), table, location)
+    layout = (key_buckets(spark), ["emp_id"])
+    stored = replace_table(t.staff.select(*CHANGE_COLUMNS), table, location, bucket_by=layout)
+    return upsert_table(stored, _batch(t.staff_updates, batch), ["emp_id"], table, location)
 
 
 UPSERT_SQL = """
@@ -51,10 +52,10 @@ def staff_upsert_mapped(spark: SparkSession, root: str, batch: int = 1,
     """Upsert one change batch into the full staff table, touching only the mapped columns."""
     t = Tables(spark, root)
     location = _home(spark, root, table)
-    stored = replace_table(t.staff, table, location)
+    stored = replace_table(t.staff, table, location, bucket_by=(key_buckets(spark), ["emp_id"]))
     mapping = {"emp_id": "emp_id", "emp_name": "emp_name", "salary": "salary", "department": "department"}
     source = map_source(t.staff_updates.where(F.col("batch_no") == F.lit(batch)), mapping)
-    return replace_table(merge(stored, source, ["emp_id"]), table, location)
+    return upsert_table(stored, source, ["emp_id"], table, location)
 
 
 UPSERT_MAPPED_SQL = """

@@ -101,6 +101,17 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], precheck: b
     return kept_or_updated.unionByName(inserted)
 
 
+def key_buckets(spark) -> int:
+    """Bucket count of stored upsert tables: ``tidewater.upsert.buckets``, else the shuffle partition count."""
+    value = spark.conf.get("tidewater.upsert.buckets", None) or spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(1, int(value))
+
+
 def upsert_table(table: DataFrame, source: DataFrame, keys: Sequence[str], name: str, location: str) -> DataFrame:
-    """Merge ``source`` into a stored table and commit the result as its new version."""
-    return replace_table(merge(table, source, keys), name, location)
+    """Merge ``source`` into a stored table and commit the result as its new, key-bucketed version.
+
+    Stored bucketed by the keys, the target is read already partitioned for
+    the merge's joins: only the change batch is shuffled.
+    """
+    spark = table.sparkSession
+    return replace_table(merge(table, source, keys), name, location, bucket_by=(key_buckets(spark), list(keys)))

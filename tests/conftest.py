@@ -27,7 +27,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "tidewater-tests", {"spark.sql.shuffle.partitions": "8"})
+    conf = {"spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tidewater-warehouse-")}
+    session = build_session("local[4]", "tidewater-tests", conf)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-tests-"))
     yield session

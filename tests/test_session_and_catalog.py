@@ -44,3 +44,13 @@ def test_bucketed_version_reads_back(spark, tmp_path):
     assert t.exceptAll(df).count() == 0 and df.exceptAll(t).count() == 0
     plan = t.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
+
+
+def test_insert_and_truncate_keep_the_schema(spark, tmp_path):
+    from tidewater.sources.catalog import insert_rows, truncate_table
+    replace_table(spark.createDataFrame([(1, "a")], "id bigint, name string"), "t_insert", str(tmp_path / "i"))
+    insert_rows(spark.createDataFrame([(2, "b"), (2, "b")], "id bigint, name string"), "t_insert")
+    assert sorted(tuple(r) for r in spark.table("t_insert").collect()) == [(1, "a"), (2, "b"), (2, "b")]
+    truncate_table(spark, "t_insert")
+    assert spark.table("t_insert").count() == 0
+    assert spark.table("t_insert").schema.simpleString() == "struct<id:bigint,name:string>"

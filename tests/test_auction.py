@@ -21,6 +21,7 @@ CASES = [
     (auction.auction_player_cumulative, auction.PLAYER_CUMULATIVE_SQL),
     (auction.auction_team_cumulative, auction.TEAM_CUMULATIVE_SQL),
     (auction.auction_team_summary, auction.TEAM_SUMMARY_SQL),
+    (auction.auction_team_country_players, auction.TEAM_COUNTRY_PLAYERS_SQL),
 ]
 
 

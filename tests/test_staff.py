@@ -15,6 +15,7 @@ CASES = [
     (staff.staff_department_fix, staff.DEPARTMENT_FIX_SQL),
     (staff.staff_manager_lookup, staff.MANAGER_LOOKUP_SQL),
     (staff.staff_salary_summary, staff.SALARY_SUMMARY_SQL),
+    (staff.staff_same_age_pair_counts, staff.SAME_AGE_PAIR_COUNTS_SQL),
     (staff.staff_department_stats, staff.DEPARTMENT_STATS_SQL),
     (staff.staff_department_avg_filtered, staff.DEPARTMENT_AVG_FILTERED_SQL),
     (staff.staff_ages_by_department, staff.AGES_BY_DEPARTMENT_SQL),

@@ -136,6 +136,17 @@ SELECT team, SUM(winning_bid)::BIGINT AS total_spend, COUNT(player) AS no_of_pla
 FROM ({TYPED_SQL}) WHERE season = 2023 GROUP BY team
 """
 
+def auction_team_country_players(spark: SparkSession, root: str, season: int = 2023) -> DataFrame:
+    """Players bought per (team, country) in one season, pairs without players left out."""
+    return auction.team_country_players(_bids(spark, root), season)
+
+
+TEAM_COUNTRY_PLAYERS_SQL = f"""
+SELECT team, country, COUNT(*) AS players_bought FROM ({TYPED_SQL})
+WHERE season = 2023 AND team IS NOT NULL AND country IS NOT NULL AND winning_bid IS NOT NULL
+GROUP BY team, country
+"""
+
 PROFILE_SQL = """
 SELECT COUNT(*) AS row_count, 7 AS column_count,
        ['serial_no', 'player', 'country', 'team', 'base_price', 'winning_bid', 'season'] AS column_names,

@@ -51,6 +51,17 @@ FROM staff e JOIN staff m ON e.mgr_id = m.emp_id
 """
 
 
+def staff_same_age_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Employees and ordered peer pairs per (manager, age)."""
+    return staff.same_age_pair_counts(_staff(spark, root))
+
+
+SAME_AGE_PAIR_COUNTS_SQL = """
+SELECT mgr_id, age, COUNT(*) AS employees, COUNT(*) * COUNT(*) AS ordered_pairs
+FROM staff WHERE mgr_id IS NOT NULL AND age IS NOT NULL GROUP BY mgr_id, age
+"""
+
+
 def staff_salary_summary(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, maximum, total, count and mean salary over all staff."""
     return staff.salary_summary(_staff(spark, root))

@@ -99,3 +99,14 @@ def team_summary(bids: DataFrame, season: int = 2023) -> DataFrame:
     return (typed(bids, season).groupBy("team")
             .agg(F.sum("winning_bid").cast("bigint").alias("total_spend"),
                  F.count("player").alias("no_of_players")))
+
+
+def team_country_players(bids: DataFrame, season: int = 2023) -> DataFrame:
+    """Players bought per (team, country) in one season, for the pairs that bought any.
+
+    Pairs with no player are left out rather than filled with zeros, so the
+    result grows with the bids, not with teams x countries.
+    """
+    return (typed(bids, season)
+            .where(F.col("team").isNotNull() & F.col("country").isNotNull() & F.col("winning_bid").isNotNull())
+            .groupBy("team", "country").agg(F.count(F.lit(1)).alias("players_bought")))

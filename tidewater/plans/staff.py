@@ -41,6 +41,17 @@ def manager_lookup(staff: DataFrame) -> DataFrame:
             .select("emp_id", "emp_name", "mgr_id", "manager_name", "manager_salary"))
 
 
+def same_age_pair_counts(staff: DataFrame) -> DataFrame:
+    """Per (manager, age), the number of employees n and of ordered peer pairs n * n.
+
+    The pairs themselves grow with the square of a group, so only their
+    number is produced; self-pairs and both orders are counted.
+    """
+    return (staff.where(F.col("mgr_id").isNotNull() & F.col("age").isNotNull())
+            .groupBy("mgr_id", "age").agg(F.count(F.lit(1)).alias("employees"))
+            .withColumn("ordered_pairs", F.col("employees") * F.col("employees")))
+
+
 def salary_summary(staff: DataFrame) -> DataFrame:
     return staff.agg(
         F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"),

@@ -26,24 +26,24 @@ def category_payments(products: DataFrame, items: DataFrame, payments: DataFrame
     """Sum of payment value per product category over every product-row x line x payment match.
 
     A payment counts once per matching order line and once per matching
-    product row, so this is not revenue.  Rather than materialising that
-    triple join (whose size multiplies, and whose best-selling product would
-    land in one task), each side is first reduced to one row per join key:
+    product row, so this is not revenue.  The triple join is never built:
 
-        lines(product, order)   -> number of lines
-        payments(order)         -> exact sum of payment values
-        products(product, cat)  -> number of catalogue rows
+        payments  -> one exact sum per order
+        lines     -> joined to that sum (one row per line, nothing multiplies),
+                     then summed per product, which Spark combines inside each
+                     task, so the best-selling product is reduced before it
+                     is shuffled
+        products  -> number of catalogue rows per (product, category)
 
-    and the total is sum(rows x lines x paid), which is the same number.
-    Every shuffle after the reductions carries at most one row per key.
+    and the total is sum(rows x per-product sum), the same number as the sum
+    over the triple join.  Each line crosses the network once (as two ids).
     """
     paid = (payments.where(F.col("order_id").isNotNull())
             .groupBy("order_id").agg(F.sum(money("payment_value")).alias("paid")))
-    lines = (items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-             .groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("n_lines")))
-    per_product = (lines.join(paid, "order_id")
-                   .groupBy("product_id")
-                   .agg(F.sum(F.col("paid") * F.col("n_lines")).alias("value")))
+    per_product = (items.select("product_id", "order_id")
+                   .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+                   .join(paid, "order_id")
+                   .groupBy("product_id").agg(F.sum("paid").alias("value")))
     catalogue = (products.where(F.col("product_id").isNotNull() & F.col("product_category_name").isNotNull())
                  .groupBy("product_id", "product_category_name").agg(F.count(F.lit(1)).alias("n_rows")))
     return (catalogue.join(per_product, "product_id")

@@ -108,10 +108,29 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_no",
                 partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """1, 2, ... along ``order`` within each group (whole table when no group).
 
-    Include a unique tie-break in ``order``.
+    Include a unique tie-break in ``order``.  The bucketed rows are sorted
+    inside their bucket before the checkpoint, so a row's place in its
+    bucket is its position in the stored partition
+    (``monotonically_increasing_id``, exact on checkpointed data); the row
+    number is that place relative to its group's first row in the bucket,
+    plus the group's rows in earlier buckets.  No window and no second
+    shuffle of the rows is needed.
     """
-    counted = prefix_sums(df.withColumn("_one", F.lit(1)), order, {out: "_one"}, partition_by, buckets)
-    return counted.withColumn(out, F.col(out).cast("bigint")).drop("_one")
+    groups = list(partition_by)
+    n = buckets or _bucket_count(df)
+    keys = [F.asc_nulls_first(g) for g in groups] + list(order)
+    scratch_root(df.sparkSession)
+    placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn(BUCKET, F.spark_partition_id())
+              .checkpoint(eager=True)
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    pieces = placed.groupBy(BUCKET, *groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(BUCKET, *groups, "_first",
+                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"))
+    joined = _attach(placed, offsets, groups, small=not groups)
+    number = (F.col("_earlier") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return joined.withColumn(out, number).drop(BUCKET, "_pos", "_first", "_earlier")
 
 
 def _sort(key: str, descending: bool, nulls_last: bool) -> Column:

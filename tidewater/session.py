@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC wall clock for timestamp text, ANSI
 # arithmetic (we use try_* functions where bad input must become null),
 # adaptive execution with skew-join splitting, scan splits and shuffle
-# partitions of about 256 MB, and no web UI.
+# partitions of about 256 MB, checkpoints that Spark removes once their data
+# is no longer referenced, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -26,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

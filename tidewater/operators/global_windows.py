@@ -59,20 +59,30 @@ def _range_buckets(df: DataFrame, groups: Sequence[str], order: Sequence[Column]
     return df.repartitionByRange(n, *keys).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str], small: bool) -> DataFrame:
-    """Join the per-(bucket, group) summary back to the rows; null group keys match each other."""
-    renamed = summary.select(F.col(BUCKET).alias("_s_bucket"),
-                             *[F.col(g).alias(f"_s_g{i}") for i, g in enumerate(groups)],
-                             *[c for c in summary.columns if c != BUCKET and c not in groups])
-    cond = rows[BUCKET] == renamed["_s_bucket"]
-    for i, g in enumerate(groups):
-        cond = cond & rows[g].eqNullSafe(renamed[f"_s_g{i}"])
-    # Without groups the summary has at most B rows, a proven bound, so it is
-    # broadcast; with groups its size follows the group count and adaptive
-    # execution decides at run time.
-    right = F.broadcast(renamed) if small else renamed
-    joined = rows.join(right, cond)
-    return joined.drop("_s_bucket", *[f"_s_g{i}" for i in range(len(groups))])
+GROUP = "_group"
+
+
+def _with_group(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the group key as one struct column.
+
+    Struct equality treats null fields as equal, so a null group is a group
+    of its own, and windows, aggregates and joins keyed on (bucket, group)
+    share one hash partitioning: the join back of a summary then reuses the
+    window's shuffle instead of moving the rows again.
+    """
+    return df.withColumn(GROUP, F.struct(*[F.col(g) for g in groups])) if groups else df
+
+
+def _attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Join the per-(bucket, group) summary back to the rows.
+
+    Without groups the summary has at most B rows, a proven bound, so it is
+    broadcast; with groups its size follows the group count, so it is joined
+    on (bucket, group), the key the rows are already partitioned by.
+    """
+    if not groups:
+        return rows.join(F.broadcast(summary), BUCKET)
+    return rows.join(summary, [BUCKET, GROUP])
 
 
 def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str],
@@ -83,25 +93,26 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str],
     a deterministic result.  A running sum over only null values is null.
     """
     groups = list(partition_by)
-    ranged = _range_buckets(df, groups, order, buckets)
-    totals = ranged.groupBy(BUCKET, *groups).agg(
+    ranged = _with_group(_range_buckets(df, groups, order, buckets), groups)
+    piece = [BUCKET, GROUP] if groups else [BUCKET]
+    totals = ranged.groupBy(*piece).agg(
         *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
         *[F.count(c).alias(f"_n_{o}") for o, c in sums.items()])
-    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(BUCKET, *groups,
+    before = Window.partitionBy(*piece[1:]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*piece,
                             *[F.sum(f"_t_{o}").over(before).alias(f"_off_{o}") for o in sums],
                             *[F.sum(f"_n_{o}").over(before).alias(f"_offn_{o}") for o in sums])
-    local = Window.partitionBy(BUCKET, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.select("*", *[F.sum(c).over(local).alias(f"_loc_{o}") for o, c in sums.items()],
                            *[F.count(c).over(local).alias(f"_locn_{o}") for o, c in sums.items()])
-    joined = _attach(within, offsets, groups, small=not groups)
+    joined = _attach(within, offsets, groups)
     out = {}
     for o in sums:
         seen = F.coalesce(F.col(f"_offn_{o}"), F.lit(0)) + F.col(f"_locn_{o}")
         total = F.coalesce(F.col(f"_off_{o}"), F.lit(0)) + F.coalesce(F.col(f"_loc_{o}"), F.lit(0))
         out[o] = F.when(seen > 0, total)
     helper = [c for c in joined.columns if c.startswith("_off") or c.startswith("_loc")]
-    return joined.withColumns(out).drop(BUCKET, *helper)
+    return joined.withColumns(out).drop(*piece, *helper)
 
 
 def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_no",
@@ -120,17 +131,18 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_no",
     n = buckets or _bucket_count(df)
     keys = [F.asc_nulls_first(g) for g in groups] + list(order)
     scratch_root(df.sparkSession)
-    placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(BUCKET, F.spark_partition_id())
-              .checkpoint(eager=True)
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    pieces = placed.groupBy(BUCKET, *groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(BUCKET, *groups, "_first",
-                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"))
-    joined = _attach(placed, offsets, groups, small=not groups)
+    placed = _with_group(
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        .withColumn(BUCKET, F.spark_partition_id())
+        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()), groups)
+    piece = [BUCKET, GROUP] if groups else [BUCKET]
+    pieces = placed.groupBy(*piece).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*piece[1:]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*piece, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"))
+    joined = _attach(placed, offsets, groups)
     number = (F.col("_earlier") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(out, number).drop(BUCKET, "_pos", "_first", "_earlier")
+    return joined.withColumn(out, number).drop(*piece, "_pos", "_first", "_earlier")
 
 
 def _sort(key: str, descending: bool, nulls_last: bool) -> Column:
@@ -207,20 +219,21 @@ def lag_lead(df: DataFrame, order_keys: Sequence[str], value: str, prev_col: str
     """
     groups = list(partition_by)
     order = [F.asc_nulls_first(k) for k in order_keys]
-    ranged = _range_buckets(df, groups, order, buckets)
+    ranged = _with_group(_range_buckets(df, groups, order, buckets), groups)
+    piece = [BUCKET, GROUP] if groups else [BUCKET]
     sort_key = F.struct(*[F.col(k) for k in order_keys])
-    edges = ranged.groupBy(BUCKET, *groups).agg(F.min_by(value, sort_key).alias("_first"),
-                                                F.max_by(value, sort_key).alias("_last"),
-                                                F.count(F.lit(1)).alias("_size"))
-    across = Window.partitionBy(*groups).orderBy(BUCKET)
-    edges = edges.select(BUCKET, *groups, "_size", F.lag("_last").over(across).alias("_prev_edge"),
+    edges = ranged.groupBy(*piece).agg(F.min_by(value, sort_key).alias("_first"),
+                                       F.max_by(value, sort_key).alias("_last"),
+                                       F.count(F.lit(1)).alias("_size"))
+    across = Window.partitionBy(*piece[1:]).orderBy(BUCKET)
+    edges = edges.select(*piece, "_size", F.lag("_last").over(across).alias("_prev_edge"),
                          F.lead("_first").over(across).alias("_next_edge"))
-    local = Window.partitionBy(BUCKET, *groups).orderBy(*order)
+    local = Window.partitionBy(*piece).orderBy(*order)
     within = ranged.withColumns({"_pos": F.row_number().over(local),
                                  "_lag": F.lag(value).over(local),
                                  "_lead": F.lead(value).over(local)})
-    return (_attach(within, edges, groups, small=not groups)
+    return (_attach(within, edges, groups)
             .withColumns({prev_col: F.when(F.col("_pos") == 1, F.col("_prev_edge")).otherwise(F.col("_lag")),
                           next_col: F.when(F.col("_pos") == F.col("_size"), F.col("_next_edge"))
                           .otherwise(F.col("_lead"))})
-            .drop(BUCKET, "_pos", "_lag", "_lead", "_size", "_prev_edge", "_next_edge"))
+            .drop(*piece, "_pos", "_lag", "_lead", "_size", "_prev_edge", "_next_edge"))

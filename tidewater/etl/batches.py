@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.upsert import key_buckets, upsert_table
+from tidewater.operators.upsert import key_buckets, upsert_version
 from tidewater.sources.catalog import point_table, replace_table
 
 COMMITS = "_commits"
@@ -44,11 +44,6 @@ def _commit(spark: SparkSession, location: str, batch: int, version: str) -> Non
     record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{COMMITS}")
 
 
-def _location_of(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where(F.col("col_name") == "Location").collect()
-    return rows[0].data_type
-
-
 def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, columns: Sequence[str],
                   schema: str, keys: Sequence[str], table: str, location: str,
                   stop_after: int | None = None) -> DataFrame:
@@ -78,7 +73,8 @@ def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, colum
         # The stored table is read back from its committed folder for every
         # batch, which also keeps each batch's plan short.
         stored = spark.table(table)
-        upsert_table(stored, source, keys, table, location)
-        _commit(spark, location, b, _location_of(spark, table))
+        version = upsert_version(stored, source, keys, location)
+        point_table(spark, table, version, schema=stored.schema, bucket_by=layout)
+        _commit(spark, location, b, version)
         newly += 1
     return spark.table(table)

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.catalog import replace_table
+from tidewater.sources.catalog import replace_table, write_version
 
 
 class AmbiguousUpsertError(ValueError):
@@ -115,3 +115,9 @@ def upsert_table(table: DataFrame, source: DataFrame, keys: Sequence[str], name:
     """
     spark = table.sparkSession
     return replace_table(merge(table, source, keys), name, location, bucket_by=(key_buckets(spark), list(keys)))
+
+
+def upsert_version(table: DataFrame, source: DataFrame, keys: Sequence[str], location: str) -> str:
+    """Write the merged table as a new key-bucketed version folder and return it (no catalog change)."""
+    spark = table.sparkSession
+    return write_version(merge(table, source, keys), location, bucket_by=(key_buckets(spark), list(keys)))

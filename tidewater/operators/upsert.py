@@ -58,7 +58,9 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], precheck: b
     number of rows that key had.  A target row meeting a key with two or
     more source rows raises an error while the result is computed, so a
     write of the result fails and the stored table keeps its old version;
-    no separate pass over the target is needed.  ``precheck`` runs that test
+    no separate pass over the target is needed.  The check sits in the first
+    key column, which every write of the table produces; a query that drops
+    that column skips it, so use ``precheck`` there.  ``precheck`` runs that test
     as its own job first and raises ``AmbiguousUpsertError``.
     """
     keys = list(keys)

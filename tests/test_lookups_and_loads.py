@@ -102,3 +102,17 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     assert cli.main(["retail_top_items", sf001, out, "--param", "k=3"]) == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_command_line_lists_jobs_and_refuses_bad_input(spark, sf001, tmp_path, capsys):
+    from tidewater import cli
+    assert cli.main(["--list"]) == 0
+    listed = dict(line.split("\t", 1) for line in capsys.readouterr().out.strip().splitlines())
+    assert all(listed.values()) and "staff_top_paid" in listed
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", sf001, str(tmp_path / "x")])
+    out = str(tmp_path / "taken")
+    assert cli.main(["retail_payment_mix", sf001, out]) == 0
+    with pytest.raises(Exception):
+        cli.main(["retail_payment_mix", sf001, out])
+    assert cli.main(["retail_payment_mix", sf001, out, "--mode", "overwrite"]) == 0

@@ -20,6 +20,7 @@ OUTPUT_SCHEMA = "READING_ID bigint, DATE_TIME timestamp_ntz, LOAD_TYPE string, D
 
 
 def uppercase_headers(df: DataFrame) -> DataFrame:
+    """The same rows with every column name upper-cased (values untouched)."""
     return df.toDF(*[c.upper() for c in df.columns])
 
 

@@ -107,6 +107,7 @@ def format_amount(c: str | Column, digits: int = 2) -> Column:
 
 
 def all_not_null(cols: Iterable[str]) -> Column:
+    """True when none of the named columns is null."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()

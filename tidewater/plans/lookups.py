@@ -28,4 +28,5 @@ def json_int_value(text_col: str, key: str):
 
 
 def event_prop_value(events: DataFrame, key: str = "k") -> DataFrame:
+    """Each event's id and the integer stored under ``key`` in its JSON properties."""
     return events.select("event_id", json_int_value("props", key).alias("prop_value"))

@@ -175,6 +175,7 @@ def _with_default(key: str, value: Column, default: Column) -> Column:
 
 
 def identity_columns() -> dict[str, Column]:
+    """Expressions for row_key, name, email and is_active of an accepted message."""
     active = F.when(_kind("is_active").isNull() | _is_falsy("is_active"), F.lit(False)).otherwise(F.lit(True))
     return {
         "row_key": _with_default("row_key", _get("row_key", "string"), F.lit("")),
@@ -185,6 +186,7 @@ def identity_columns() -> dict[str, Column]:
 
 
 def loyalty_columns(threshold: int = GOLD_THRESHOLD) -> dict[str, Column]:
+    """Expressions for loyalty_points and loyalty_status."""
     points = (F.when(_kind("loyalty_points").isNull(), F.lit(0).cast("bigint"))
               .when(_kind("loyalty_points") == "BOOLEAN", _get("loyalty_points", "boolean").cast("bigint"))
               .otherwise(_whole_number("loyalty_points")))
@@ -197,6 +199,7 @@ def _timestamp_text(key: str, fmt: str) -> Column:
 
 
 def audit_time_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Expressions for inserted_at, updated_at and last_login with their fallbacks."""
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     lenient = "yyyy-M-d H:m:s"
@@ -214,6 +217,7 @@ def audit_time_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
 
 
 def account_age_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Expressions for join_date and account_age_days relative to ``as_of``."""
     joined = F.when(_kind("join_date") == "STRING", F.try_to_date(_get("join_date", "string"), "yyyy-M-d"))
     as_of_day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
     return {"join_date": joined,
@@ -221,6 +225,7 @@ def account_age_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
 
 
 def number_columns() -> dict[str, Column]:
+    """Expressions for age and account_balance."""
     return {
         "age": F.when(_kind("age").isNull(), F.lit(0).cast("bigint"))
         .when(_is_number("age"), _whole_number("age")),
@@ -230,24 +235,28 @@ def number_columns() -> dict[str, Column]:
 
 
 def identity(messages: DataFrame) -> DataFrame:
+    """Normalised key, name, email and active flag of accepted messages."""
     cols = identity_columns()
     return accepted(messages).select("message_id", *[cols[c].alias(c) for c in ("row_key", "name", "email",
                                                                                "is_active")])
 
 
 def loyalty_tier(messages: DataFrame, threshold: int = GOLD_THRESHOLD) -> DataFrame:
+    """Loyalty points and tier of accepted messages."""
     cols = loyalty_columns(threshold)
     return accepted(messages).select("message_id", cols["loyalty_points"].alias("loyalty_points"),
                                      cols["loyalty_status"].alias("loyalty_status"))
 
 
 def audit_times(messages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Insert, update and last-login times of accepted messages."""
     cols = audit_time_columns(as_of)
     return accepted(messages).select("message_id", *[cols[c].alias(c) for c in ("inserted_at", "updated_at",
                                                                                "last_login")])
 
 
 def account_age(messages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Join date and whole days of membership of accepted messages."""
     cols = account_age_columns(as_of)
     return accepted(messages).select("message_id", cols["join_date"].alias("join_date"),
                                      cols["account_age_days"].alias("account_age_days"))

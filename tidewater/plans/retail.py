@@ -23,6 +23,7 @@ def clean(sales: DataFrame) -> DataFrame:
 
 
 def purchase_date(c: str = "date_purchase"):
+    """The day-first purchase date text as a date (null when it does not parse)."""
     return F.try_to_date(F.col(c), DATE_FORMAT)
 
 
@@ -59,15 +60,18 @@ def cleaning_impact(sales: DataFrame) -> DataFrame:
 
 
 def item_catalog(sales: DataFrame) -> DataFrame:
+    """Sorted distinct items of the cleaned purchases."""
     return clean(sales).select("item_purchased").distinct().orderBy("item_purchased")
 
 
 def customer_frequency(sales: DataFrame) -> DataFrame:
+    """Cleaned purchases per customer, most first."""
     return (clean(sales).groupBy("customer_reference_id").agg(F.count(F.lit(1)).alias("purchases"))
             .orderBy(F.desc("purchases")))
 
 
 def item_frequency(sales: DataFrame) -> DataFrame:
+    """Cleaned purchases per item, most first."""
     return (clean(sales).groupBy("item_purchased").agg(F.count(F.lit(1)).alias("purchases"))
             .orderBy(F.desc("purchases")))
 
@@ -89,22 +93,26 @@ def top_items(sales: DataFrame, k: int | None = 10) -> DataFrame:
 
 
 def item_sales(sales: DataFrame, item: str = "Wallet") -> DataFrame:
+    """Cleaned sales of one item with their date parts."""
     return clean_with_date_parts(sales).where(F.col("item_purchased") == F.lit(item))
 
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
+    """Cleaned revenue per purchase year (null year for unparseable dates)."""
     return (clean_with_date_parts(sales).groupBy("year")
             .agg(money_sum("purchase_amount_usd").alias("total_sales_amount"))
             .orderBy(F.desc_nulls_last("year")))
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
+    """Cleaned revenue per purchase year and month."""
     return (clean_with_date_parts(sales).groupBy("year", "month")
             .agg(money_sum("purchase_amount_usd").alias("total_sales_amount"))
             .orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month")))
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
+    """Cleaned purchases per payment method."""
     return clean(sales).groupBy("payment_method").agg(F.count(F.lit(1)).alias("purchases"))
 
 
@@ -116,6 +124,7 @@ def item_rating(sales: DataFrame) -> DataFrame:
 
 
 def rating_range(sales: DataFrame) -> DataFrame:
+    """Highest and lowest review rating per item."""
     return (clean(sales).groupBy("item_purchased")
             .agg(F.max("review_rating").alias("max_rating"), F.min("review_rating").alias("min_rating")))
 

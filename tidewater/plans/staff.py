@@ -53,6 +53,7 @@ def same_age_pair_counts(staff: DataFrame) -> DataFrame:
 
 
 def salary_summary(staff: DataFrame) -> DataFrame:
+    """One row of salary minimum, maximum, total, count and mean, plus the head count."""
     return staff.agg(
         F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"),
         F.sum("salary").cast("bigint").alias("total_salary"), F.count("salary").alias("salary_count"),
@@ -60,6 +61,7 @@ def salary_summary(staff: DataFrame) -> DataFrame:
 
 
 def department_stats(staff: DataFrame) -> DataFrame:
+    """Head count and salary statistics per department (exact text, null is a group)."""
     return staff.groupBy("department").agg(
         F.count(F.lit(1)).alias("employee_count"), F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"), F.sum("salary").cast("bigint").alias("total_salary"),
@@ -167,4 +169,5 @@ def union_all(staff: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def union_distinct(staff: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stacked staff and change rows without exact duplicates."""
     return union_all(staff, updates).distinct()

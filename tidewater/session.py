@@ -79,4 +79,5 @@ def local_path(path: str) -> str:
 
 
 def is_local(path: str) -> bool:
+    """True for a path on the local file system."""
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

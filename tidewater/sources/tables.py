@@ -13,6 +13,7 @@ STORED_ORDER = "_stored_order"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the Parquet dataset of raw table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -53,6 +53,7 @@ def member_table(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, sink: str) -> DataFrame:
+    """The rejected part of the sink: id, publish time, raw text and reason."""
     return (spark.read.parquet(sink).where(~F.col("accepted").cast("boolean"))
             .select("message_id", "publish_time", "data", "reason"))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, language, packing, passages, simhash, tokens
+from tidewater.llm import decontaminate, language, packing, passages, quality, sharding, simhash, tokens, url_filter
 from tidewater.llm.common import unsigned_hex
 from tidewater.sources.tables import read_table
 
@@ -54,3 +54,21 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=2)
     return found.select("doc_id", unsigned_hex(F.col("bits")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept after its text and its host have been judged."""
+    return quality.judge_documents(read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL; the labels rate the page with the same id, and toxic or poor pages are bad."""
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), F.coalesce(bad, F.lit(False)).alias("bad"))
+    return url_filter.judge_urls(read_table(spark, root, "pages"), labels, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place in it for every document, on 24 shards; key and shard count alone decide."""
+    placed = sharding.shard_records(read_table(spark, root, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

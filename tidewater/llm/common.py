@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +32,36 @@ def part_count(texts: DataFrame, column: str, part_bytes: int) -> int:
 def unsigned_hex(value: Column) -> Column:
     """A 64-bit value as 16 lower-case hex digits."""
     return F.lpad(F.lower(F.hex(value)), 16, "0")
+
+
+def summed(values: DataFrame, rows: int, width: int, add: Callable[[np.ndarray, list[bytes]], None],
+           together: int = 64, slice_rows: int = 512) -> np.ndarray:
+    """Sum over all rows of ``values`` (one binary column) of a table of ``rows`` x ``width`` numbers.
+
+    ``add(total, values)`` adds the part of some values.  Tasks send partial
+    sums in slices of the table, other tasks add these up, and only the
+    finished table, whose size the caller sets, reaches the driver.
+    """
+    schema, names = "slice int, sums binary", ["slice", "sums"]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((rows, width))
+        for batch in batches:
+            found = batch.column(0).to_pylist()
+            for i in range(0, len(found), together):
+                add(total, found[i: i + together])
+        slices = {i // slice_rows: total[i: i + slice_rows] for i in range(0, rows, slice_rows) if total[i: i + slice_rows].any()}
+        yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int32()), pa.array([x.tobytes() for x in slices.values()], pa.binary())], names)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                totals[i] = totals.get(i, 0) + np.frombuffer(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], names)
+
+    out = np.zeros((rows, width))
+    for row in values.mapInArrow(partial, schema).repartition("slice").mapInArrow(add_up, schema).collect():
+        part = np.frombuffer(row["sums"]).reshape(-1, width)
+        out[row["slice"] * slice_rows:][: len(part)] = part
+    return out

@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import written
+from tidewater.llm.common import summed, written
 
 _MARKS = b".,;:!?\"'()[]{}*_"
 _TEXTS = 64  # texts taken together in one matrix product
-_SLICE = 512  # terms whose partial sums travel in one row
 
 
 class Settings(NamedTuple):
@@ -110,40 +109,8 @@ def number_words(docs: DataFrame, terms: tuple[bytes, ...]) -> DataFrame:
     return docs.mapInArrow(look_up, "doc long, terms binary")
 
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.int32) for x in column.to_pylist()]
-
-
-def _summed(numbered: DataFrame, count: int, width: int, add) -> np.ndarray:
-    """Sum over all documents of a (``count`` terms x width) table; ``add(total, texts as term numbers)`` adds some documents' part.
-
-    Tasks send partial sums in slices of terms, other tasks add these up, and
-    only the finished table, whose size the benchmark sets, reaches the driver.
-    """
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((count, width))
-        for batch in batches:
-            texts = _numbers(batch.column(0))
-            for i in range(0, len(texts), _TEXTS):
-                add(total, texts[i: i + _TEXTS])
-        rows = [(i, total[i: i + _SLICE].astype(np.float32)) for i in range(0, count, _SLICE)]
-        rows = [(i, x.tobytes()) for i, x in rows if x.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["slice", "sums"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                totals[i] = totals.get(i, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], ["slice", "sums"])
-
-    out = np.zeros((count, width))
-    rows = numbered.select("terms").mapInArrow(partial, "slice int, sums binary").repartition("slice").mapInArrow(add_up, "slice int, sums binary")
-    for row in rows.collect():
-        part = np.frombuffer(row["sums"], np.float64).reshape(-1, width)
-        out[row["slice"]: row["slice"] + len(part)] = part
-    return out
+def _numbers(texts: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.int32) for x in texts]
 
 
 def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndarray:
@@ -154,13 +121,14 @@ def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndar
     """
     size, every = settings.half_window, np.append(np.ones(terms, bool), False)
 
-    def count(total: np.ndarray, found: list[np.ndarray]) -> None:
+    def count(total: np.ndarray, texts: list[bytes]) -> None:
+        found = _numbers(texts)
         term, part = weighty(found, every, size)
         pairs = np.unique(part * terms + term)
         total[:, 0] += np.bincount(pairs % terms, minlength=terms)
         total[0, 1] += sum(len(f) // size + 1 for f in found)
 
-    counted = _summed(numbered, terms, 2, count)
+    counted = summed(numbered.select("terms"), terms, 2, count)
     passages = max(1.0, counted[:, 1].sum())
     weight = np.log((1 + passages) / (1 + counted[:, 0]))
     weight = np.where(weight > np.log(settings.common_word), weight, 0).astype(np.float32)
@@ -170,15 +138,15 @@ def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndar
         """(passages' matrix)' x (passages' matrix) x basis, in one pass."""
         table = (weight[:, None] * basis).astype(np.float32)
 
-        def add(total: np.ndarray, found: list[np.ndarray]) -> None:
-            term, part = weighty(found, telling, size)
+        def add(total: np.ndarray, texts: list[bytes]) -> None:
+            term, part = weighty(_numbers(texts), telling, size)
             sums, first = halves(term, part, table)
             of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(part))))
             order = np.argsort(term, kind="stable")
             back, begin = halves(of[order], term[order], sums)
             total[term[order][begin]] += back
 
-        return weight[:, None] * _summed(numbered, terms, basis.shape[1], add)
+        return weight[:, None] * summed(numbered.select("terms"), terms, basis.shape[1], add)
 
     width = min(terms, settings.rank + 8)
     start = np.linalg.qr(np.random.default_rng(7).standard_normal((terms, width)))[0]
@@ -245,7 +213,7 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs_, texts_, rows = batch.column(0).to_pylist(), _numbers(batch.column(1)), []
+            docs_, texts_, rows = batch.column(0).to_pylist(), _numbers(batch.column(1).to_pylist()), []
             for begin in range(0, len(docs_), _TEXTS):
                 found = texts_[begin: begin + _TEXTS]
                 term, part = weighty(found, telling, size)

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, language, packing, passages, quality, sharding, simhash, tokens, url_filter
+from tidewater.llm import decontaminate, language, packing, passages, quality, sharding, simhash, suffixes, token_files, tokens, url_filter
 from tidewater.llm.common import unsigned_hex
+from tidewater.session import job_folder
 from tidewater.sources.tables import read_table
 
 END_ID = 2
@@ -72,3 +73,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and place in it for every document, on 24 shards; key and shard count alone decide."""
     placed = sharding.shard_records(read_table(spark, root, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, written to compressed files and read back from them."""
+    path = job_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer(), END_ID, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the strings of 50 bytes or more that an earlier document has too."""
+    found = passages.remove_repeats(read_table(spark, root, "documents"), suffixes.text_bytes(50))
+    return found.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

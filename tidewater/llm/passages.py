@@ -141,8 +141,8 @@ def _packed(units: list[bytes] | bytes, wanted: np.ndarray, frequent: np.ndarray
 
 
 def _runs(first: np.ndarray) -> bytes:
-    """Runs of windows with the same earliest document, as (end, document) pairs."""
-    ends = np.append(np.flatnonzero(first[1:] != first[:-1]) + 1, len(first))
+    """Runs of windows with the same earliest document, as (end, document) pairs; end 0 if it is one for the whole string."""
+    ends = np.append(np.flatnonzero(first[1:] != first[:-1]) + 1, len(first) if len(first) > 1 else 0)
     return np.stack([ends, first[ends - 1]], 1).astype(np.int64).tobytes()
 
 
@@ -217,9 +217,20 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
             "_most": pa.array([r[3] for r in rows], pa.int64())})
 
     def decide(table: pa.Table) -> pa.Table:
-        strings = table["_packed"].to_pylist()
+        strings, minimiser = table["_packed"].to_pylist(), table["_minimiser"].to_numpy()
         least, most = table["_least"].to_numpy(), table["_most"].to_numpy()
-        first = scheme.earliest(strings, least, scheme.window)
+        known: dict[bytes, int] = {}
+        number = np.array([known.setdefault(s, len(known)) for s in strings])
+        earliest, of = np.full(len(known), np.iinfo(np.int64).max), np.empty(len(known), np.int64)
+        single = np.zeros(len(known), bool)
+        np.minimum.at(earliest, number, least)
+        of[number], single[number] = minimiser, table["_alone"].to_numpy()
+        # Windows are shared by strings with one minimiser only, so a string that has its own, or is one window, is solved as a whole.
+        _, back, times = np.unique(of, return_inverse=True, return_counts=True)
+        together, distinct = np.flatnonzero((times[back] > 1) & ~single), list(known)
+        solved = dict(zip(together.tolist(), scheme.earliest([distinct[i] for i in together], earliest[together], scheme.window)
+                          if len(together) else [], strict=True))
+        first = [solved[n] if n in solved else earliest[n: n + 1] for n in number.tolist()]
         hit = [i for i, f in enumerate(first) if f.min() < most[i]]
         chosen = table.select(["_group", "_minimiser", "_alone"]).take(pa.array(hit, pa.int64()))
         return (chosen.append_column("_digest", pa.array([xxhash.xxh3_128_digest(strings[i]) for i in hit], pa.binary()))
@@ -237,7 +248,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
                 for end, earliest in np.frombuffer(first.get(xxhash.xxh3_128_digest(packed), b""), np.int64).reshape(-1, 2).tolist():
                     if earliest < doc:
                         change[start + begin] += 1
-                        change[start + end + scheme.window - 1] -= 1
+                        change[start + (end + scheme.window - 1 if end else len(scheme.units(packed)))] -= 1
                     begin = end
             gone = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()

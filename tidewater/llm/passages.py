@@ -32,6 +32,7 @@ from tidewater.llm.common import part_count
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
+SOLVED_AT_ONCE = 1 << 20  # bytes of packed strings
 FREQUENT = 2000  # documents with a minimiser from which its windows are dealt out one by one
 
 
@@ -146,6 +147,14 @@ def _runs(first: np.ndarray) -> bytes:
     return np.stack([ends, first[ends - 1]], 1).astype(np.int64).tobytes()
 
 
+def _whole_groups(group: np.ndarray, size: np.ndarray, most: int) -> list[slice]:
+    """Slices of about ``most`` bytes that keep equal neighbours in ``group`` together."""
+    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])[: len(group)])
+    before = (np.cumsum(size) - size)[begins] // most
+    cuts = begins[np.concatenate([[True], before[1:] != before[:-1]])[: len(begins)]].tolist()
+    return [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(group)], strict=True)]
+
+
 def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: str = "text",
                    carry: tuple[str, ...] = (), group_bytes: int = 8 << 20) -> DataFrame:
     """``key``, ``kept`` (the remaining units, binary), ``n_units``, ``n_removed`` and ``n_spans`` of every document.
@@ -228,8 +237,11 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
         # Windows are shared by strings with one minimiser only, so a string that has its own, or is one window, is solved as a whole.
         _, back, times = np.unique(of, return_inverse=True, return_counts=True)
         together, distinct = np.flatnonzero((times[back] > 1) & ~single), list(known)
-        solved = dict(zip(together.tolist(), scheme.earliest([distinct[i] for i in together], earliest[together], scheme.window)
-                          if len(together) else [], strict=True))
+        together = together[np.argsort(back[together], kind="stable")]
+        solved: dict[int, np.ndarray] = {}
+        for batch in _whole_groups(back[together], np.array([len(distinct[i]) for i in together]), SOLVED_AT_ONCE):
+            some = together[batch]
+            solved.update(zip(some.tolist(), scheme.earliest([distinct[i] for i in some], earliest[some], scheme.window), strict=True))
         first = [solved[n] if n in solved else earliest[n: n + 1] for n in number.tolist()]
         hit = [i for i, f in enumerate(first) if f.min() < most[i]]
         chosen = table.select(["_group", "_minimiser", "_alone"]).take(pa.array(hit, pa.int64()))

@@ -13,7 +13,7 @@ import numpy as np
 
 from tidewater.llm.passages import Scheme
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 
 
 def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,6 +88,6 @@ def earliest_by_merging(strings: list[bytes], docs: np.ndarray, window: int) ->
     return [first[b: b + n - window] for b, n in zip(begin.tolist(), sizes.tolist(), strict=True)]
 
 
-def text_bytes(window: int = 50, run: int = 16) -> Scheme:
+def text_bytes(window: int = 50, run: int = 32) -> Scheme:
     """Windows of UTF-8 bytes; the kept bytes are joined as they are."""
     return Scheme(window, run, bytes, lambda text: np.frombuffer(text, np.uint8), bytes, b"".join, earliest_by_merging)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tidewater.session import job_folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` stored as Parquet in the shared scratch folder and read back.
 
     Later steps then depend on files that every executor can reach, not on
     work that would have to be repeated after an executor is lost.
     """
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

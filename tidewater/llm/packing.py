@@ -132,9 +132,8 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024
                 [key, "piece", "start", "length", "ids", "sequence_id", "offset"])
 
         for batch in batches:
-            keys, texts = (c.to_pylist() for c in batch.columns)
-            for doc, text_ in zip(keys, texts, strict=True):
-                ids = tokens.encode([text_])[0]
+            encoded = (ids for part in range(0, len(batch), 256) for ids in tokens.encode(batch.column(1)[part: part + 256].to_pylist()))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     held.append((doc, piece, start, length, ids[4 * start: 4 * (start + length)]))
                 if len(held) >= together:

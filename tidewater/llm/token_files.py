@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import summed
+from tidewater.llm.common import summed, written
 from tidewater.llm.tokens import encoder
 
 LONGEST_CODE = 20
@@ -97,47 +97,59 @@ class Code:
 def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str, key: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text (null: empty), end it with ``end_id`` and write all ids to ``path`` in ascending key order.
 
-    Texts are encoded twice, once to count ids and once to write them, which
-    takes less room than a stored table of plain ids.  Keys must not be null.
+    Plain ids are stored in order first, as the code needs the counts of all.
+    Keys must not be null; rows with an equal key stay next to each other.
     """
     symbols = max(end_id + 1, encoder(definition, end_id).tokenizer.get_vocab_size())
+    plain = "<u2" if symbols <= 1 << 16 else "<u4"
 
-    def count(total: np.ndarray, texts: list[bytes]) -> None:
-        ids = b"".join(encoder(definition, end_id).encode([t.decode() for t in texts]))
-        total[:, 0] += np.bincount(np.frombuffer(ids, "<u4"), minlength=symbols)
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start, tokens = TaskContext.get().partitionId(), 0, encoder(definition, end_id)
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                rows = batch.slice(i, 256)
+                ids = [np.frombuffer(x, "<u4").astype(plain).tobytes() for x in tokens.encode(rows.column(1).to_pylist())]
+                ends = start + np.cumsum([len(x) // np.dtype(plain).itemsize for x in ids])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(ids), part, np.int32)), pa.array(np.concatenate([[start], ends[:-1]])), rows.column(0),
+                    pa.array(ids, pa.binary())], ["part", "start", "key", "ids"])
+                start = int(ends[-1])
+
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    stored = written(texts.repartitionByRange("key").sortWithinPartitions("key")
+                     .mapInArrow(ids_of, "part int, start long, key long, ids binary"), "plain-ids", compression="zstd")
 
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    lengths = code_lengths(summed(texts.select("text"), symbols, 1, count)[:, 0])
+    def count(total: np.ndarray, ids: list[bytes]) -> None:
+        total[:, 0] += np.bincount(np.frombuffer(b"".join(ids), plain), minlength=symbols)
+
+    lengths = code_lengths(summed(stored.select("ids"), symbols, 1, count)[:, 0])
     code_rows = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     docs.sparkSession.createDataFrame(code_rows, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, code, start = TaskContext.get().partitionId(), Code(lengths), 0
-        keys: list[int] = []
-        held: list[bytes] = []
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(lengths)
+        held: list[tuple[int, int, int, np.ndarray]] = []
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            bits, offsets = code.encode(ids)
-            row = {"part": part, "start": start, "keys": np.array(keys, "<i8").tobytes(),
-                   "counts": np.array([len(x) // 4 for x in held], "<u4").tobytes(), "offsets": offsets, "bits": bits}
-            return pa.RecordBatch.from_pylist([row], pa.schema([
-                ("part", pa.int32()), ("start", pa.int64()), *((n, pa.binary()) for n in ("keys", "counts", "offsets", "bits"))]))
-
-        size = 0
+            parts, starts, keys, ids = zip(*held, strict=True)
+            bits, offsets = code.encode(np.concatenate(ids))
+            return pa.RecordBatch.from_arrays([
+                pa.array([parts[0]], pa.int32()), pa.array([starts[0]], pa.int64()),
+                *(pa.array([x], pa.binary()) for x in (np.array(keys, "<i8").tobytes(), np.array([len(x) for x in ids], "<u4").tobytes(), offsets, bits))],
+                ["part", "start", "keys", "counts", "offsets", "bits"])
+
+        size = end = 0
         for batch in batches:
-            for key_, text_ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                keys.append(key_)
-                held += encoder(definition, end_id).encode([text_.decode()])
-                size += len(held[-1]) // 4
-                if size >= BLOCK_IDS:
+            for part, start, key_, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and (size >= BLOCK_IDS or part != held[0][0] or start != end):  # a block holds neighbours only
                     yield block()
-                    start, size, keys, held = start + size, 0, [], []
+                    size, held = 0, []
+                held.append((part, start, key_, np.frombuffer(ids, plain)))
+                size, end = size + len(held[-1][3]), start + len(held[-1][3])
         if held:
             yield block()
 
-    (texts.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, BLOCKS)
-     .write.option("compression", "none").parquet(f"{path}/blocks"))
+    stored.mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:

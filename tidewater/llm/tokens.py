@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 from pathlib import Path
@@ -27,7 +28,8 @@ class Encoder:
     again.  A text with longer runs of blanks is encoded in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int, known_words: int = 500_000):
+    def __init__(self, definition: str, end_id: int, known_words: int = 1_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known_words = known_words
@@ -41,19 +43,12 @@ class Encoder:
         """Ids of each text and the end id, as little-endian unsigned 32-bit integers; null counts as empty."""
         if len(self.words) > self.known_words:
             self.words.clear()
-        words, out = self.words, []
-        for text in texts:
-            if not text:
-                out.append(self.end)
-            elif _RUN_OF_BLANKS.search(text):
-                out.append(self._encode([text])[0] + self.end)
-            else:
-                first, *rest = text.split(" ")
-                new = [w for w in set(rest) if w not in words]
-                head, *ids = self._encode([first, *(" " + w for w in new)])
-                words.update(zip(new, ids, strict=True))
-                out.append(b"".join([head, *map(words.__getitem__, rest), self.end]))
-        return out
+        parts = [[t] if not t or _RUN_OF_BLANKS.search(t) else t.split(" ") for t in texts]
+        new = list(set().union(*(p[1:] for p in parts)).difference(self.words))
+        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        heads = self._encode([p[0] or "" for p in parts])
+        known = self.words.__getitem__
+        return [b"".join([head, *map(known, p[1:]), self.end]) for head, p in zip(heads, parts, strict=True)]
 
 
 @lru_cache(maxsize=2)

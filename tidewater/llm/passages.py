@@ -149,9 +149,11 @@ def _runs(first: np.ndarray) -> bytes:
 
 def _whole_groups(group: np.ndarray, size: np.ndarray, most: int) -> list[slice]:
     """Slices of about ``most`` bytes that keep equal neighbours in ``group`` together."""
-    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])[: len(group)])
+    if not len(group):
+        return []
+    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     before = (np.cumsum(size) - size)[begins] // most
-    cuts = begins[np.concatenate([[True], before[1:] != before[:-1]])[: len(begins)]].tolist()
+    cuts = begins[np.concatenate([[True], before[1:] != before[:-1]])].tolist()
     return [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(group)], strict=True)]
 
 

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A blank beside other white space: there the split into words depends on both sides.
-_RUN_OF_BLANKS = re.compile(r" \s|\s ")
-
 
 def read_definition(path: str) -> str:
     """The tokenizer file's JSON text, which travels to the tasks inside their code."""
@@ -28,27 +25,55 @@ class Encoder:
     again.  A text with longer runs of blanks is encoded in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int, known_words: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int, known_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known_words = known_words
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _learn(self, new: set[str]) -> None:
+        """Look up new words; those beside further white space get None, as no cut is safe there."""
+        pieces = {w: self._pieces(w) for w in new}
+        unknown = list({p for found in pieces.values() for p in found}.difference(self.parts))
+        self.parts.update(zip(unknown, self._encode(unknown), strict=True))
+        for word, found in pieces.items():
+            self.words[word] = b"".join([self.parts[p] for p in found]) if found else None
+
+    @staticmethod
+    def _pieces(word: str) -> list[str]:
+        """Parts of " word" that the tokenizer splits anyway: before a lone line break and before a closing mark."""
+        if not word or word[0].isspace() or word[-1].isspace():
+            return []
+        lines = word.split("\n")
+        if not all(lines) or len(lines) > 1 and any(x[0].isspace() or x[-1].isspace() for x in lines):
+            return [" " + word]
+        out = []
+        for before, line in zip([" ", *"\n" * (len(lines) - 1)], lines, strict=True):
+            if line[-1] in ".," and line[-2:-1].isalnum():
+                out += [before + line[:-1], line[-1]]
+            else:
+                out.append(before + line)
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian unsigned 32-bit integers; null counts as empty."""
         if len(self.words) > self.known_words:
             self.words.clear()
-        parts = [[t] if not t or _RUN_OF_BLANKS.search(t) else t.split(" ") for t in texts]
-        new = list(set().union(*(p[1:] for p in parts)).difference(self.words))
-        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        heads = self._encode([p[0] or "" for p in parts])
-        known = self.words.__getitem__
-        return [b"".join([head, *map(known, p[1:]), self.end]) for head, p in zip(heads, parts, strict=True)]
+            self.parts.clear()
+        split = [(t or "").split(" ") for t in texts]
+        self._learn(set().union(*(p[1:] for p in split)).difference(self.words))
+        heads, known, out = self._encode([p[0] for p in split]), self.words.__getitem__, []
+        for text, head, parts in zip(texts, heads, split, strict=True):
+            found = list(map(known, parts[1:]))
+            whole = None in found or found and parts[0][-1:].isspace()
+            out.append((self._encode([text])[0] if whole else head + b"".join(found)) + self.end)
+        return out
 
 
 @lru_cache(maxsize=2)

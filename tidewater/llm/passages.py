@@ -86,7 +86,8 @@ def super_kmers(values: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndar
     for at in range(0, len(values) - scheme.window + 1, _AT_ONCE):
         least = minimisers(values[at: at + _AT_ONCE + scheme.window - 1], scheme.window, scheme.run)
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        found.append((least[first], first + at, np.diff(np.append(first, len(least)))))
+        spread = least[first] * np.uint64(0xD6E8FEB86659FD93)  # smallest hashes lie close together; buckets want them apart
+        found.append((spread ^ (spread >> np.uint64(32)), first + at, np.diff(np.append(first, len(least)))))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))

@@ -1,25 +1,17 @@
-"""Shared fixtures: one local session for the whole run and DuckDB comparison helpers.
+"""Shared fixtures: one local session for the whole run.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tidewater.session import build_session
 
-TABLES = [
-    "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_payments",
-    "fashion_purchases", "auction_bids", "bank_customers", "bank_transactions", "member_messages",
-    "staff", "staff_updates", "orders", "events", "embeddings",
-]
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -48,58 +40,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_dir()}/odd"
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = f"{root}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    path = f"{root}/shop_products.parquet"
-    con.execute(f"CREATE VIEW shop_products_ordered AS SELECT * FROM read_parquet('{path}', file_row_number=true)")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except Exception:
-            return v
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_bag(spark_df, con, sql, rel=1e-9):
-    got = sorted(rows_of_spark(spark_df), key=_key)
-    want = sorted(rows_of_duck(con, sql), key=_key)
-    cols = [d[0] for d in con.execute(sql).description]
-    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_bag, duck
+from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import auction
 

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import assert_same_bag, duck
+from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import lookups
 from tidewater.etl import energy, orders, ports, warehouse

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_bag, duck
+from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import shop
+from tidewater.sources.catalog import current_location
 
 CASES = [
     (shop.shop_category_payments, shop.CATEGORY_PAYMENTS_SQL),
@@ -49,15 +50,12 @@ def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001,
     out = str(tmp_path / "reports")
     first = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
     for name, rows in first.items():
-        back = spark.read.csv(f"{out}/{name}", header=True)
-        assert back.count() == rows
-        assert back.columns == spark.table(f"export_{name}").columns
-    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001).collect()}
+        assert spark.table(f"export_{name}").count() == rows
+        assert current_location(spark, f"export_{name}").startswith(f"file:{out}/")
+    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
     assert first == again and len(first) == 13
     for name, rows in again.items():
         assert spark.table(f"export_{name}").count() == rows
-    with pytest.raises(Exception):
-        shop.shop_report_export(spark, sf001, out=out)
     con = duck(sf001)
     assert first["shop_category_payments"] == con.execute(
         f"SELECT COUNT(*) FROM ({shop.CATEGORY_PAYMENTS_SQL})").fetchone()[0]
@@ -92,3 +90,7 @@ def test_approximate_counts_stay_within_bounds(spark, sf001):
                                     "WHERE customer_state IS NOT NULL GROUP BY 1").fetchall())
     assert approx_states.keys() == exact_states.keys()
     assert all(abs(approx_states[k] - exact_states[k]) <= 0.05 * exact_states[k] + 2 for k in exact_states)
+
+
+def test_seller_revenue_matches_sql(spark, sf001):
+    assert_same_bag(shop.shop_seller_revenue(spark, sf001), duck(sf001), shop.SELLER_REVENUE_SQL)

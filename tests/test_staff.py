@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from conftest import assert_same_bag, duck
+from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import staff
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +33,10 @@ def committed(spark: SparkSession, location: str) -> list[tuple[int, str]]:
     path = f"{location.rstrip('/')}/{COMMITS}"
     try:
         records = spark.read.parquet(path).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
+    except AnalysisException as err:  # nothing applied yet; a lost or damaged record is an error
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
     return sorted((int(r.batch), r.version) for r in records)
 
 

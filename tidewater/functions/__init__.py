@@ -9,6 +9,7 @@ from tidewater.functions.columns import (
     money_avg,
     money_sum,
     not_equal_keep_nulls,
+    parse_single_json,
     parse_timestamp_ntz,
     scale_to_int,
     title_case,
@@ -24,6 +25,7 @@ __all__ = [
     "money_avg",
     "money_sum",
     "not_equal_keep_nulls",
+    "parse_single_json",
     "parse_timestamp_ntz",
     "scale_to_int",
     "title_case",

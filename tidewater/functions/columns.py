@@ -41,6 +41,18 @@ def parse_timestamp_ntz(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Co
     return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
 
 
+def parse_single_json(text) -> Column:
+    """The one JSON value that makes up the whole text, as a VARIANT; null for anything else.
+
+    The parser stops after the first complete value.  So the text is put into
+    an array with its own hash behind it, which comes second only if the text
+    is a single value.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Whole seconds of exact elapsed time from start to end (negative if earlier)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")

@@ -119,3 +119,18 @@ SELECT txn_id, customer_id, transaction_date, amount,
        LAG(amount) OVER w AS prev_amount, LEAD(amount) OVER w AS next_amount
 FROM bank_transactions WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date, txn_id)
 """
+
+
+def bank_monthly_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Credit minus debit of each known customer in each calendar month."""
+    t = Tables(spark, root)
+    return bank.monthly_balance(t.bank_customers, t.bank_transactions)
+
+
+MONTHLY_BALANCE_SQL = """
+SELECT c.cust_id, CAST(year(try_cast(transaction_date AS DATE)) AS INT) AS year,
+       CAST(month(try_cast(transaction_date AS DATE)) AS INT) AS month,
+       sum(CASE transaction_type WHEN 'credit' THEN 1 ELSE -1 END * coalesce(CAST(amount AS DOUBLE), 0)) AS balance
+FROM bank_transactions t JOIN bank_customers c ON t.customer_id = c.cust_id
+WHERE transaction_type IN ('credit', 'debit') GROUP BY ALL
+"""

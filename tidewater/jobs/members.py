@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import members
 from tidewater.session import scratch_root
-from tidewater.sources.tables import Tables
+from tidewater.sources.tables import Tables, is_folder, table_path
 from tidewater.streaming.members import ingest
 
 
@@ -54,10 +54,13 @@ def member_batch_cleanse(spark: SparkSession, root: str, as_of: str = members.DE
 def member_stream_ingest(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
     """Ingest the member messages of ``root`` as a stream and return the member table.
 
-    Sink and checkpoint sit under the scratch root at a place derived from
-    the source folder, so running the job again resumes the same stream
-    instead of starting over.
+    The table may be one file or a folder of part files.  Sink and checkpoint
+    sit under the scratch root at a place derived from the source folder and
+    ``as_of``, so running the job again resumes the same stream instead of
+    starting over.
     """
-    home = f"{scratch_root(spark).rstrip('/')}/streams/members-{hashlib.md5(root.encode()).hexdigest()[:10]}"
-    return ingest(spark, root, f"{home}/sink", f"{home}/checkpoint", name_glob="member_messages.parquet",
-                  as_of=as_of)
+    state = hashlib.md5(f"{root}\n{as_of}".encode()).hexdigest()[:16]
+    home = f"{scratch_root(spark).rstrip('/')}/streams/members-{state}"
+    table = table_path(root, "member_messages")
+    folder, names = (table, "*") if is_folder(spark, table) else (root, "member_messages.parquet")
+    return ingest(spark, folder, f"{home}/sink", f"{home}/checkpoint", name_glob=names, as_of=as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import shop
-from tidewater.session import job_folder
+from tidewater.session import job_folder, run_folder
 from tidewater.sources.catalog import point_table
 from tidewater.sources.files import write_csv, write_parquet
 from tidewater.sources.tables import Tables
@@ -370,8 +370,7 @@ def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
                        parallel_writes: int = 4, register: bool = True) -> DataFrame:
     """Write the thirteen shop reports as CSV folders and return the manifest (report, rows).
 
-    Each run writes into a fresh folder (``out`` when given, which must not
-    exist yet) and, with ``register``, points the catalog table
+    Each run writes into a fresh folder (inside ``out`` when given) and, with ``register``, points the catalog table
     ``export_<report>`` at the new CSV folder: a rerun replaces what the
     tables show without deleting or appending to earlier files.  Row counts
     are observed while each report is written, so every report is computed
@@ -380,7 +379,7 @@ def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
     idle.
     """
     t = Tables(spark, root)
-    target = (out or job_folder(spark, "shop_reports")).rstrip("/")
+    target = run_folder(out) if out else job_folder(spark, "shop_reports")
     reports = shop.export_reports(t.shop_customers, t.shop_orders, t.shop_order_items,
                                   t.ordered("shop_products"), t.shop_payments)
 
@@ -396,3 +395,18 @@ def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         manifest = list(pool.map(export, shop.EXPORT_REPORTS))
     return spark.createDataFrame(manifest, "report string, rows bigint")
+
+
+def shop_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per seller over the order lines of known orders, in exact cents."""
+    t = Tables(spark, root)
+    return shop.seller_revenue(t.shop_orders, t.shop_order_items)
+
+
+SELLER_REVENUE_SQL = """
+SELECT seller_id, CAST(sum(CAST(round(CAST(CAST(price AS VARCHAR) AS DECIMAL(30,12)), 2)
+    + round(CAST(CAST(shipping_charges AS VARCHAR) AS DECIMAL(30,12)), 2) AS DECIMAL(30,2))) AS DECIMAL(38,2)) AS revenue
+FROM shop_order_items
+WHERE price IS NOT NULL AND shipping_charges IS NOT NULL AND order_id IN (SELECT order_id FROM shop_orders)
+GROUP BY seller_id
+"""

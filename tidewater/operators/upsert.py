@@ -95,7 +95,8 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], precheck: b
     for k in keys:
         c = F.col(k) == F.col(f"_tk_{k}")
         tcond = c if tcond is None else tcond & c
-    new_rows = source.join(target_keys, tcond, "left_anti")
+    # A null key matches nothing, so such rows are added without a join.
+    new_rows = source.where(non_null).join(target_keys, tcond, "left_anti").union(source.where(~non_null))
     types = dict(target.dtypes)
     inserted = new_rows.select(*[
         F.col(c).cast(types[c]).alias(c) if c in source.columns else F.lit(None).cast(types[c]).alias(c)

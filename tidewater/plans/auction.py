@@ -53,11 +53,13 @@ def country_spend(bids: DataFrame, season: int = 2023) -> DataFrame:
     The total multiplies the rounded average by a count that includes unsold
     players, so it is deliberately not the sum of the bids.
     """
-    avg_bid = F.round(F.avg(F.col("winning_bid").cast("decimal(20,0)")), 2)
+    # Whole cents from the exact sum and count: rounding an average would round twice.
+    cents = F.expr("sign(_sum) * ((200 * abs(_sum) + _bids) div (2 * _bids))").cast("decimal(38,0)")
     return (typed(bids, season).groupBy("country")
-            .agg(avg_bid.alias("_avg"), F.count("player").alias("no_of_players"))
-            .select("country", F.col("_avg").cast("double").alias("avg_winning_bid"), "no_of_players",
-                    F.round(F.col("_avg") * F.col("no_of_players"), 2).cast("double").alias("total_spend")))
+            .agg(F.sum("winning_bid").alias("_sum"), F.count("winning_bid").alias("_bids"), F.count("player").alias("no_of_players"))
+            .withColumn("_cents", F.when(F.col("_bids") > 0, cents))
+            .select("country", (F.col("_cents") / 100).cast("double").alias("avg_winning_bid"), "no_of_players",
+                    (F.col("_cents") * F.col("no_of_players") / 100).cast("double").alias("total_spend")))
 
 
 def bid_premium(bids: DataFrame, season: int = 2023) -> DataFrame:

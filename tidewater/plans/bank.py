@@ -109,3 +109,16 @@ def txn_neighbours(txns: DataFrame) -> DataFrame:
     rows = txns.select("txn_id", "customer_id", "transaction_date", "amount")
     return gw.lag_lead(rows, ["transaction_date", "txn_id"], "amount", "prev_amount", "next_amount",
                        partition_by=["customer_id"])
+
+
+def monthly_balance(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Credit minus debit of each known customer and calendar month; unreadable dates form one group per customer.
+
+    Transactions are summed per customer and month before they meet the customers.
+    """
+    day = F.try_to_date("transaction_date", "yyyy-MM-dd")
+    amount = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
+    sums = (transactions.where(F.col("transaction_type").isin("credit", "debit"))
+            .groupBy(F.col("customer_id").alias("cust_id"), F.year(day).alias("year"), F.month(day).alias("month"))
+            .agg(F.sum(F.when(F.col("transaction_type") == "credit", amount).otherwise(-amount)).alias("balance")))
+    return sums.join(customers.select("cust_id"), "cust_id").select("cust_id", "year", "month", "balance")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import array_element
+from tidewater.functions.columns import array_element, parse_single_json
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -20,7 +20,7 @@ def json_int_value(text_col: str, key: str):
 
     Only the looked-up value must be an integer: other keys may hold anything.
     """
-    v = F.try_parse_json(F.col(text_col))
+    v = parse_single_json(F.col(text_col))
     path = "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
     kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     is_object = F.schema_of_variant(v).startswith("OBJECT")

@@ -41,7 +41,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import title_case
+from tidewater.functions.columns import parse_single_json, title_case
 
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
 EPOCH = "1970-01-01 00:00:00"
@@ -108,7 +108,7 @@ def parse(messages: DataFrame) -> DataFrame:
     Later expressions refer to these columns, so the text is parsed and each
     field looked up once per message however many rules use it.
     """
-    parsed = messages.withColumn(_V, F.try_parse_json(F.translate(F.col("data"), "'", '"')))
+    parsed = messages.withColumn(_V, parse_single_json(F.translate(F.col("data"), "'", '"')))
     fields = {f"_f_{k}": F.variant_get(F.col(_V), f"$.{k}", "variant") for k in KEYS}
     with_fields = parsed.withColumns(fields)
     return with_fields.withColumns({f"_k_{k}": F.schema_of_variant(F.col(f"_f_{k}")) for k in KEYS})
@@ -117,12 +117,9 @@ def parse(messages: DataFrame) -> DataFrame:
 def _rejection_reason() -> Column:
     """The first failed rule, or null for an accepted message."""
     text = F.translate(F.col("data"), "'", '"')
-    # A parsed value whose text starts with '{' is an object.  The parser
-    # stops after the first complete value, so the text must also end with
-    # the closing brace (JSON white space aside).
+    # A parsed value whose text starts with '{' (JSON white space aside) is an object.
     blank = " \t\n\r"
-    is_object = (F.col(_V).isNotNull() & F.ltrim(text, F.lit(blank)).startswith("{")
-                 & F.rtrim(text, F.lit(blank)).endswith("}"))
+    is_object = (F.col(_V).isNotNull() & F.ltrim(text, F.lit(blank)).startswith("{"))
     rules = [
         (~F.coalesce(is_object, F.lit(False)), "not a single JSON object"),
         (_kind("name").isNotNull() & (_kind("name") != "STRING"), "name is not a string"),

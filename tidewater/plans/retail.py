@@ -47,7 +47,7 @@ def cleaning_impact(sales: DataFrame) -> DataFrame:
     def distinct_with_null(c, cond=None):
         col = F.col(c) if cond is None else F.when(cond, F.col(c))
         has_null = F.col(c).isNull() if cond is None else (cond & F.col(c).isNull())
-        return F.count_distinct(col) + F.max(F.when(has_null, 1).otherwise(0))
+        return F.count_distinct(col) + F.coalesce(F.max(F.when(has_null, 1).otherwise(0)), F.lit(0))
 
     return sales.agg(
         F.count(F.lit(1)).alias("rows_before"),

@@ -101,11 +101,11 @@ def state_coverage(customers: DataFrame) -> DataFrame:
             .orderBy(F.desc("no_of_customers")))
 
 
-def state_customers_approx(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct persons per state with a HyperLogLog++ sketch per group."""
+def state_customers_approx(customers: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct persons per state, from one sketch of 2**precision counters at most per group."""
     return (customers.where(F.col("customer_state").isNotNull())
             .groupBy("customer_state")
-            .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("approx_persons")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", precision)).alias("approx_persons")))
 
 
 def status_share(orders: DataFrame) -> DataFrame:
@@ -149,9 +149,9 @@ def product_popularity(items: DataFrame) -> DataFrame:
             .orderBy(F.desc("no_of_orders")))
 
 
-def product_orders_approx(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders per product: one mergeable sketch per product, no distinct shuffle."""
-    return items.groupBy("product_id").agg(F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+def product_orders_approx(items: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct orders per product: one mergeable sketch per product, small for products that sell little."""
+    return items.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", precision)).alias("approx_orders"))
 
 
 def product_lines(items: DataFrame, product_id: int) -> DataFrame:
@@ -302,3 +302,11 @@ def export_reports(customers: DataFrame, orders: DataFrame, items: DataFrame,
         "shop_status_share": status_share(orders),
         "shop_delivery_times": delivery_times(orders),
     }
+
+
+def seller_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Price plus shipping per seller over the order lines of known orders, each amount rounded half-up to cents first."""
+    cents = [F.round(F.col(c).cast("string").cast("decimal(38,12)"), 2) for c in ("price", "shipping_charges")]
+    lines = items.select("order_id", "seller_id", (cents[0] + cents[1]).alias("_amount")).where("_amount IS NOT NULL")
+    return (lines.join(orders.select("order_id"), "order_id", "left_semi")
+            .groupBy("seller_id").agg(F.sum("_amount").cast("decimal(38,2)").alias("revenue")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import classify, update_where
@@ -115,10 +115,11 @@ def running_salary_by_age(staff: DataFrame) -> DataFrame:
 
 def top_paid(staff: DataFrame, n: int = 3) -> DataFrame:
     """Employees holding the top n distinct salaries of each department (nulls rank last)."""
-    ranked = gw.ranks(staff.select("emp_id", "emp_name", "department", "salary"), "salary",
-                      partition_by=["department"], rank_col="_rank", dense_col="salary_rank")
-    return (ranked.where(F.col("salary_rank") <= n)
-            .select("emp_id", "emp_name", "department", "salary", F.col("salary_rank").cast("int")))
+    order = Window.partitionBy("_department").orderBy(F.desc_nulls_last("_salary"))
+    top = (staff.select(F.col("department").alias("_department"), F.col("salary").alias("_salary")).distinct()
+           .withColumn("salary_rank", F.dense_rank().over(order)).where(F.col("salary_rank") <= n))
+    same = F.col("department").eqNullSafe(F.col("_department")) & F.col("salary").eqNullSafe(F.col("_salary"))
+    return staff.join(top, same).select("emp_id", "emp_name", "department", "salary", "salary_rank")
 
 
 def department_ranks(staff: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job-owned tables.
 
     Reads ``spark.checkpoint.dir`` (or the folder already given to
-    ``SparkContext.setCheckpointDir``).  Sets a private temporary folder only
-    when neither exists.
+    ``SparkContext.setCheckpointDir``).  Without either, a local session gets
+    a private temporary folder and a cluster session an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tidewater-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -69,6 +71,11 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(parent: str) -> str:
+    """A folder for one run inside a caller's folder, whose earlier contents stay."""
+    return f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own file calls can use the path."""
     if path.startswith("file://"):

@@ -46,15 +46,21 @@ def start_ingest(stream: DataFrame, sink: str, checkpoint: str, as_of: str = mem
     return writer.start()
 
 
+def _sink_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows of the sink, read with its declared schema so that an empty sink is an empty table."""
+    schema = members.cleanse_with_rejects(spark.createDataFrame([], MESSAGE_SCHEMA), members.DEFAULT_AS_OF).schema
+    return spark.read.schema(schema).parquet(sink)
+
+
 def member_table(spark: SparkSession, sink: str) -> DataFrame:
     """The accepted part of the sink as the typed member table."""
-    return (spark.read.parquet(sink).where(F.col("accepted").cast("boolean"))
+    return (_sink_rows(spark, sink).where(F.col("accepted").cast("boolean"))
             .select(*[F.col(c) for c in members.MEMBER_COLUMNS]))
 
 
 def rejected_messages(spark: SparkSession, sink: str) -> DataFrame:
     """The rejected part of the sink: id, publish time, raw text and reason."""
-    return (spark.read.parquet(sink).where(~F.col("accepted").cast("boolean"))
+    return (_sink_rows(spark, sink).where(~F.col("accepted").cast("boolean"))
             .select("message_id", "publish_time", "data", "reason"))
 
 

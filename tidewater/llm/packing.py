@@ -51,12 +51,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return place
 
 
-def trade(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np.ndarray:
+def trade(lengths: np.ndarray, place: np.ndarray, capacity: int, passes: int = 3) -> np.ndarray:
     """Improve a placement by moves and by one-for-one and two-for-one exchanges between underfull sequences.
 
-    Donors are as many of the emptiest sequences as the free room could
-    replace.  In each step a donor gives one or two pieces for at most one
-    smaller piece of a fuller sequence, choosing what fills that one most.
+    Sequences take turns as donors, the emptiest first.  In each step a donor
+    gives one or two pieces for at most one smaller piece of a sequence at
+    least as full, choosing what fills that one most.  The search ends after
+    ``passes`` turns, or once no sequence fewer could hold all pieces.
     """
     place = place.copy()
     fill = np.bincount(place, lengths).astype(np.int64)
@@ -66,8 +67,11 @@ def trade(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np.ndarray:
     open_ = fill < capacity
     pieces = np.flatnonzero(open_[place])
     size, home = lengths[pieces], place[pieces]
-    order = np.argsort(fill, kind="stable")
-    for donor in order[open_[order]][:spare].tolist():
+    order, goal = np.argsort(fill, kind="stable"), np.count_nonzero(fill) - spare
+    rounds = ((n, donor) for n in range(passes) for donor in order[open_[order]].tolist())
+    for _, donor in rounds:
+        if np.count_nonzero(fill) == goal:
+            break
         while fill[donor]:
             own = np.flatnonzero(home == donor)
             others = np.flatnonzero((home != donor) & (fill[home] >= fill[donor]) & (fill[home] < capacity))

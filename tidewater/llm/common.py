@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 from tidewater.session import job_folder
 
 
+_KEPT: dict = {}
+
+
+def kept(key: object, make: Callable[[], object]):
+    """A large lookup table that a worker process keeps from task to task.
+
+    There is one at a time: workers serve several operators in turn, and the
+    next one's table takes the place of the last.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` stored as Parquet in the shared scratch folder and read back.
 

@@ -10,7 +10,6 @@ subsequence of words, and for paraphrases the item's answer, confirm a hit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import summed, written
+from tidewater.llm.common import kept, summed, written
 
 _MARKS = b".,;:!?\"'()[]{}*_"
 _TEXTS = 64  # texts taken together in one matrix product
@@ -60,11 +59,6 @@ def plain(word: bytes) -> bytes:
     return word.strip(_MARKS).lower() or word
 
 
-@lru_cache(maxsize=4)
-def _terms(terms: tuple[bytes, ...]) -> Terms:
-    return Terms(terms)
-
-
 def halves(terms: np.ndarray, part: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums of the table's rows over each part (ascending numbers beside the terms): the sums and where each begins."""
     first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
@@ -101,7 +95,7 @@ def number_words(docs: DataFrame, terms: tuple[bytes, ...]) -> DataFrame:
     """``doc`` and ``terms`` (numbers of all its words as binary 32-bit integers) from ``doc`` and ``text``."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _terms(terms)
+        known = kept(terms, lambda: Terms(terms))
         for batch in batches:
             found = pa.array([known.of(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc", "terms"])

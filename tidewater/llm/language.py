@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import kept
+
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LANE = 48  # bits of a packed phrase total for each language
@@ -65,7 +66,7 @@ def phrases(edges: list[dict[str, int]], text: str) -> int:
 class Languages(dict):
     """Word -> phrase counts of all languages, packed into one integer so that whole texts are plain sums."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 1_000_000):
+    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 600_000):
         super().__init__()
         self.names = [name for name, _ in samples]
         self.weights = [math.log2(len(text) + 2) for _, text in samples]
@@ -94,11 +95,6 @@ class Languages(dict):
         return costs[0][1], 1.0 - costs[0][0] / costs[1][0]
 
 
-@lru_cache(maxsize=2)
-def _languages(samples: tuple[tuple[str, str], ...]) -> Languages:
-    return Languages(samples)
-
-
 def learn(labelled: DataFrame, key: str = "doc_id", documents: int = 150,
           characters: int = 300) -> tuple[tuple[str, str], ...]:
     """Labelled text per language from ``labelled`` (``key``, ``text``, ``lang``).
@@ -124,7 +120,7 @@ def identify(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        languages = _languages(samples)
+        languages = kept(samples, lambda: Languages(samples))
         return pd.DataFrame([languages.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)

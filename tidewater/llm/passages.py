@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.common import part_count
+from tidewater.llm.common import kept, part_count
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
@@ -56,11 +56,8 @@ class _WordHashes(dict):
         return value
 
 
-_WORD_HASHES = _WordHashes()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(kept("word hashes", _WordHashes).__getitem__, words), np.uint64, len(words))
 
 
 def minimisers(values: np.ndarray, window: int, run: int) -> np.ndarray:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidewater.llm.common import kept
+
 
 def read_definition(path: str) -> str:
     """The tokenizer file's JSON text, which travels to the tasks inside their code."""
@@ -25,7 +26,7 @@ class Encoder:
     again.  A text with longer runs of blanks is encoded in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int, known_words: int = 2_000_000):
+    def __init__(self, definition: str, end_id: int, known_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
@@ -76,7 +77,6 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str, end_id: int) -> Encoder:
-    """One encoder per worker process, kept from task to task."""
-    return Encoder(definition, end_id)
+    """The worker process's encoder for this tokenizer."""
+    return kept((definition, end_id), lambda: Encoder(definition, end_id))

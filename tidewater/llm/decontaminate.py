@@ -30,6 +30,7 @@ class Settings(NamedTuple):
     half_window: int = 16  # words; a passage is two neighbouring halves
     common_word: int = 50  # a word in more than one of so many half passages weighs nothing
     cosine: float = 0.3
+    shared: float = 0.3  # words with weight that a passage must have in common with the item before texts are compared
     verbatim: float = 0.9  # longest common subsequence that needs no other evidence
     paraphrase: float = 0.6  # longest common subsequence that needs the answer too
     answer_words: int = 6  # closing words of an item that has no answer of its own
@@ -163,7 +164,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     ``word`` is where the matching passage begins, ``common`` the share of the
     item's words in the longest common subsequence, ``answer`` that of its
     answer (column ``answer`` of the benchmark if there is one, else the
-    closing words).  Items are searched ``items_at_once`` at a time; null or
+    closing words).  An item of nothing but common words can't be told from
+    ordinary text and isn't found.  Items are searched ``items_at_once`` at a time; null or
     empty texts match nothing, and an empty benchmark gives no rows.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -189,6 +191,10 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
     words = [own.of(bytes(r["text"])) for r in block]
     answers = [own.of(bytes(r["answer"])) if r["answer"] else w[-settings.answer_words:] for r, w in zip(block, words, strict=True)]
     wanted = _unit(np.stack([space[w].sum(0) for w in words])).T.copy()
+    member = np.zeros((len(terms), len(block)), np.int16)
+    for i, w in enumerate(words):
+        member[w, i] = space[w].any(1)
+    least = np.ceil(settings.shared * member.sum(0))
 
     telling = np.append(space.any(1), False)
 
@@ -214,12 +220,15 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
                 sums, first = halves(term, part, space)
                 if not len(first):
                     continue
+                common, _ = halves(term, part, member)
                 part = part[first]
-                next_ = np.append((part[1:] == part[:-1] + 1)[:, None] * sums[1:], np.zeros_like(sums[:1]), 0)
+                next_ = np.append(sums[1:], np.zeros_like(sums[:1]), 0)
                 ends = np.cumsum([len(f) // size + 1 for f in found])
                 text_of = np.searchsorted(ends, part, side="right")
-                next_[np.isin(part + 1, ends)] = 0  # the next half is another text's
-                cosines = _unit(sums + next_) @ wanted
+                alone = np.isin(part + 1, ends) | np.append(part[1:] != part[:-1] + 1, True)
+                next_[alone] = 0  # the next half has no word with weight or is another text's
+                common[:-1] += np.where(alone[:-1, None], 0, common[1:])
+                cosines = np.where(common >= least, _unit(sums + next_) @ wanted, 0)
                 hits: dict[int, list] = {}
                 for at, i in zip(*(x.tolist() for x in np.nonzero(cosines >= settings.cosine)), strict=True):
                     t = int(text_of[at])

@@ -66,7 +66,7 @@ def phrases(edges: list[dict[str, int]], text: str) -> int:
 class Languages(dict):
     """Word -> phrase counts of all languages, packed into one integer so that whole texts are plain sums."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 600_000):
+    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 400_000):
         super().__init__()
         self.names = [name for name, _ in samples]
         self.weights = [math.log2(len(text) + 2) for _, text in samples]

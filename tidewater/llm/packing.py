@@ -57,7 +57,7 @@ def trade(lengths: np.ndarray, place: np.ndarray, capacity: int, passes: int = 3
     Sequences take turns as donors, the emptiest first.  In each step a donor
     gives one or two pieces for at most one smaller piece of a sequence at
     least as full, choosing what fills that one most.  The search ends after
-    ``passes`` turns, or once no sequence fewer could hold all pieces.
+    ``passes`` turns each, when no trade is left, or once no sequence fewer could hold all pieces.
     """
     place = place.copy()
     fill = np.bincount(place, lengths).astype(np.int64)
@@ -68,10 +68,11 @@ def trade(lengths: np.ndarray, place: np.ndarray, capacity: int, passes: int = 3
     pieces = np.flatnonzero(open_[place])
     size, home = lengths[pieces], place[pieces]
     order, goal = np.argsort(fill, kind="stable"), np.count_nonzero(fill) - spare
-    rounds = ((n, donor) for n in range(passes) for donor in order[open_[order]].tolist())
-    for _, donor in rounds:
-        if np.count_nonzero(fill) == goal:
+    turns, idle = order[open_[order]].tolist(), 0
+    for donor in turns * passes:
+        if np.count_nonzero(fill) == goal or idle == len(turns):
             break
+        idle += 1
         while fill[donor]:
             own = np.flatnonzero(home == donor)
             others = np.flatnonzero((home != donor) & (fill[home] >= fill[donor]) & (fill[home] < capacity))
@@ -95,6 +96,7 @@ def trade(lengths: np.ndarray, place: np.ndarray, capacity: int, passes: int = 3
             gained, offer, back, target = best
             if not gained:
                 break
+            idle = 0
             home[list(offer)] = target
             if back is not None:
                 home[back] = donor

@@ -26,7 +26,7 @@ class Encoder:
     again.  A text with longer runs of blanks is encoded in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int, known_words: int = 400_000):
+    def __init__(self, definition: str, end_id: int, known_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 from tidewater.llm.common import kept
 
+_STRUNG = 512  # new words encoded together
+
 
 def read_definition(path: str) -> str:
     """The tokenizer file's JSON text, which travels to the tasks inside their code."""
@@ -23,7 +25,9 @@ class Encoder:
     Byte-level BPE never joins a single blank to the word before it, so a text
     may be cut in front of such blanks and its parts encoded apart.  Words
     recur, and looking their ids up is many times faster than encoding them
-    again.  A text with longer runs of blanks is encoded in one piece.
+    again.  New words are strung together and encoded in one go; the bytes
+    that each id stands for tell where a word's ids end.  A text with longer
+    runs of blanks is encoded in one piece.
     """
 
     def __init__(self, definition: str, end_id: int, known_words: int = 800_000):
@@ -32,7 +36,10 @@ class Encoder:
         self.end = np.array([end_id], "<u4").tobytes()
         self.known_words = known_words
         self.words: dict[str, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._encode([".", ","]), strict=True))
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for one byte
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -40,33 +47,27 @@ class Encoder:
 
     def _learn(self, new: set[str]) -> None:
         """Look up new words; those beside further white space get None, as no cut is safe there."""
-        pieces = {w: self._pieces(w) for w in new}
-        unknown = list({p for found in pieces.values() for p in found}.difference(self.parts))
-        self.parts.update(zip(unknown, self._encode(unknown), strict=True))
-        for word, found in pieces.items():
-            self.words[word] = b"".join([self.parts[p] for p in found]) if found else None
-
-    @staticmethod
-    def _pieces(word: str) -> list[str]:
-        """Parts of " word" that the tokenizer splits anyway: before a lone line break and before a closing mark."""
-        if not word or word[0].isspace() or word[-1].isspace():
-            return []
-        lines = word.split("\n")
-        if not all(lines) or len(lines) > 1 and any(x[0].isspace() or x[-1].isspace() for x in lines):
-            return [" " + word]
-        out = []
-        for before, line in zip([" ", *"\n" * (len(lines) - 1)], lines, strict=True):
-            if line[-1] in ".," and line[-2:-1].isalnum():
-                out += [before + line[:-1], line[-1]]
-            else:
-                out.append(before + line)
-        return out
+        unsafe = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        self.words.update(dict.fromkeys(unsafe))
+        marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]  # the tokenizer splits off a closing mark
+        words = list(new.difference(unsafe, marked).union({w[:-1] for w in marked}.difference(self.words)))
+        for at in range(0, len(words), _STRUNG):
+            some = [" " + w for w in words[at: at + _STRUNG]]
+            ids = self._encode(["".join(some)])[0]
+            ends = np.cumsum([len(w.encode()) for w in some])
+            reached = np.cumsum(self.bytes_of[np.frombuffer(ids, "<u4")])
+            cuts = np.searchsorted(reached, ends) + 1
+            if len(reached) < len(cuts) or not np.array_equal(reached[np.minimum(cuts, len(reached)) - 1], ends):
+                self.words.update(zip(words[at: at + _STRUNG], self._encode(some), strict=True))  # ids that aren't their bytes, such as added tokens
+                continue
+            cuts = (4 * cuts).tolist()
+            self.words.update(zip(words[at: at + _STRUNG], [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
+        self.words.update({w: self.words[w[:-1]] + self.marks[w[-1]] for w in marked})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian unsigned 32-bit integers; null counts as empty."""
         if len(self.words) > self.known_words:
             self.words.clear()
-            self.parts.clear()
         split = [(t or "").split(" ") for t in texts]
         self._learn(set().union(*(p[1:] for p in split)).difference(self.words))
         heads, known, out = self._encode([p[0] for p in split]), self.words.__getitem__, []

@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import job_folder
 
 
 _KEPT: dict = {}
+_BATCH_ROWS = 1000
 
 
 def kept(key: object, make: Callable[[], object]):
@@ -27,12 +28,25 @@ def kept(key: object, make: Callable[[], object]):
     return _KEPT[key]
 
 
+def release() -> None:
+    """Free the last operator's lookup table in a worker that needs none itself."""
+    _KEPT.clear()
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Let the session send at most 1000 rows at a time to Python workers; ten times as many whole texts take too much memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= _BATCH_ROWS:
+        spark.conf.set(setting, _BATCH_ROWS)
+
+
 def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` stored as Parquet in the shared scratch folder and read back.
 
     Later steps then depend on files that every executor can reach, not on
     work that would have to be repeated after an executor is lost.
     """
+    send_small_batches(df.sparkSession)
     path = job_folder(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

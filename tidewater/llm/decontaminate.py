@@ -46,7 +46,7 @@ class Terms(dict):
         self.terms = {t: i for i, t in enumerate(terms)}
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = self.terms.get(plain(word), -1)
         return value

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import kept
+from tidewater.llm.common import kept, send_small_batches
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -66,7 +66,7 @@ def phrases(edges: list[dict[str, int]], text: str) -> int:
 class Languages(dict):
     """Word -> phrase counts of all languages, packed into one integer so that whole texts are plain sums."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 400_000):
+    def __init__(self, samples: tuple[tuple[str, str], ...], known_words: int = 300_000):
         super().__init__()
         self.names = [name for name, _ in samples]
         self.weights = [math.log2(len(text) + 2) for _, text in samples]
@@ -103,6 +103,7 @@ def learn(labelled: DataFrame, key: str = "doc_id", documents: int = 150,
     smallest key hashes, and of each of them ``characters`` characters.  Rows
     without text or language teach nothing; an empty table gives no languages.
     """
+    send_small_batches(labelled.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
     rows = (labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
             .select(key, "lang", F.row_number().over(order).alias("_place"))

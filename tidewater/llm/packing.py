@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tidewater.llm.common import send_small_batches
 from tidewater.llm.tokens import encoder
 
 SCHEMA = "{key} long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -115,6 +116,8 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024
     time, so nothing is shuffled and memory does not grow with the table.
     """
 
+    send_small_batches(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 36
         tokens = encoder(definition, end_id)

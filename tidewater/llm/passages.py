@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.common import kept, part_count
+from tidewater.llm.common import kept, part_count, send_small_batches
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
@@ -50,7 +50,7 @@ class Scheme(NamedTuple):
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -165,6 +165,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
     with an equal key never remove from one another.  Columns named in ``carry`` come
     along unchanged in the struct ``carried``.
     """
+    send_small_batches(docs.sparkSession)
     groups = part_count(docs, text, group_bytes)
     carried = F.struct(F.lit(True).alias("_row"), *(F.col(c) for c in carry))
     dealt = (docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("binary").alias("_text"), carried.alias("_carried"))

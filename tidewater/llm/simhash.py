@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import written
+from tidewater.llm.common import release, written
 from tidewater.llm.components import components
 
 _CHUNK = 1 << 15
@@ -51,6 +51,7 @@ def fingerprint(text: Column, shingle: int = 3, seed: int = 42) -> Column:
 
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series(np.array([fingerprint_of(t, shingle, seed) for t in texts], np.uint64).view(np.int64))
 
     return compute(text.cast("binary"))

@@ -37,7 +37,7 @@ def extract(spark: SparkSession, folder: str, prefix: str, ports: Sequence[str],
     files = list_prefixed_files(spark, folder, prefix)
     if not files:
         raise FileNotFoundError(f"no file starting with {prefix!r} in {folder}")
-    loaded = spark.read.csv(files, header=True, inferSchema=True)
+    loaded = spark.read.csv(files, header=True)
     typed = loaded.select(*[F.col(c).cast(t).alias(c) for c, t in PORT_SCHEMA.items()])
     replace_table(typed, staging, f"{location.rstrip('/')}/{staging}")
     chosen = ", ".join("'" + p.replace("'", "''") + "'" for p in ports)

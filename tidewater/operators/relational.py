@@ -3,7 +3,7 @@
 Single-call operations (select, where, join, union, distinct, groupBy.agg)
 are written directly in the plans; what lives here adds a rule of its own:
 order-preserving dedup, top-n per group with explicit tie-breaks, shares of
-a total, conditional sums and first/last rows under an explicit order.
+a total and first/last rows under an explicit order.
 """
 
 from __future__ import annotations
@@ -42,14 +42,6 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def top_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
-              dense: bool = True, rank_col: str = "rank") -> DataFrame:
-    """Rows whose (dense) rank within their group is at most ``n``; ties are all kept."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    fn = F.dense_rank() if dense else F.rank()
-    return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= n)
-
-
 def share_of_total(counts: DataFrame, count_col: str, total: Column, out: str) -> DataFrame:
     """Add ``count * 100 / total`` where ``total`` is a scalar (e.g. ``df.agg(...).scalar()``).
 
@@ -59,17 +51,6 @@ def share_of_total(counts: DataFrame, count_col: str, total: Column, out: str) -
     return counts.withColumn(out, F.try_divide(F.col(count_col) * F.lit(100.0), total.cast("double")))
 
 
-def conditional_sums(df: DataFrame, keys: Sequence[str], label: str, amount: str,
-                     values: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One sum of ``amount`` per label value; rows with another label (or null) add 0."""
-    aggs = [
-        F.coalesce(F.sum(F.when(F.col(label) == F.lit(v), F.col(amount).cast("double")).otherwise(F.lit(0.0))),
-                   F.lit(0.0)).alias(name)
-        for v, name in zip(values, names)
-    ]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def last_rows(df: DataFrame, order: Sequence[Column], descending: Sequence[Column], n: int) -> DataFrame:
     """The last ``n`` rows under ``order``: a top-n under the reversed order, then re-sorted.
 

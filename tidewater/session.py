@@ -8,7 +8,6 @@ setting is absent -- a laptop or a test -- is a private temporary folder set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,8 +82,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    """True for a path on the local file system."""
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -232,6 +232,30 @@ def test_benchmark_items_are_found(spark):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def made_up_words(seed: int):
+    """A source of invented prose, as lists of words."""
+    r = random.Random(seed)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    return lambda n: [r.choice(words) for _ in range(n)]
+
+
+def found_items(spark, texts: list[list[str]], items: list[list[str]]) -> set[tuple[int, int]]:
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, benchmark).collect()}
+
+
+def test_items_with_many_copies_are_found(spark):
+    prose = made_up_words(4)
+    items, common = [prose(20) for _ in range(5)], ["of", "the", "and", "to", "in", "is"]
+    items.append(["to", "the", "of", "is", "and", "in", "the"])  # nothing but common words
+    texts = [[w for x in prose(60) for w in (x, common[(i + len(x) + ord(x[0])) % 6])] for i in range(300)]
+    planted = {(i, 0) for i in range(0, 300, 3)} | {(7, 1), (8, 5)}
+    for doc, item in planted:
+        texts[doc][50:50] = items[item]
+    assert found_items(spark, texts, items) == planted
+
+
 def test_empty_tables(spark, docs, definition, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     results = [passages.remove_repeats(none, passages.words()), simhash.near_duplicates(none), packing.pack(none, definition),

@@ -3,8 +3,11 @@
 Passages are overlapping windows of words, weighted by TF-IDF over the words
 that the benchmark uses.  A randomised singular value decomposition of all the
 corpus's passages, computed in distributed passes, gives a small latent space
-in which passages and items are compared by cosine.  The longest common
-subsequence of words, and for paraphrases the item's answer, confirm a hit.
+in which passages and items are compared by cosine.  Passages that share a few
+words in a row with an item are compared whatever their words weigh; they take
+no part in the weights and the latent space, or an item with many copies would
+make its own words common.  The longest common subsequence of words, and for
+paraphrases the item's answer, confirm a hit.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from tidewater.llm.common import kept, summed, written
 
 _MARKS = b".,;:!?\"'()[]{}*_"
 _TEXTS = 64  # texts taken together in one matrix product
+_ODD = np.random.default_rng(11).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Settings(NamedTuple):
@@ -29,6 +33,7 @@ class Settings(NamedTuple):
     rank: int = 96
     half_window: int = 16  # words; a passage is two neighbouring halves
     common_word: int = 50  # a word in more than one of so many half passages weighs nothing
+    in_a_row: int = 5  # words; any copy of 90% of an item has so many in a row (or all, if the item is shorter)
     cosine: float = 0.3
     shared: float = 0.3  # words with weight that a passage must have in common with the item before texts are compared
     verbatim: float = 0.9  # longest common subsequence that needs no other evidence
@@ -82,6 +87,11 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
+def in_a_row(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether all of ``left`` occurs in ``right`` without a gap."""
+    return len(left) <= len(right) and bool((np.lib.stride_tricks.sliding_window_view(right, len(left)) == left).all(1).any())
+
+
 def weighty(found: list[np.ndarray], counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Terms of all texts that carry weight, and the number of the half passage that each stands in."""
     terms = np.concatenate([*found, np.empty(0, np.int32)])
@@ -92,6 +102,65 @@ def weighty(found: list[np.ndarray], counts: np.ndarray, size: int) -> tuple[np.
     return terms[at], begin[text] + (at - (np.cumsum(length) - length)[text]) // size
 
 
+class Sequences:
+    """The items' sequences of ``longest`` words, or whole items if they are shorter, by their hashes."""
+
+    def __init__(self, words: list[np.ndarray], longest: int):
+        sizes = [min(longest, len(w)) for w in words]
+        self.lengths = sorted(set(sizes) - {0})
+        hashes = [np.unique(self._hash(w, np.arange(len(w) - n + 1), n)) for w, n in zip(words, sizes, strict=True)]
+        every, items = np.concatenate(hashes), np.repeat(np.arange(len(words)), [len(h) for h in hashes])
+        order = np.argsort(every, kind="stable")
+        self.items = items[order]
+        self.known, self.begin = np.unique(every[order], return_index=True)
+        self.count = np.diff(np.append(self.begin, len(every)))
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.known >> np.uint64(44)] = True
+
+    @staticmethod
+    def _hash(terms: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        total = np.full(len(at), length, np.uint64) * _ODD[-1]
+        for k in range(length):
+            total += (terms[at + k].astype(np.uint64) + np.uint64(1)) * _ODD[k]
+        return total
+
+    def places(self, found: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: where a known sequence begins in the joined texts, and its number."""
+        terms, ends = np.concatenate([*found, np.empty(0, np.int32)]), np.cumsum([len(f) for f in found])
+        for length in self.lengths:
+            whole = terms >= 0
+            for k in range(1, length):
+                whole[:-k] &= terms[k:] >= 0
+                whole[ends[ends >= k] - k] = False  # would run into the next text
+            at = np.flatnonzero(whole)
+            hashes = self._hash(terms, at, length)
+            likely = self.maybe[hashes >> np.uint64(44)]
+            at, hashes = at[likely], hashes[likely]
+            number = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            same = self.known[number] == hashes
+            yield length, at[same], number[same]
+
+    def without(self, found: list[np.ndarray]) -> list[np.ndarray]:
+        """The texts with -1 for all words of known sequences."""
+        terms = np.concatenate([*found, np.empty(0, np.int32)])
+        for length, at, _ in self.places(found):
+            for k in range(length):
+                terms[at + k] = -1
+        return np.split(terms, np.cumsum([len(f) for f in found])[:-1])
+
+    def pairs(self, found: list[np.ndarray], size: int) -> list[tuple[int, int, int]]:
+        """Text, half passage of ``size`` words in it, and item, wherever they share a sequence."""
+        begin = np.cumsum([0, *(len(f) for f in found)])
+        pairs = [np.empty((0, 3), np.int64)]
+        for _, at, number in self.places(found):
+            count = self.count[number]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            text = np.searchsorted(begin, at, side="right") - 1
+            pairs.append(np.column_stack([np.repeat(text, count), np.repeat((at - begin[text]) // size, count),
+                                          self.items[np.repeat(self.begin[number], count) + nth]]))
+        return [tuple(x) for x in np.unique(np.concatenate(pairs), axis=0).tolist()]
+
+
 def number_words(docs: DataFrame, terms: tuple[bytes, ...]) -> DataFrame:
     """``doc`` and ``terms`` (numbers of all its words as binary 32-bit integers) from ``doc`` and ``text``."""
 
@@ -108,7 +177,7 @@ def _numbers(texts: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(x, np.int32) for x in texts]
 
 
-def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndarray:
+def latent_space(numbered: DataFrame, terms: int, sequences: Sequences, settings: Settings) -> np.ndarray:
     """Terms x rank: TF-IDF weights times the right singular vectors, each scaled to unit variance over the passages.
 
     Common words have zero rows.  One pass sketches the passages' matrix; its
@@ -118,7 +187,7 @@ def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndar
 
     def count(total: np.ndarray, texts: list[bytes]) -> None:
         found = _numbers(texts)
-        term, part = weighty(found, every, size)
+        term, part = weighty(sequences.without(found), every, size)
         pairs = np.unique(part * terms + term)
         total[:, 0] += np.bincount(pairs % terms, minlength=terms)
         total[0, 1] += sum(len(f) // size + 1 for f in found)
@@ -134,7 +203,7 @@ def latent_space(numbered: DataFrame, terms: int, settings: Settings) -> np.ndar
         table = (weight[:, None] * basis).astype(np.float32)
 
         def add(total: np.ndarray, texts: list[bytes]) -> None:
-            term, part = weighty(_numbers(texts), telling, size)
+            term, part = weighty(sequences.without(_numbers(texts)), telling, size)
             sums, first = halves(term, part, table)
             of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(part))))
             order = np.argsort(term, kind="stable")
@@ -164,8 +233,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     ``word`` is where the matching passage begins, ``common`` the share of the
     item's words in the longest common subsequence, ``answer`` that of its
     answer (column ``answer`` of the benchmark if there is one, else the
-    closing words).  An item of nothing but common words can't be told from
-    ordinary text and isn't found.  Items are searched ``items_at_once`` at a time; null or
+    closing words).  An item of nothing but common words must occur whole, all
+    words in a row, to be told from ordinary text.  Items are searched ``items_at_once`` at a time; null or
     empty texts match nothing, and an empty benchmark gives no rows.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -185,10 +254,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str) -> DataFrame:
     terms = tuple(sorted({plain(w) for r in block for w in bytes(r["text"]).split() + bytes(r["answer"] or b"").split()}))
     numbered = written(number_words(texts, terms), "benchmark-words")
-    space = latent_space(numbered, len(terms), settings)
     own, size = Terms(terms), settings.half_window
     ids = np.array([r["item"] for r in block], np.int64)
     words = [own.of(bytes(r["text"])) for r in block]
+    sequences = Sequences(words, settings.in_a_row)
+    space = latent_space(numbered, len(terms), sequences, settings)
     answers = [own.of(bytes(r["answer"])) if r["answer"] else w[-settings.answer_words:] for r, w in zip(block, words, strict=True)]
     wanted = _unit(np.stack([space[w].sum(0) for w in words])).T.copy()
     member = np.zeros((len(terms), len(block)), np.int16)
@@ -204,7 +274,10 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
         for at, i, cosine in windows:
             first = max(0, at * size - len(words[i]))
             region = found[first: (at + 2) * size + len(words[i])]
-            common = common_subsequence(words[i], region) / len(words[i])
+            if least[i]:
+                common = common_subsequence(words[i], region) / len(words[i])
+            else:
+                common = float(in_a_row(words[i], region))
             if common >= settings.paraphrase and (i not in best or best[i][4] < common):
                 answer = common_subsequence(answers[i], region) / max(1, len(answers[i]))
                 if common >= settings.verbatim or answer >= settings.answer_found:
@@ -216,24 +289,27 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
             docs_, texts_, rows = batch.column(0).to_pylist(), _numbers(batch.column(1).to_pylist()), []
             for begin in range(0, len(docs_), _TEXTS):
                 found = texts_[begin: begin + _TEXTS]
+                hits: dict[int, dict] = {}
+                for t, at, i in sequences.pairs(found, size):
+                    hits.setdefault(t, {})[at, i] = 0.0
                 term, part = weighty(found, telling, size)
                 sums, first = halves(term, part, space)
-                if not len(first):
-                    continue
                 common, _ = halves(term, part, member)
                 part = part[first]
                 next_ = np.append(sums[1:], np.zeros_like(sums[:1]), 0)
                 ends = np.cumsum([len(f) // size + 1 for f in found])
                 text_of = np.searchsorted(ends, part, side="right")
-                alone = np.isin(part + 1, ends) | np.append(part[1:] != part[:-1] + 1, True)
+                alone = np.isin(part + 1, ends) | np.append(part[1:] != part[:-1] + 1, True)[: len(part)]
                 next_[alone] = 0  # the next half has no word with weight or is another text's
                 common[:-1] += np.where(alone[:-1, None], 0, common[1:])
-                cosines = np.where(common >= least, _unit(sums + next_) @ wanted, 0)
-                hits: dict[int, list] = {}
-                for at, i in zip(*(x.tolist() for x in np.nonzero(cosines >= settings.cosine)), strict=True):
+                cosines = _unit(sums + next_) @ wanted
+                begins = ends - [len(f) // size + 1 for f in found]
+                for at, i in zip(*(x.tolist() for x in np.nonzero((cosines >= settings.cosine) & (common >= least))), strict=True):
                     t = int(text_of[at])
-                    hits.setdefault(t, []).append((int(part[at] - ends[t] + len(found[t]) // size + 1), i, float(cosines[at, i])))
-                for t, windows in hits.items():
+                    hits.setdefault(t, {})[int(part[at] - begins[t]), i] = 0.0
+                row = {p: at for at, p in enumerate(part.tolist())} if hits else {}
+                for t, places in hits.items():
+                    windows = [(at, i, float(cosines[row[begins[t] + at], i]) if begins[t] + at in row else 0.0) for at, i in places]
                     rows += confirmed(docs_[begin + t], found[t], windows)
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

@@ -256,6 +256,15 @@ def test_items_with_many_copies_are_found(spark):
     assert found_items(spark, texts, items) == planted
 
 
+def test_long_items_are_found(spark):
+    prose = made_up_words(6)
+    items, texts = [prose(400), prose(150), prose(20)], [prose(500) for _ in range(60)]
+    texts[3][40:40] = items[0]
+    texts[4][90:90] = [w for k, w in enumerate(items[0]) if k % 5 != 4 or k > 393]  # a loose copy
+    texts[5][10:10] = items[1]
+    assert found_items(spark, texts, items) == {(3, 0), (4, 0), (5, 1)}
+
+
 def test_empty_tables(spark, docs, definition, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     results = [passages.remove_repeats(none, passages.words()), simhash.near_duplicates(none), packing.pack(none, definition),

@@ -3,7 +3,8 @@
 Passages are overlapping windows of words, weighted by TF-IDF over the words
 that the benchmark uses.  A randomised singular value decomposition of all the
 corpus's passages, computed in distributed passes, gives a small latent space
-in which passages and items are compared by cosine.  Passages that share a few
+in which passages and items, long ones in parts of a passage's length, are
+compared by cosine.  Passages that share a few
 words in a row with an item are compared whatever their words weigh; they take
 no part in the weights and the latent space, or an item with many copies would
 make its own words common.  The longest common subsequence of words, and for
@@ -35,7 +36,7 @@ class Settings(NamedTuple):
     common_word: int = 50  # a word in more than one of so many half passages weighs nothing
     in_a_row: int = 5  # words; any copy of 90% of an item has so many in a row (or all, if the item is shorter)
     cosine: float = 0.3
-    shared: float = 0.3  # words with weight that a passage must have in common with the item before texts are compared
+    shared: float = 0.3  # words with weight that a passage must have in common with a part of the item before texts are compared
     verbatim: float = 0.9  # longest common subsequence that needs no other evidence
     paraphrase: float = 0.6  # longest common subsequence that needs the answer too
     answer_words: int = 6  # closing words of an item that has no answer of its own
@@ -260,13 +261,14 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
     sequences = Sequences(words, settings.in_a_row)
     space = latent_space(numbered, len(terms), sequences, settings)
     answers = [own.of(bytes(r["answer"])) if r["answer"] else w[-settings.answer_words:] for r, w in zip(block, words, strict=True)]
-    wanted = _unit(np.stack([space[w].sum(0) for w in words])).T.copy()
-    member = np.zeros((len(terms), len(block)), np.int16)
-    for i, w in enumerate(words):
-        member[w, i] = space[w].any(1)
-    least = np.ceil(settings.shared * member.sum(0))
-
     telling = np.append(space.any(1), False)
+    parts = [(i, p) for i, w in enumerate(words) for p in np.array_split(w, max(1, -(-len(w) // (2 * size))))]
+    item_of = np.array([i for i, _ in parts])
+    wanted = _unit(np.stack([space[p].sum(0) for _, p in parts])).T.copy()
+    member = np.zeros((len(terms), len(parts)), np.int16)
+    for column, (_, p) in enumerate(parts):
+        member[p, column] = telling[p]
+    least = np.maximum(1, np.ceil(settings.shared * member.sum(0)))
 
     def confirmed(doc: int, found: np.ndarray, windows: list[tuple[int, int, float]]) -> Iterator[tuple]:
         """The best place of each item that the exact checks confirm."""
@@ -274,7 +276,7 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
         for at, i, cosine in windows:
             first = max(0, at * size - len(words[i]))
             region = found[first: (at + 2) * size + len(words[i])]
-            if least[i]:
+            if telling[words[i]].any():
                 common = common_subsequence(words[i], region) / len(words[i])
             else:
                 common = float(in_a_row(words[i], region))
@@ -304,12 +306,13 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
                 common[:-1] += np.where(alone[:-1, None], 0, common[1:])
                 cosines = _unit(sums + next_) @ wanted
                 begins = ends - [len(f) // size + 1 for f in found]
-                for at, i in zip(*(x.tolist() for x in np.nonzero((cosines >= settings.cosine) & (common >= least))), strict=True):
+                for at, column in zip(*(x.tolist() for x in np.nonzero((cosines >= settings.cosine) & (common >= least))), strict=True):
                     t = int(text_of[at])
-                    hits.setdefault(t, {})[int(part[at] - begins[t]), i] = 0.0
+                    hits.setdefault(t, {})[int(part[at] - begins[t]), int(item_of[column])] = 0.0
                 row = {p: at for at, p in enumerate(part.tolist())} if hits else {}
                 for t, places in hits.items():
-                    windows = [(at, i, float(cosines[row[begins[t] + at], i]) if begins[t] + at in row else 0.0) for at, i in places]
+                    windows = [(at, i, float(cosines[row[begins[t] + at], item_of == i].max()) if begins[t] + at in row else 0.0)
+                               for at, i in places]
                     rows += confirmed(docs_[begin + t], found[t], windows)
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

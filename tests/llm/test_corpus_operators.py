@@ -265,6 +265,14 @@ def test_long_items_are_found(spark):
     assert found_items(spark, texts, items) == {(3, 0), (4, 0), (5, 1)}
 
 
+def test_items_are_found_without_their_ending(spark):
+    prose = made_up_words(8)
+    items, texts = [prose(40), prose(30)], [prose(200) for _ in range(60)]
+    texts[3][40:40] = items[0][:34]
+    texts[4][90:90] = [*items[1][:22], *prose(8)]
+    assert found_items(spark, texts, items) == {(3, 0), (4, 1)}
+
+
 def test_empty_tables(spark, docs, definition, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     results = [passages.remove_repeats(none, passages.words()), simhash.near_duplicates(none), packing.pack(none, definition),

@@ -7,8 +7,8 @@ in which passages and items, long ones in parts of a passage's length, are
 compared by cosine.  Passages that share a few
 words in a row with an item are compared whatever their words weigh; they take
 no part in the weights and the latent space, or an item with many copies would
-make its own words common.  The longest common subsequence of words, and for
-paraphrases the item's answer, confirm a hit.
+make its own words common.  The longest common subsequence of words confirms a
+hit, for paraphrases together with the item's answer or, without one, its rare words.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ class Settings(NamedTuple):
     cosine: float = 0.3
     shared: float = 0.3  # words with weight that a passage must have in common with a part of the item before texts are compared
     verbatim: float = 0.9  # longest common subsequence that needs no other evidence
-    paraphrase: float = 0.6  # longest common subsequence that needs the answer too
-    answer_words: int = 6  # closing words of an item that has no answer of its own
+    paraphrase: float = 0.6  # longest common subsequence that needs other evidence too
     answer_found: float = 0.8
+    weight_found: float = 0.5  # of the weight of all words, for an item that has no answer of its own
     items_at_once: int = 1000
 
 
@@ -178,10 +178,10 @@ def _numbers(texts: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(x, np.int32) for x in texts]
 
 
-def latent_space(numbered: DataFrame, terms: int, sequences: Sequences, settings: Settings) -> np.ndarray:
-    """Terms x rank: TF-IDF weights times the right singular vectors, each scaled to unit variance over the passages.
+def latent_space(numbered: DataFrame, terms: int, sequences: Sequences, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The terms' weights, and terms x rank: TF-IDF weights times the right singular vectors, each scaled to unit variance over the passages.
 
-    Common words have zero rows.  One pass sketches the passages' matrix; its
+    Common words have no weight and zero rows.  One pass sketches the passages' matrix; its
     Nystrom approximation gives the singular vectors.
     """
     size, every = settings.half_window, np.append(np.ones(terms, bool), False)
@@ -220,7 +220,7 @@ def latent_space(numbered: DataFrame, terms: int, sequences: Sequences, settings
     root = np.linalg.cholesky((inner + inner.T) / 2 + 1e-9 * np.trace(inner) * np.eye(width))
     basis, values, _ = np.linalg.svd(np.linalg.solve(root, sketch.T).T, full_matrices=False)
     top = values[: settings.rank] > 1e-4 * values[0]
-    return (weight[:, None] * basis[:, : settings.rank][:, top] / values[: settings.rank][top]).astype(np.float32)
+    return weight, (weight[:, None] * basis[:, : settings.rank][:, top] / values[: settings.rank][top]).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -233,8 +233,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     ``word`` is where the matching passage begins, ``common`` the share of the
     item's words in the longest common subsequence, ``answer`` that of its
-    answer (column ``answer`` of the benchmark if there is one, else the
-    closing words).  An item of nothing but common words must occur whole, all
+    answer (column ``answer`` of the benchmark) or, if it has none, the share of
+    its words by weight that are found, wherever in the item they stand.  An item of nothing but common words must occur whole, all
     words in a row, to be told from ordinary text.  Items are searched ``items_at_once`` at a time; null or
     empty texts match nothing, and an empty benchmark gives no rows.
     """
@@ -259,8 +259,8 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
     ids = np.array([r["item"] for r in block], np.int64)
     words = [own.of(bytes(r["text"])) for r in block]
     sequences = Sequences(words, settings.in_a_row)
-    space = latent_space(numbered, len(terms), sequences, settings)
-    answers = [own.of(bytes(r["answer"])) if r["answer"] else w[-settings.answer_words:] for r, w in zip(block, words, strict=True)]
+    weight, space = latent_space(numbered, len(terms), sequences, settings)
+    answers = [own.of(bytes(r["answer"] or b"")) for r in block]
     telling = np.append(space.any(1), False)
     parts = [(i, p) for i, w in enumerate(words) for p in np.array_split(w, max(1, -(-len(w) // (2 * size))))]
     item_of = np.array([i for i, _ in parts])
@@ -281,8 +281,12 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
             else:
                 common = float(in_a_row(words[i], region))
             if common >= settings.paraphrase and (i not in best or best[i][4] < common):
-                answer = common_subsequence(answers[i], region) / max(1, len(answers[i]))
-                if common >= settings.verbatim or answer >= settings.answer_found:
+                if len(answers[i]):
+                    answer, enough = common_subsequence(answers[i], region) / len(answers[i]), settings.answer_found
+                else:
+                    weights = weight[words[i]]
+                    answer, enough = float(weights[np.isin(words[i], region)].sum() / max(weights.sum(), 1e-9)), settings.weight_found
+                if common >= settings.verbatim or answer >= enough:
                     best[i] = (doc, int(ids[i]), first, cosine, common, answer)
         yield from best.values()
 

@@ -192,6 +192,18 @@ def test_mined_rules_block_what_they_should(spark):
     assert all((r.verdict == "block") == (r.page_id % 4 == 0) for r in got)
 
 
+@pytest.mark.parametrize("others_bad", [0, 60])
+def test_rules_of_rare_hosts_and_of_mostly_bad_pages(spark, others_bad):
+    """Host ``pills`` has 40 of 8000 pages; ``shop`` is bad under ``/buy`` only, and ``/buy`` under ``shop`` only."""
+    kinds = {0: "pills.com/a", 1: "shop.com/buy", 2: "shop.com/read", 3: "news.com/buy"}
+    url = lambda i: f"http://{kinds[i % 200] if i % 200 in kinds else f'h{i % 7}.com/x'}/{i}"
+    bad = lambda i: i % 200 < 2 or (i % 200 > 3 and i // 200 % 100 * 2.5 < others_bad)
+    pages = spark.createDataFrame([(i, url(i)) for i in range(8000)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, bad(i)) for i in range(8000)], "page_id long, bad boolean")
+    got = url_filter.judge_urls(pages, labels, [], []).where("verdict = 'block'").collect()
+    assert {r.page_id for r in got} == {i for i in range(8000) if i % 200 < 2}
+
+
 def test_shards(docs, rows):
     got = sharding.shard_records(docs, 5).collect()
     slots = defaultdict(list)

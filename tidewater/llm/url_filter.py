@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import written
 
-_BAD = "="  # the label as an item of a basket; no URL token looks like it
-
 
 def host_of(url: Column) -> Column:
     """Text between ``://`` and the next ``/``, ``?`` or ``#``, A-Z in lower case; empty without ``://``."""
@@ -41,28 +39,46 @@ def tokens_of(host: Column, path: Column) -> Column:
         F.transform(F.regexp_extract_all(F.lower(path), F.lit("([a-z][a-z0-9-]+)"), 1), lambda t: F.concat(F.lit("/"), t))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_pages: int = 30, min_confidence: float = 0.8, min_lift: float = 2.0) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = 30, min_confidence: float = 0.8, min_lift: float = 2.0) -> DataFrame:
     """Token combinations (``tokens``) that mark bad pages, each with the rarest of its tokens as ``anchor``.
 
-    ``labelled`` has ``tokens`` and ``bad``.  A combination must occur together
-    with the label in ``min_support`` of the pages and in ``min_pages`` at least, be bad in
-    ``min_confidence`` of its own pages and ``min_lift`` times as often as
-    pages are overall.  An empty table gives no rules.
+    ``labelled`` has ``tokens`` and ``bad``.  A combination must occur in
+    ``min_pages`` bad pages, however large the table, and be bad in
+    ``min_confidence`` of its own pages.  It must also be bad ``min_lift`` times
+    as often as pages are overall or, as that can't be where most pages are bad,
+    good ``min_lift`` times less often.  Tokens that mark bad pages alone are
+    left out of combinations, to which they add nothing.  Pages that are all
+    good or all bad give no rules.
     """
-    baskets = labelled.where(F.size("tokens") > 0).select(
-        F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(_BAD)))).otherwise(F.col("tokens")).alias("items"))
-    baskets = written(baskets, "url-baskets")
-    spark = baskets.sparkSession
+    pages = written(labelled.where(F.size("tokens") > 0).select("tokens", "bad"), "url-baskets")
+    none = pages.sparkSession.createDataFrame([], "anchor string, tokens array<string>")
+    count, bad = pages.agg(F.count("*"), F.count_if("bad")).first()
+    if bad < min_pages or bad == count:
+        return none
+    share = bad / count
+    least = max(min_confidence, min(min_lift * share, 1 - (1 - share) / min_lift))
+    marks = F.col("n_bad") >= least * F.col("n")
+    tokens = (pages.select(F.explode("tokens").alias("token"), "bad").groupBy("token")
+              .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad")).where(F.col("n_bad") >= min_pages))
+    tokens = written(tokens, "url-tokens")
+    alone = tokens.where(marks).select(F.col("token").alias("anchor"), F.array("token").alias("tokens"))
+
+    numbered = pages.where("bad").withColumn("page", F.monotonically_increasing_id())
+    baskets = (numbered.select("page", F.explode("tokens").alias("token"))
+               .join(tokens.where(~marks), "token").groupBy("page").agg(F.collect_list("token").alias("items")).where(F.size("items") > 1))
+    baskets = written(baskets, "url-open-baskets")
     count = baskets.count()
     if count < min_pages:
-        return spark.createDataFrame([], "anchor string, tokens array<string>")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_pages / count), minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.array_contains("consequent", _BAD) & (F.col("lift") >= min_lift))
-             .select(F.sort_array("antecedent").alias("tokens")))
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    anchors = (rules.select("tokens", F.explode("tokens").alias("token")).join(counts, "token")
-               .groupBy("tokens").agg(F.min(F.struct("freq", "token"))["token"].alias("anchor")))
-    return written(anchors.select("anchor", "tokens"), "url-rules")
+        return alone
+    frequent = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count).fit(baskets).freqItemsets  # rounded up to min_pages
+    sets = frequent.where(F.size("items") > 1).select(F.sort_array("items").alias("tokens"), F.col("freq").alias("n_bad"))
+    sets = (sets.select("*", F.explode("tokens").alias("token")).join(tokens.select("token", "n"), "token")
+            .groupBy("tokens", "n_bad").agg(F.min(F.struct("n", "token"))["token"].alias("anchor")))
+    sets = written(sets, "url-combinations")
+    good = (pages.where("not bad").select(F.col("tokens").alias("_page"), F.explode("tokens").alias("anchor")).join(sets, "anchor")
+            .where(F.size(F.array_except("tokens", "_page")) == 0).groupBy("tokens").agg(F.count("*").alias("n_good")))
+    together = sets.join(good, "tokens", "left").withColumn("n", F.col("n_bad") + F.coalesce("n_good", F.lit(0)))
+    return written(alone.union(together.where(marks).select("anchor", "tokens")), "url-rules")
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

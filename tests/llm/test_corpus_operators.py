@@ -152,6 +152,14 @@ def test_packing_covers_every_id_once(docs, rows, definition):
         assert sum(n for _, n in found) == size if size else sum(n for _, n in found) <= 256
 
 
+def test_documents_of_like_length_in_a_row_fill_sequences(spark, definition):
+    texts = [" a" * 59] * 300 + [" a" * 39] * 300  # 60 and 40 tokens with the end
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = packing.pack(docs, definition, capacity=100, together=50)
+    assert got.agg(F.sum("length")).first()[0] == 30_000
+    assert got.select("sequence_id").distinct().count() <= 315  # 300 if none had room; 450 if packed in table order
+
+
 def test_trades_empty_a_sequence():
     lengths, place = np.array([6, 3, 5, 4, 2]), np.array([0, 0, 1, 1, 2])  # 9 + 9 + 2 of 10: two sequences are enough
     better = packing.trade(lengths, place, 10)

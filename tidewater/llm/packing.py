@@ -4,23 +4,27 @@ A document longer than a sequence is cut into full pieces, of which the first
 may be shorter.  Shorter pieces are placed by best fit and then improved by
 local search: the emptiest sequences trade pieces with fuller ones, or hand
 them over, whenever that increases the sum of squared fills, until they are
-empty or no trade is left.
+empty or no trade is left.  Tasks pack a mixture of all documents, and what they
+can't fill is packed once more, across tasks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewater.llm.common import send_small_batches
+from tidewater.llm.common import send_small_batches, written
 from tidewater.llm.tokens import encoder
 
-SCHEMA = "{key} long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+SCHEMA = "{key} long, piece int, start long, length long, ids binary, sequence_id long, offset long, underfull boolean"
+_SECOND = 1 << 62  # sequence numbers of the second round begin here
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -107,48 +111,57 @@ def trade(lengths: np.ndarray, place: np.ndarray, capacity: int, passes: int = 3
     return place
 
 
+def _placed(pieces: Iterator[tuple], capacity: int, together: int, next_id: int, key: str) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SCHEMA`` for all pieces (key, piece, start, length, ids), ``together`` at a time."""
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    while rows := list(islice(pieces, together)):
+        lengths = np.array([r[3] for r in rows], np.int64)
+        place = trade(lengths, best_fit(lengths, capacity), capacity)
+        order = np.argsort(place, kind="stable")
+        sizes, homes = lengths[order], place[order]
+        before = np.cumsum(sizes) - sizes
+        first = np.concatenate([[True], homes[1:] != homes[:-1]])
+        offset = before - np.maximum.accumulate(np.where(first, before, 0))
+        columns = [list(c) for c in zip(*(rows[i] for i in order), strict=True)]
+        ids = next_id + np.cumsum(first) - 1
+        next_id = int(ids[-1]) + 1
+        underfull = np.bincount(homes, sizes)[homes] < capacity
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)), pa.array(ids), pa.array(offset), pa.array(underfull)],
+            [key, "piece", "start", "length", "ids", "sequence_id", "offset", "underfull"])
+
+
 def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024, key: str = "doc_id",
          text: str = "text", together: int = 20_000) -> DataFrame:
     """Pieces of all documents with their ids and their place in a sequence.
 
     Each document's ids are those of its whole text (null: none) and then
-    ``end_id``.  Every task packs its own rows, ``together`` short pieces at a
-    time, so nothing is shuffled and memory does not grow with the table.
+    ``end_id``.  Documents are dealt out and ordered by hashes of their key, so that
+    neighbours of like length don't stay together.  Every task packs ``together`` pieces at a
+    time, so memory does not grow with the table.  The pieces of all sequences
+    that are still underfull then go through a second round.
     """
-
     send_small_batches(docs.sparkSession)
+    schema = SCHEMA.format(key=key)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 36
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokens = encoder(definition, end_id)
-        held: list[tuple] = []
-
-        def placed(rows: list[tuple]) -> pa.RecordBatch:
-            nonlocal next_id
-            lengths = np.array([r[3] for r in rows], np.int64)
-            place = trade(lengths, best_fit(lengths, capacity), capacity)
-            order = np.argsort(place, kind="stable")
-            sizes, homes = lengths[order], place[order]
-            before = np.cumsum(sizes) - sizes
-            first = np.concatenate([[True], homes[1:] != homes[:-1]])
-            offset = before - np.maximum.accumulate(np.where(first, before, 0))
-            columns = [list(c) for c in zip(*(rows[i] for i in order), strict=True)]
-            ids = next_id + np.cumsum(first) - 1
-            next_id = int(ids[-1]) + 1
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            return pa.RecordBatch.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)), pa.array(ids), pa.array(offset)],
-                [key, "piece", "start", "length", "ids", "sequence_id", "offset"])
-
         for batch in batches:
             encoded = (ids for part in range(0, len(batch), 256) for ids in tokens.encode(batch.column(1)[part: part + 256].to_pylist()))
             for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    held.append((doc, piece, start, length, ids[4 * start: 4 * (start + length)]))
-                if len(held) >= together:
-                    yield placed(held)
-                    held = []
-        if held:
-            yield placed(held)
-
-    return docs.select(key, text).mapInArrow(run, SCHEMA.format(key=key))
+                    yield doc, piece, start, length, ids[4 * start: 4 * (start + length)]
+
+    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _placed(encode(batches), capacity, together, TaskContext.get().partitionId() << 36, key)
+
+    def second_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        yield from _placed(pieces, capacity, together, _SECOND + (TaskContext.get().partitionId() << 36), key)
+
+    mixed = docs.select(key, text).repartition(key).sortWithinPartitions(F.xxhash64(key))
+    packed = written(mixed.mapInArrow(first_round, schema), "packed-pieces")
+    left = packed.where("underfull").select(key, "piece", "start", "length", "ids")
+    tasks = -(-left.count() * 4 // (3 * together)) or 1  # three quarters of a batch each, as hashing deals unevenly
+    again = left.repartition(tasks, F.col(key), F.col("piece")).mapInArrow(second_round, schema)
+    return packed.where("not underfull").union(again).drop("underfull")

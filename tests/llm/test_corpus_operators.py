@@ -235,6 +235,12 @@ def test_languages_on_held_out_documents(spark):
     assert language.Languages(samples).predict("12 !") == language.Languages(samples).predict(None) == ("und", 0.0)
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    texts = [("de", "licence " * 100 + "wort " * 100 + "ende " * 100), ("en", "licence " * 100 + "word " * 200)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    assert dict(language.learn(docs)) == {"de": " licence wort ende ", "en": " licence word "}
+
+
 def test_benchmark_items_are_found(spark):
     r = random.Random(9)
     words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]

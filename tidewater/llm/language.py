@@ -100,7 +100,8 @@ def learn(labelled: DataFrame, key: str = "doc_id", documents: int = 150,
     """Labelled text per language from ``labelled`` (``key``, ``text``, ``lang``).
 
     The sample is bounded: of each language the ``documents`` rows with the
-    smallest key hashes, and of each of them ``characters`` characters.  Rows
+    smallest key hashes, and of each of them about ``characters`` characters, in
+    words spread over the whole text, as many texts open with the same lines.  Rows
     without text or language teach nothing; an empty table gives no languages.
     """
     send_small_batches(labelled.sparkSession)
@@ -109,8 +110,10 @@ def learn(labelled: DataFrame, key: str = "doc_id", documents: int = 150,
             .select(key, "lang", F.row_number().over(order).alias("_place"))
             .where(F.col("_place") <= documents).collect())
     chosen = labelled.where(F.col(key).isin([r[key] for r in rows]) & F.col("lang").isNotNull())
+    step = F.greatest(F.lit(1), F.ceil(F.length("text") / characters))
+    spread = F.array_join(F.filter(F.split("text", r"\s+"), lambda word, at: at % step == 0), " ")
     samples: dict[str, dict[str, None]] = {}
-    for row in sorted(chosen.select(key, "lang", F.substring("text", 1, characters).alias("text")).collect(),
+    for row in sorted(chosen.select(key, "lang", F.substring(spread, 1, 2 * characters).alias("text")).collect(),
                       key=lambda r: (r["lang"], r[key], r["text"] or "")):
         samples.setdefault(row["lang"], {}).update(dict.fromkeys(_LETTERS.findall((row["text"] or "").lower())))
     return tuple((lang, f" {' '.join(words)} ") for lang, words in samples.items())  # phrases end with words, so each word counts once

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, language, packing, passages, quality, sharding, simhash, suffixes, token_files, tokens, url_filter
+from tidewater.llm import (
+    decontaminate, language, mixing, packing, passages, quality, resampling, sharding, simhash, suffixes, token_files, tokens, url_filter, whitening)
 from tidewater.llm.common import unsigned_hex
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table
@@ -87,3 +88,18 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the strings of 50 bytes or more that an earlier document has too."""
     found = passages.remove_repeats(read_table(spark, root, "documents"), suffixes.text_bytes(50))
     return found.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's texts, and the tenth drawn by these weights."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 main components of all distinct ones, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from each document."""
+    return mixing.taken_words(mixing.mix(read_table(spark, root, "documents"))).select("doc_id", "size", "source_size", "target", "taken")

@@ -40,3 +40,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_dir()}/odd"
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return data_dir()

@@ -31,6 +31,11 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(money(c)).cast("double")
 
 
+def cents(c: str | Column) -> Column:
+    """A double rounded half-up to cents from its shortest decimal form, as an exact decimal."""
+    return F.round(_col(c).cast("string").cast("decimal(38,12)"), 2)
+
+
 def money_avg(c: str | Column) -> Column:
     """Mean of a money column computed on exact decimals, returned as a double."""
     return F.avg(money(c)).cast("double")
@@ -102,9 +107,13 @@ def update_where(c: str | Column, mapping: Mapping[str, str]) -> Column:
     return expr.otherwise(col) if expr is not None else col
 
 
-def scale_to_int(c: str | Column, factor: float) -> Column:
-    """Multiply a number or numeric text by ``factor`` and truncate to int; bad input gives null."""
-    return F.try_multiply(_col(c).try_cast("double"), F.lit(float(factor))).try_cast("int")
+def scale_to_int(c: str | Column, factor: float, to: str = "int") -> Column:
+    """A number or numeric text times ``factor``, cut off to a whole number; null for bad input or if it doesn't fit ``to``.
+
+    Exact: both are taken as decimals of up to six places, so 10 times 1.1 is 11 and not a little less.
+    """
+    product = F.try_multiply(_col(c).try_cast("decimal(25,6)"), F.lit(str(factor)).cast("decimal(12,6)"))
+    return product.try_cast("decimal(38,6)").try_cast(to)
 
 
 def array_element(c: str | Column, index: int | Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.plans import members
 from tidewater.session import scratch_root
 from tidewater.sources.tables import Tables, is_folder, table_path
+from tidewater.streaming.current_members import follow_members
 from tidewater.streaming.members import ingest
 
 
@@ -59,8 +60,27 @@ def member_stream_ingest(spark: SparkSession, root: str, as_of: str = members.DE
     ``as_of``, so running the job again resumes the same stream instead of
     starting over.
     """
+    home = _stream_home(spark, "members", root, as_of)
+    folder, names = _message_files(spark, root)
+    return ingest(spark, folder, f"{home}/sink", f"{home}/checkpoint", name_glob=names, as_of=as_of)
+
+
+def member_current(spark: SparkSession, root: str, as_of: str = members.DEFAULT_AS_OF) -> DataFrame:
+    """One current row per member, whatever the order in which messages and repeats of them arrive.
+
+    The messages are read as a stream into stored tables, so another run only
+    works in what has arrived since.
+    """
+    folder, names = _message_files(spark, root)
+    return follow_members(spark, folder, _stream_home(spark, "current-members", root, as_of), name_glob=names, as_of=as_of)
+
+
+def _stream_home(spark: SparkSession, name: str, root: str, as_of: str) -> str:
     state = hashlib.md5(f"{root}\n{as_of}".encode()).hexdigest()[:16]
-    home = f"{scratch_root(spark).rstrip('/')}/streams/members-{state}"
+    return f"{scratch_root(spark).rstrip('/')}/streams/{name}-{state}"
+
+
+def _message_files(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and name pattern of the message table, which may be one file or a folder of part files."""
     table = table_path(root, "member_messages")
-    folder, names = (table, "*") if is_folder(spark, table) else (root, "member_messages.parquet")
-    return ingest(spark, folder, f"{home}/sink", f"{home}/checkpoint", name_glob=names, as_of=as_of)
+    return (table, "*") if is_folder(spark, table) else (root, "member_messages.parquet")

@@ -287,3 +287,23 @@ def staff_json_messages(spark: SparkSession, root: str, folder: str | None = Non
     target = run_folder(folder) if folder else job_folder(spark, "staff_messages")
     write_json_lines(_staff(spark, root), target)
     return spark.read.text(target)
+
+
+def staff_reporting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Top manager, level and team size of every employee."""
+    return staff.reporting_lines(_staff(spark, root))
+
+
+REPORTING_LINES_SQL = """
+WITH RECURSIVE up AS (
+  SELECT s.emp_id, CASE WHEN m.emp_id = s.emp_id THEN NULL ELSE m.emp_id END AS mgr_id
+  FROM staff s LEFT JOIN staff m ON s.mgr_id = m.emp_id),
+lines(emp_id, top_id, level) AS (
+  SELECT emp_id, emp_id, 0 FROM up WHERE mgr_id IS NULL
+  UNION ALL SELECT u.emp_id, l.top_id, l.level + 1 FROM up u JOIN lines l ON u.mgr_id = l.emp_id),
+above(emp_id, boss) AS (
+  SELECT emp_id, mgr_id FROM up WHERE mgr_id IS NOT NULL AND emp_id IN (SELECT emp_id FROM lines)
+  UNION ALL SELECT a.emp_id, u.mgr_id FROM above a JOIN up u ON a.boss = u.emp_id WHERE u.mgr_id IS NOT NULL)
+SELECT s.emp_id, l.top_id, l.level, CASE WHEN l.top_id IS NOT NULL THEN (SELECT COUNT(*) FROM above WHERE boss = s.emp_id) END AS team_size
+FROM staff s LEFT JOIN lines l ON s.emp_id = l.emp_id
+"""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.upsert import key_buckets, map_source, upsert_table
 from tidewater.etl.batches import apply_batches
+from tidewater.plans import staff
 from tidewater.session import scratch_root
-from tidewater.sources.catalog import replace_table
+from tidewater.sources.catalog import insert_rows, replace_table, table_exists, truncate_table
 from tidewater.sources.tables import Tables
 
 CHANGE_COLUMNS = ["emp_id", "emp_name", "salary", "department"]
@@ -87,3 +88,31 @@ SELECT emp_id, emp_name, salary, department FROM (
 UNION ALL
 SELECT emp_id, emp_name, salary, department FROM staff_updates WHERE emp_id IS NULL
 """
+
+
+def staff_history(spark: SparkSession, root: str, table: str = "staff_history") -> DataFrame:
+    """Empty the stored type 2 history and fill it again with every version of every employee."""
+    t = Tables(spark, root)
+    if table_exists(spark, table):
+        truncate_table(spark, table)
+    else:
+        empty = spark.createDataFrame([], staff.HISTORY_SCHEMA)
+        replace_table(empty, table, _home(spark, root, table), bucket_by=(key_buckets(spark), ["emp_id"]))
+    insert_rows(staff.history(t.staff, t.staff_updates), table)
+    return spark.table(table)
+
+
+HISTORY_SQL = """
+WITH steps AS (
+  SELECT emp_id, emp_name, salary, department, NULL::TIMESTAMP AS valid_from, 0 AS batch_no, 0 AS change_id FROM staff
+  UNION ALL SELECT emp_id, emp_name, salary, department, changed_at, batch_no, change_id FROM staff_updates),
+told AS (
+  SELECT *, ROW_NUMBER() OVER w AS n, LAG(emp_name) OVER w AS old_name, LAG(salary) OVER w AS old_salary, LAG(department) OVER w AS old_department
+  FROM steps WHERE emp_id IS NOT NULL WINDOW w AS (PARTITION BY emp_id ORDER BY batch_no, valid_from NULLS FIRST, change_id)),
+versions AS (
+  SELECT * FROM told WHERE n = 1 OR emp_name IS DISTINCT FROM old_name OR salary IS DISTINCT FROM old_salary
+    OR department IS DISTINCT FROM old_department)
+SELECT emp_id, emp_name, salary, department, valid_from, LEAD(valid_from) OVER w AS valid_to, LEAD(n) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY emp_id ORDER BY n)
+UNION ALL SELECT emp_id, emp_name, salary, department, valid_from, NULL, TRUE FROM steps WHERE emp_id IS NULL
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import elapsed_seconds, money, money_sum, not_equal_keep_nulls, parse_timestamp_ntz
+from tidewater.functions.columns import cents, elapsed_seconds, money, money_sum, not_equal_keep_nulls, parse_timestamp_ntz
 from tidewater.operators.relational import first_occurrence, share_of_total, single_row, top_n_per_group
 
 PRODUCT_COLUMNS = [
@@ -306,7 +306,6 @@ def export_reports(customers: DataFrame, orders: DataFrame, items: DataFrame,
 
 def seller_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Price plus shipping per seller over the order lines of known orders, each amount rounded half-up to cents first."""
-    cents = [F.round(F.col(c).cast("string").cast("decimal(38,12)"), 2) for c in ("price", "shipping_charges")]
-    lines = items.select("order_id", "seller_id", (cents[0] + cents[1]).alias("_amount")).where("_amount IS NOT NULL")
+    lines = items.select("order_id", "seller_id", (cents("price") + cents("shipping_charges")).alias("_amount")).where("_amount IS NOT NULL")
     return (lines.join(orders.select("order_id"), "order_id", "left_semi")
             .groupBy("seller_id").agg(F.sum("_amount").cast("decimal(38,2)").alias("revenue")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import classify, update_where
 from tidewater.operators import global_windows as gw
+from tidewater.operators.hierarchy import lines_of_descent
 
 # Misspellings rewritten by the department fix (wrong text -> right text).
 DEPARTMENT_FIXES = {"Enginering": "Engineering", "Finanse": "Finance"}
@@ -172,3 +173,40 @@ def union_all(staff: DataFrame, updates: DataFrame) -> DataFrame:
 def union_distinct(staff: DataFrame, updates: DataFrame) -> DataFrame:
     """The stacked staff and change rows without exact duplicates."""
     return union_all(staff, updates).distinct()
+
+
+def reporting_lines(staff: DataFrame) -> DataFrame:
+    """Top manager, levels below the top and size of the team underneath, for every employee.
+
+    All three are null for employees in a loop of managers and for those below them.
+    """
+    lines = lines_of_descent(staff, "emp_id", "mgr_id")
+    return lines.select("emp_id", F.col("root").alias("top_id"), F.col("depth").alias("level"), F.col("descendants").alias("team_size"))
+
+
+HISTORY_SCHEMA = ("emp_id bigint, emp_name string, salary bigint, department string, "
+                  "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+
+
+def history(staff: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of an employee's name, salary and department with the time it held (type 2 history).
+
+    An employee starts as in ``staff``, without a start time, or with the
+    first change.  A change that changes nothing makes no version.  A change
+    without an employee id is a version of its own that stays current.
+    """
+    state = ["emp_name", "salary", "department"]
+    place = F.struct("batch_no", "changed_at", "change_id")
+    changed = changes.select("emp_id", *state, F.col("changed_at").cast("timestamp_ntz").alias("valid_from"), place.alias("_place"))
+    start = staff.select("emp_id", *state, F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast(changed.schema["_place"].dataType).alias("_place"))
+    rows = start.unionByName(changed)
+    in_order = Window.partitionBy("emp_id").orderBy(F.asc_nulls_first("_place"))
+    now = F.struct(*state)
+    versions = (rows.where("emp_id IS NOT NULL")
+                .withColumn("_before", F.lag(now).over(in_order))
+                .where(F.col("_before").isNull() | ~now.eqNullSafe(F.col("_before")))
+                .withColumn("valid_to", F.lead("valid_from").over(in_order))
+                .withColumn("is_current", F.lead(F.lit(True)).over(in_order).isNull()))
+    nobodys = rows.where("emp_id IS NULL").withColumns({"valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)})
+    columns = ["emp_id", *state, "valid_from", "valid_to", "is_current"]
+    return versions.select(*columns).unionByName(nobodys.select(*columns))

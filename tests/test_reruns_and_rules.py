@@ -40,9 +40,15 @@ def test_cleaning_impact_of_an_empty_table_is_zero(spark, sf0001):
 
 
 def test_reruns_into_one_folder_return_the_same_rows(spark, sf0001, tmp_path):
-    for job in (staff.staff_csv_round_trip, staff.staff_json_messages):
-        first, second = (sorted(map(str, job(spark, sf0001, str(tmp_path / job.__name__)).collect())) for _ in range(2))
-        assert first == second and len(first) == read_table(spark, sf0001, "staff").count()
+    table, messages = str(tmp_path / "table"), str(tmp_path / "messages")
+    n = read_table(spark, sf0001, "staff").count()
+    first, second = (sorted(map(str, staff.staff_csv_round_trip(spark, sf0001, table, mode="overwrite").collect())) for _ in range(2))
+    assert first == second and len(first) == n == spark.read.csv(table, header=True).count()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        staff.staff_csv_round_trip(spark, sf0001, table)
+    for runs in (1, 2):
+        sent = sorted(r.value for r in staff.staff_json_messages(spark, sf0001, messages).collect())
+        assert len(sent) == n and sorted(r.value for r in spark.read.text(messages).collect()) == sorted(sent * runs)
 
 
 def test_stream_reads_folders_and_respects_the_date(spark, sf0001, tmp_path):

@@ -52,10 +52,12 @@ def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001,
     for name, rows in first.items():
         assert spark.table(f"export_{name}").count() == rows
         assert current_location(spark, f"export_{name}").startswith(f"file:{out}/")
-    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out).collect()}
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        shop.shop_report_export(spark, sf001, out=out)
+    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out, mode="overwrite").collect()}
     assert first == again and len(first) == 13
     for name, rows in again.items():
-        assert spark.table(f"export_{name}").count() == rows
+        assert spark.table(f"export_{name}").count() == rows == spark.read.csv(f"{out}/{name}", header=True).count()
     con = duck(sf001)
     assert first["shop_category_payments"] == con.execute(
         f"SELECT COUNT(*) FROM ({shop.CATEGORY_PAYMENTS_SQL})").fetchone()[0]

@@ -191,3 +191,40 @@ SELECT customer_reference_id, item_purchased, d AS purchase_date, purchase_amoun
 FROM ({CLEAN_SQL})
 WINDOW w AS (ORDER BY d ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def retail_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend scores of every customer."""
+    return retail.customer_segments(_sales(spark, root))
+
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH customers AS (
+  SELECT customer_reference_id, MAX(d) AS last_purchase, COUNT(*) AS purchases,
+         SUM(CAST(CAST(CAST(purchase_amount_usd AS VARCHAR) AS DECIMAL(30,12)) AS DECIMAL(30,2)))::DECIMAL(38,2) AS total_spend
+  FROM ({CLEAN_SQL}) GROUP BY customer_reference_id),
+scored AS (
+  SELECT *, (1 + 5 * (RANK() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // COUNT(*) OVER ())::INT AS recency_score,
+         (1 + 5 * (RANK() OVER (ORDER BY purchases) - 1) // COUNT(*) OVER ())::INT AS frequency_score,
+         (1 + 5 * (RANK() OVER (ORDER BY total_spend) - 1) // COUNT(*) OVER ())::INT AS spend_score
+  FROM customers)
+SELECT *, recency_score::VARCHAR || frequency_score::VARCHAR || spend_score::VARCHAR AS segment FROM scored
+"""
+
+
+def retail_item_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue of each item with its previous month, year to date and share."""
+    return retail.item_trend(_sales(spark, root))
+
+
+ITEM_TREND_SQL = f"""
+WITH months AS (
+  SELECT item_purchased, year, month, SUM(CAST(purchase_amount_usd AS DECIMAL(22,4))) AS a
+  FROM ({CLEAN_SQL}) WHERE d IS NOT NULL GROUP BY ALL)
+SELECT item_purchased, year, month, a::DOUBLE AS sales_amount,
+       (SELECT e.a FROM months e WHERE e.item_purchased = m.item_purchased AND (e.year, e.month) < (m.year, m.month)
+        ORDER BY e.year DESC, e.month DESC LIMIT 1)::DOUBLE AS previous_amount,
+       (SELECT SUM(e.a) FROM months e WHERE e.item_purchased = m.item_purchased AND e.year = m.year AND e.month <= m.month)::DOUBLE AS year_to_date_amount,
+       100 * a::DOUBLE / NULLIF((SELECT SUM(e.a) FROM months e WHERE e.item_purchased = m.item_purchased), 0)::DOUBLE AS share_percent
+FROM months m
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import shop
-from tidewater.session import job_folder, run_folder
+from tidewater.session import job_folder
 from tidewater.sources.catalog import point_table
 from tidewater.sources.files import write_csv, write_parquet
 from tidewater.sources.tables import Tables
@@ -366,27 +366,28 @@ def shop_order_items_repartition(spark: SparkSession, root: str, n: int = 16, sh
 ORDER_ITEMS_REPARTITION_SQL = "SELECT * FROM shop_order_items"
 
 
-def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
+def shop_report_export(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists",
                        parallel_writes: int = 4, register: bool = True) -> DataFrame:
     """Write the thirteen shop reports as CSV folders and return the manifest (report, rows).
 
-    Each run writes into a fresh folder (inside ``out`` when given) and, with ``register``, points the catalog table
-    ``export_<report>`` at the new CSV folder: a rerun replaces what the
-    tables show without deleting or appending to earlier files.  Row counts
+    Each report goes to its own folder ``<out>/<report>``.  Existing ones are
+    an error unless ``mode="overwrite"`` replaces them; nothing else in
+    ``out`` is touched.  Without ``out`` each run writes a fresh folder.  With
+    ``register`` the catalog tables ``export_<report>`` show the new files.  Row counts
     are observed while each report is written, so every report is computed
     exactly once.  Up to ``parallel_writes`` reports are written at the same
     time, as separate Spark jobs, so small reports do not leave the cluster
     idle.
     """
     t = Tables(spark, root)
-    target = run_folder(out) if out else job_folder(spark, "shop_reports")
+    target = out.rstrip("/") if out else job_folder(spark, "shop_reports")
     reports = shop.export_reports(t.shop_customers, t.shop_orders, t.shop_order_items,
                                   t.ordered("shop_products"), t.shop_payments)
 
     def export(name: str) -> tuple[str, int]:
         observation = Observation(name)
         observed = reports[name].observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_csv(observed, f"{target}/{name}", header=True)
+        write_csv(observed, f"{target}/{name}", header=True, mode=mode)
         if register:
             point_table(spark, f"export_{name}", f"{target}/{name}", source="csv",
                         schema=reports[name].schema, header="true")

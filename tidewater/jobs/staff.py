@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import staff
 from tidewater.plans.schemas import STAFF_SCHEMA, enforce_schema
-from tidewater.session import job_folder, run_folder, scratch_root
+from tidewater.session import job_folder, scratch_root
 from tidewater.sources.catalog import replace_table
-from tidewater.sources.files import read_csv_inferred, write_csv, write_json_lines
+from tidewater.sources.files import read_csv_inferred, to_json_text, write_csv, write_json_lines
 from tidewater.sources.tables import Tables
 
 
@@ -263,14 +263,14 @@ SELECT * FROM staff WHERE emp_id IS NOT NULL AND emp_name IS NOT NULL AND email
 """
 
 
-def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write staff as CSV with a header and read it back with detected types.
 
-    Each run writes a fresh folder, inside ``path`` when given, and reads that
-    one; earlier runs' files are left alone.
+    An existing ``path`` is an error unless ``mode="overwrite"`` replaces it.
+    Without ``path`` a fresh folder under the scratch root is used.
     """
-    target = run_folder(path) if path else job_folder(spark, "staff_csv")
-    write_csv(_staff(spark, root), target, header=True)
+    target = path or job_folder(spark, "staff_csv")
+    write_csv(_staff(spark, root), target, header=True, mode=mode)
     back = read_csv_inferred(spark, target).select(
         *[F.col(f.name).cast(f.dataType) for f in STAFF_SCHEMA.fields])
     return back
@@ -280,13 +280,13 @@ CSV_ROUND_TRIP_SQL = "SELECT * FROM staff"
 
 
 def staff_json_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write one JSON message per staff row as text lines and return this run's messages.
+    """Append one JSON message per staff row to the text files in ``folder`` and return this run's messages.
 
-    Each run adds a folder of its own to ``folder`` when given.
+    Without ``folder`` a fresh one under the scratch root is used.
     """
-    target = run_folder(folder) if folder else job_folder(spark, "staff_messages")
-    write_json_lines(_staff(spark, root), target)
-    return spark.read.text(target)
+    people = _staff(spark, root)
+    write_json_lines(people, folder or job_folder(spark, "staff_messages"))
+    return to_json_text(people)
 
 
 def staff_reporting_lines(spark: SparkSession, root: str) -> DataFrame:

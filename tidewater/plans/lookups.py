@@ -15,12 +15,12 @@ def embedding_component(embeddings: DataFrame, i: int = 0) -> DataFrame:
     return embeddings.select("vec_id", array_element("embedding", i).alias("component"))
 
 
-def json_int_value(text_col: str, key: str):
-    """Integer stored under ``key`` of a JSON object text; null for a missing key, a non-integer or bad text.
+def json_int_value(parsed: str, key: str):
+    """Integer stored under ``key`` of a parsed JSON object; null for a missing key, a non-integer or anything but an object.
 
     Only the looked-up value must be an integer: other keys may hold anything.
     """
-    v = parse_single_json(F.col(text_col))
+    v = F.col(parsed)
     path = "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
     kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
@@ -29,4 +29,5 @@ def json_int_value(text_col: str, key: str):
 
 def event_prop_value(events: DataFrame, key: str = "k") -> DataFrame:
     """Each event's id and the integer stored under ``key`` in its JSON properties."""
-    return events.select("event_id", json_int_value("props", key).alias("prop_value"))
+    parsed = events.select("event_id", parse_single_json(F.col("props")).alias("_props"))  # a column of its own is parsed once
+    return parsed.select("event_id", json_int_value("_props", key).alias("prop_value"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import format_amount, money, money_sum
-from tidewater.operators.global_windows import running_totals_by_key
+from tidewater.functions.columns import cents, format_amount, money, money_sum
+from tidewater.operators.global_windows import ranks, running_totals_by_key
 from tidewater.sources.views import sql_over_views
 
 DATE_FORMAT = "dd-MM-yyyy"
@@ -142,7 +142,7 @@ def average_spend(sales: DataFrame) -> DataFrame:
 AVERAGE_SPEND_QUERY = """
 SELECT customer_reference_id,
        CAST(ROUND(AVG(CAST(purchase_amount_usd AS DECIMAL(22,4))), 2) AS DOUBLE) AS average_spend
-FROM cleaned_sales
+FROM {cleaned_sales}
 GROUP BY customer_reference_id
 ORDER BY 2 DESC
 """
@@ -163,3 +163,42 @@ def running_revenue(sales: DataFrame) -> DataFrame:
                                purchase_date().alias("purchase_date"), "purchase_amount_usd")
     return running_totals_by_key(rows, "purchase_date", "purchase_amount_usd",
                                  total_col="running_total", avg_col="running_average", exact_money=True)
+
+
+def customer_segments(sales: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought.
+
+    A score follows from the share of customers with a strictly lower value.
+    How many there are is counted over the distinct values in range buckets,
+    so no task sees all customers.
+    """
+    customers = clean(sales).groupBy("customer_reference_id").agg(
+        F.max(purchase_date()).alias("last_purchase"), F.count("*").alias("purchases"),
+        F.sum(cents("purchase_amount_usd")).cast("decimal(38,2)").alias("total_spend"))
+    scores = {"last_purchase": "recency_score", "purchases": "frequency_score", "total_spend": "spend_score"}
+    everyone, out = customers.agg(F.count("*")).scalar(), customers
+    for measure, score in scores.items():
+        out = ranks(out, measure, descending=False, nulls_last=False, rank_col="_rank", dense_col=None)
+        out = out.withColumn(score, (1 + F.floor(5 * (F.col("_rank") - 1) / everyone)).cast("int")).drop("_rank")
+    return out.select(*customers.columns, *scores.values(), F.concat(*[F.col(c).cast("string") for c in scores.values()]).alias("segment"))
+
+
+ITEM_TREND_QUERY = """
+WITH months AS (
+  SELECT item_purchased, year, month, SUM(CAST(purchase_amount_usd AS DECIMAL(22,4))) AS amount
+  FROM {dated_sales} WHERE year IS NOT NULL AND month IS NOT NULL
+  GROUP BY item_purchased, year, month)
+SELECT item_purchased, year, month, CAST(amount AS DOUBLE) AS sales_amount,
+       CAST(LAG(amount) OVER (PARTITION BY item_purchased ORDER BY year, month) AS DOUBLE) AS previous_amount,
+       CAST(SUM(amount) OVER (PARTITION BY item_purchased, year ORDER BY month) AS DOUBLE) AS year_to_date_amount,
+       100 * CAST(amount AS DOUBLE) / NULLIF(CAST(SUM(amount) OVER (PARTITION BY item_purchased) AS DOUBLE), 0) AS share_percent
+FROM months
+"""
+
+
+def item_trend(sales: DataFrame) -> DataFrame:
+    """Monthly revenue of each item beside its previous month, year to date and share of the item's whole revenue, in Spark SQL.
+
+    The windows run over monthly sums: an item has as many rows as it has months with a sale.
+    """
+    return sql_over_views(sales.sparkSession, ITEM_TREND_QUERY, dated_sales=clean_with_date_parts(sales))

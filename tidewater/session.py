@@ -70,11 +70,6 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def run_folder(parent: str) -> str:
-    """A folder for one run inside a caller's folder, whose earlier contents stay."""
-    return f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own file calls can use the path."""
     if path.startswith("file://"):

@@ -1,4 +1,4 @@
-"""Running Spark SQL over DataFrames registered as temporary views."""
+"""Running Spark SQL over DataFrames."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Register each frame as a temporary view under its keyword name and run ``query``.
+    """Run ``query``, which names each frame in braces: ``SELECT * FROM {sales}``.
 
-    The views are lazy plans: the SQL is optimized together with them, as if
-    it had been written with the DataFrame API.
+    Spark gives every frame a temporary view under a name of its own for the
+    time of the call, so views of the session stay as they are.  The SQL is
+    optimized together with the frames' plans.
     """
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query)
+    return spark.sql(query, **frames)

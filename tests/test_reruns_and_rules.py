@@ -67,8 +67,8 @@ def test_one_file_per_bucket(spark, tmp_path):
 
 def test_missing_commit_log_is_empty_and_a_damaged_one_an_error(spark, tmp_path):
     assert committed(spark, str(tmp_path)) == []
-    os.makedirs(tmp_path / "_commits")
-    (tmp_path / "_commits/part-0.parquet").write_text("made up for the test: not a Parquet file")
+    os.makedirs(tmp_path / "_changes")
+    (tmp_path / "_changes/part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception):
         committed(spark, str(tmp_path))
 

@@ -10,6 +10,7 @@ from table_comparison import assert_same_bag, duck
 from tidewater.jobs import members as member_jobs
 from tidewater.jobs import upserts
 from tidewater.operators.upsert import AmbiguousUpsertError, merge
+from tidewater.etl import batches
 from tidewater.etl.batches import apply_batches, committed
 from tidewater.plans import members
 from tidewater.sources.tables import read_table
@@ -69,18 +70,37 @@ def test_batches_resume_after_a_stop(spark, sf001, tmp_path):
     changes = read_table(spark, sf001, "staff_updates")
     cols = upserts.CHANGE_COLUMNS
     loc = str(tmp_path / "resumed")
-    apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, ["emp_id"], "t_resumed", loc, stop_after=4)
-    assert [b for b, _ in committed(spark, loc)] == [1, 2, 3, 4]
-    resumed = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, ["emp_id"], "t_resumed", loc)
-    straight = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, ["emp_id"], "t_straight",
+    apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, "emp_id", "t_resumed", loc, stop_after=4)
+    assert committed(spark, loc) == [1, 2, 3, 4]
+    resumed = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, "emp_id", "t_resumed", loc)
+    straight = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, "emp_id", "t_straight",
                              str(tmp_path / "straight"))
     assert resumed.exceptAll(straight).count() == 0 and straight.exceptAll(resumed).count() == 0
     assert len(committed(spark, loc)) == len({r.batch_no for r in changes.select("batch_no").collect()})
     # A rerun applies nothing twice.
-    again = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, ["emp_id"], "t_resumed", loc)
+    again = apply_batches(spark, changes, "batch_no", cols, upserts.CHANGE_SCHEMA, "emp_id", "t_resumed", loc)
     assert again.count() == straight.count()
 
 
+def test_a_batch_rewrites_only_the_parts_that_hold_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "key_buckets", lambda _: 16)
+    tables = batches.stored_table(spark, "t", str(tmp_path), "id", SCHEMA)
+    batches.store(tables, "t", spark.range(1000).selectExpr("id", "'x' AS name", "id AS salary"), 0)
+    before = {p for p in tmp_path.rglob("part-*.parquet") if p.parent.parent.name.startswith("t-")}
+    batches.upsert(tables, "t", spark.createDataFrame([(7, "y", 1)], SCHEMA), 1)
+    new = {p for p in tmp_path.rglob("part-*.parquet") if p.parent.parent.name.startswith("t-")} - before
+    assert len(before) == 16 and len(new) == 1
+    rows = tables.read("t").collect()
+    assert len(rows) == 1000 and [tuple(r) for r in rows if r.id == 7] == [(7, "y", 1)]
+    with pytest.raises(Exception, match="several source rows"):
+        batches.upsert(tables, "t", spark.createDataFrame([(7, "a", 1), (7, "b", 1)], SCHEMA), 2)
+    assert sorted(map(str, tables.read("t").collect())) == sorted(map(str, rows)) and committed(spark, str(tmp_path)) == [0, 1]
+    # A batch with a lower number that comes later still takes effect last.
+    batches.upsert(tables, "t", spark.createDataFrame([(7, "z", 2), (None, "n", 3)], SCHEMA), -5)
+    again = batches.stored_table(spark, "t", str(tmp_path), "id", SCHEMA).read("t")
+    assert again.where("id = 7").first().name == "z" and again.count() == 1001
+
+
 def test_replaying_an_old_batch_restores_its_values(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     changes = read_table(spark, sf001, "staff_updates")

@@ -1,81 +1,58 @@
-"""Applying change batches in order to a stored table, resumably.
+"""Type 1 upserts into stored tables, a change batch at a time and resumably.
 
-The table lives under ``location``:
-
-    <location>/v-<id>/        one folder per committed version
-    <location>/_commits/      one small Parquet record per applied batch:
-                              (batch, version folder)
-
-A batch counts as applied once its commit record exists; the record is
-written only after the new version folder is complete.  A rerun reads the
-records, reopens the last committed version and applies only the later
-batches, so a stop at any point neither loses nor repeats a batch.  Each
-version is read back from its folder, which also cuts the plan lineage
-between batches.
+A table is kept in parts (``sources.parts``).  A batch reads and rewrites only
+the parts that hold its keys, so its cost follows the batch and not the table.
+It counts as applied once it is recorded, which is the last step.  A stop at
+any point neither loses nor repeats a batch, and a batch that is refused leaves
+the table as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.upsert import key_buckets, upsert_version
-from tidewater.sources.catalog import point_table, replace_table
+from tidewater.operators.upsert import key_buckets, merge
+from tidewater.sources.parts import PartedTables
+
+
+def committed(spark: SparkSession, location: str) -> list[int]:
+    """Numbers of the applied batches in ascending order."""
+    return PartedTables(spark, location, {}, {}, 1).changes()
+
 
-COMMITS = "_commits"
+def stored_table(spark: SparkSession, table: str, location: str, key: str, schema: str) -> PartedTables:
+    """The table of that name under ``location``, parted by ``key``."""
+    return PartedTables(spark, location, {table: key}, {table: schema}, key_buckets(spark))
 
 
-def committed(spark: SparkSession, location: str) -> list[tuple[int, str]]:
-    """(batch, version folder) of every applied batch, in batch order."""
-    path = f"{location.rstrip('/')}/{COMMITS}"
-    try:
-        records = spark.read.parquet(path).collect()
-    except AnalysisException as err:  # nothing applied yet; a lost or damaged record is an error
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted((int(r.batch), r.version) for r in records)
+def store(tables: PartedTables, table: str, rows: DataFrame, change: int) -> None:
+    """Replace all that ``table`` holds."""
+    tables.record(change, {table: (tables.write(table, rows), range(tables.parts))})
 
 
-def _commit(spark: SparkSession, location: str, batch: int, version: str) -> None:
-    record = spark.createDataFrame([(batch, version)], "batch int, version string")
-    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{COMMITS}")
+def upsert(tables: PartedTables, table: str, source: DataFrame, change: int) -> None:
+    """Merge ``source`` into ``table`` by its key; see ``operators.upsert`` for the rules."""
+    key = tables.keys[table]
+    touched = tables.touched(source.select(key))
+    merged = merge(tables.read(table, touched), source, [key])
+    tables.record(change, {table: (tables.write(table, merged), touched)})
 
 
-def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, columns: Sequence[str],
-                  schema: str, keys: Sequence[str], table: str, location: str,
-                  stop_after: int | None = None) -> DataFrame:
-    """Apply every batch of ``changes`` in ascending ``batch_col`` order as type 1 upserts.
+def apply_batches(spark: SparkSession, changes: DataFrame, batch_col: str, columns: Sequence[str], schema: str, key: str,
+                  table: str, location: str, stop_after: int | None = None) -> DataFrame:
+    """Apply every batch of ``changes`` that isn't yet, in ascending ``batch_col`` order.
 
-    Starts from an empty table of ``schema`` when nothing is committed yet.
-    ``stop_after`` stops after that many newly applied batches (to resume
-    later).  Returns the stored table.
+    The table starts empty.  ``stop_after`` stops after that many newly
+    applied batches (to resume later).  Returns the stored table.
     """
-    done = committed(spark, location)
-    layout = (key_buckets(spark), list(keys))
-    if done:
-        point_table(spark, table, done[-1][1], schema=spark.createDataFrame([], schema).schema, bucket_by=layout)
-    else:
-        replace_table(spark.createDataFrame([], schema), table, location, bucket_by=layout)
-    applied = {b for b, _ in done}
+    tables = stored_table(spark, table, location, key, schema)
+    applied = set(tables.changes())
     # The batch numbers are a handful of small ints: the list of them is the
     # only thing brought to the driver.
     batches = sorted(r[0] for r in changes.select(batch_col).distinct().collect() if r[0] is not None)
-    newly = 0
-    for b in batches:
-        if b in applied:
-            continue
-        if stop_after is not None and newly >= stop_after:
-            break
-        source = changes.where(F.col(batch_col) == F.lit(b)).select(*columns)
-        # The stored table is read back from its committed folder for every
-        # batch, which also keeps each batch's plan short.
-        stored = spark.table(table)
-        version = upsert_version(stored, source, keys, location)
-        point_table(spark, table, version, schema=stored.schema, bucket_by=layout)
-        _commit(spark, location, b, version)
-        newly += 1
-    return spark.table(table)
+    for batch in [b for b in batches if b not in applied][:stop_after]:
+        upsert(tables, table, changes.where(F.col(batch_col) == F.lit(batch)).select(*columns), batch)
+    return tables.read(table)

@@ -7,8 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.upsert import key_buckets, map_source, upsert_table
-from tidewater.etl.batches import apply_batches
+from tidewater.etl.batches import apply_batches, store, stored_table, upsert
+from tidewater.operators.upsert import key_buckets, map_source
 from tidewater.plans import staff
 from tidewater.session import scratch_root
 from tidewater.sources.catalog import insert_rows, replace_table, table_exists, truncate_table
@@ -16,6 +16,8 @@ from tidewater.sources.tables import Tables
 
 CHANGE_COLUMNS = ["emp_id", "emp_name", "salary", "department"]
 CHANGE_SCHEMA = "emp_id bigint, emp_name string, salary bigint, department string"
+STAFF_COLUMNS = ("emp_id bigint, emp_name string, age int, email string, salary bigint, department string, "
+                 "mgr_id bigint, location string")
 
 
 def _home(spark: SparkSession, root: str, name: str) -> str:
@@ -27,13 +29,18 @@ def _batch(updates: DataFrame, batch: int) -> DataFrame:
     return updates.where(F.col("batch_no") == F.lit(batch)).select(*CHANGE_COLUMNS)
 
 
+def _upserted(people: DataFrame, source: DataFrame, schema: str, table: str, location: str) -> DataFrame:
+    """Store ``people`` as the table and merge one batch into it."""
+    tables = stored_table(people.sparkSession, table, location, "emp_id", schema)
+    store(tables, table, people, tables.place + 1)
+    upsert(tables, table, source, tables.place + 1)
+    return tables.read(table)
+
+
 def staff_upsert(spark: SparkSession, root: str, batch: int = 1, table: str = "staff_current") -> DataFrame:
     """Store the staff table (four columns), apply one change batch and commit the new version."""
     t = Tables(spark, root)
-    location = _home(spark, root, table)
-    layout = (key_buckets(spark), ["emp_id"])
-    stored = replace_table(t.staff.select(*CHANGE_COLUMNS), table, location, bucket_by=layout)
-    return upsert_table(stored, _batch(t.staff_updates, batch), ["emp_id"], table, location)
+    return _upserted(t.staff.select(*CHANGE_COLUMNS), _batch(t.staff_updates, batch), CHANGE_SCHEMA, table, _home(spark, root, table))
 
 
 UPSERT_SQL = """
@@ -52,11 +59,9 @@ def staff_upsert_mapped(spark: SparkSession, root: str, batch: int = 1,
                         table: str = "staff_full_current") -> DataFrame:
     """Upsert one change batch into the full staff table, touching only the mapped columns."""
     t = Tables(spark, root)
-    location = _home(spark, root, table)
-    stored = replace_table(t.staff, table, location, bucket_by=(key_buckets(spark), ["emp_id"]))
     mapping = {"emp_id": "emp_id", "emp_name": "emp_name", "salary": "salary", "department": "department"}
     source = map_source(t.staff_updates.where(F.col("batch_no") == F.lit(batch)), mapping)
-    return upsert_table(stored, source, ["emp_id"], table, location)
+    return _upserted(t.staff, source, STAFF_COLUMNS, table, _home(spark, root, table))
 
 
 UPSERT_MAPPED_SQL = """
@@ -78,7 +83,7 @@ def staff_upsert_batches(spark: SparkSession, root: str, table: str = "staff_fro
     """Build the employee table from empty by applying every change batch in order; resumable."""
     t = Tables(spark, root)
     where = location or _home(spark, root, table)
-    return apply_batches(spark, t.staff_updates, "batch_no", CHANGE_COLUMNS, CHANGE_SCHEMA, ["emp_id"], table, where)
+    return apply_batches(spark, t.staff_updates, "batch_no", CHANGE_COLUMNS, CHANGE_SCHEMA, "emp_id", table, where)
 
 
 UPSERT_BATCHES_SQL = """

@@ -12,8 +12,7 @@ Semantics follow SQL MERGE with an unconditional update and insert:
 
 The merge is a left join of the target to the source (at most one source row
 per key, so the join never multiplies target rows) plus the unmatched source
-rows.  Stored tables are versioned: every applied change writes a new
-folder, then the catalog table is pointed at it (see ``sources.catalog``).
+rows.  ``etl.batches`` applies it to stored tables.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.catalog import replace_table, write_version
-
 
 class AmbiguousUpsertError(ValueError):
     """Several source rows match the same target row."""
@@ -108,19 +105,3 @@ def key_buckets(spark) -> int:
     """Bucket count of stored upsert tables: ``tidewater.upsert.buckets``, else the shuffle partition count."""
     value = spark.conf.get("tidewater.upsert.buckets", None) or spark.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(value))
-
-
-def upsert_table(table: DataFrame, source: DataFrame, keys: Sequence[str], name: str, location: str) -> DataFrame:
-    """Merge ``source`` into a stored table and commit the result as its new, key-bucketed version.
-
-    Stored bucketed by the keys, the target is read already partitioned for
-    the merge's joins: only the change batch is shuffled.
-    """
-    spark = table.sparkSession
-    return replace_table(merge(table, source, keys), name, location, bucket_by=(key_buckets(spark), list(keys)))
-
-
-def upsert_version(table: DataFrame, source: DataFrame, keys: Sequence[str], location: str) -> str:
-    """Write the merged table as a new key-bucketed version folder and return it (no catalog change)."""
-    spark = table.sparkSession
-    return write_version(merge(table, source, keys), location, bucket_by=(key_buckets(spark), list(keys)))

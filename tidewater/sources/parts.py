@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART = "part"
-_RECORD = "change long, parts int, table string, part int, folder string"
+_RECORD = "change long, place int, parts int, table string, part int, folder string"
 
 
 class PartedTables:
@@ -30,8 +30,9 @@ class PartedTables:
 
     def __init__(self, spark: SparkSession, home: str, keys: Mapping[str, str], schemas: Mapping[str, str], parts: int):
         self.spark, self.home, self.keys, self.schemas = spark, home.rstrip("/"), dict(keys), dict(schemas)
-        first = self._records().agg(F.max("parts")).first()[0]
-        self.parts = first or parts  # a stored table keeps its number of parts
+        stored, place = self._records().agg(F.max("parts"), F.max("place")).first()
+        self.parts = stored or parts  # a stored table keeps its number of parts
+        self.place = -1 if place is None else place  # changes count in the order in which they were made
 
     def _records(self) -> DataFrame:
         try:
@@ -58,7 +59,7 @@ class PartedTables:
         records = self._records().where(F.col("table") == table)
         if parts is not None:
             records = records.where(F.col("part").isin(sorted(parts)))
-        latest = records.groupBy("part").agg(F.max_by("folder", "change").alias("folder")).where("folder IS NOT NULL").collect()
+        latest = records.groupBy("part").agg(F.max_by("folder", "place").alias("folder")).where("folder IS NOT NULL").collect()
         if not latest:
             return self.spark.createDataFrame([], self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*[f"{r.folder}/{PART}={r.part}" for r in latest])
@@ -83,6 +84,7 @@ class PartedTables:
         for table, (folder, parts) in written.items():
             files = self.spark.read.schema(self.schemas[table]).parquet(folder).inputFiles()
             filled = {int(n) for f in files for n in re.findall(rf"/{PART}=(\d+)/", f)}
-            rows += [(change, self.parts, table, part, folder if part in filled else None) for part in sorted({*parts, *filled})]
-        rows = rows or [(change, self.parts, None, None, None)]
+            rows += [(change, self.place + 1, self.parts, table, part, folder if part in filled else None) for part in sorted({*parts, *filled})]
+        rows = rows or [(change, self.place + 1, self.parts, None, None, None)]
         self.spark.createDataFrame(rows, _RECORD).coalesce(1).write.mode("append").parquet(f"{self.home}/_changes")
+        self.place += 1

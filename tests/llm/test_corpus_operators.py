@@ -291,6 +291,31 @@ def test_long_items_are_found(spark):
     assert found_items(spark, texts, items) == {(3, 0), (4, 0), (5, 1)}
 
 
+def test_items_in_a_text_of_several_megabytes_are_found(spark):
+    prose = made_up_words(9)
+    items, long = [prose(50) for _ in range(300)], prose(400_000)
+    cuts = [0, decontaminate._WORDS - 25, 2 * decontaminate._WORDS - 8, 3 * decontaminate._WORDS, len(long) - 50]
+    for i, at in enumerate(cuts):
+        loose = items[i] if i % 2 else [w for k, w in enumerate(items[i]) if k % 4 != 3] + prose(12)
+        long[at: at + len(loose)] = loose
+    texts = [long, prose(300), [], [*prose(40), *items[9], *prose(9)]]
+    assert found_items(spark, texts, items) == {(0, i) for i in range(len(cuts))} | {(3, 9)}
+
+
+def test_shared_words_are_counted_like_by_hand():
+    r = np.random.default_rng(3)
+    telling, parts = np.append(r.random(40) < 0.7, False), [r.integers(0, 40, 9) for _ in range(12)]
+    term = np.flatnonzero(telling)[r.integers(0, telling.sum(), 200)]
+    half = np.sort(r.integers(0, 15, 200))
+    before = np.where(np.arange(15) % 4 > 0, np.arange(15) - 1, -1)
+    got = decontaminate.Holders(parts, telling).shared(term, half, before)
+    want = Counter()
+    for t, h in zip(term.tolist(), half.tolist(), strict=True):
+        for p in [h, before[h]] if before[h] >= 0 else [h]:
+            want.update((int(p), i) for i, part in enumerate(parts) if t in part)
+    assert {(int(p), int(i)): int(n) for p, i, n in zip(*got, strict=True)} == dict(want)
+
+
 def test_items_are_found_without_their_ending(spark):
     prose = made_up_words(8)
     items, texts = [prose(40), prose(30)], [prose(200) for _ in range(60)]
@@ -317,3 +342,28 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path, rows, docs):
         assert current.columns == docs.columns and 40 < current.count() <= before.count()
     assert 5000 not in {r.doc_id for r in current.collect()}
     assert corpus_pipeline.STAGES[-1][1](spark, current, str(tmp_path)).count() >= current.count()
+
+
+def test_equal_hosts_are_not_blocked_and_a_bad_one_is(spark):
+    r = random.Random(2)
+    for rate, hosts, size in ((0.4, 1500, 3), (0.6, 20, 200), (0.1, 300, 20)):
+        rows = [(f"h{h}", r.random() < rate) for h in range(hosts) for _ in range(size)]
+        same = spark.createDataFrame(rows, "host string, failed boolean")
+        assert quality.failing_hosts(same, "host", "failed").count() <= hosts // 100
+        worse = spark.createDataFrame(rows + [("bad", i % 50 > 0) for i in range(400)], "host string, failed boolean")
+        assert [x.host for x in quality.failing_hosts(worse, "host", "failed").collect()].count("bad") == 1
+
+
+def test_a_url_pattern_of_many_words_gives_few_rules(spark):
+    words = [f"/word{i}" for i in range(30)]
+    bad = [([".shop", *words, f"/page{i}"], True) for i in range(40)]
+    good = [([".shop", *(w for k, w in enumerate(words) if k != i % 30), f"/other{i}"], False) for i in range(600)]
+    rules = [set(x.tokens) for x in url_filter.mine_rules(spark.createDataFrame(bad + good, "tokens array<string>, bad boolean")).collect()]
+    assert 1 <= len(rules) <= 5 and all(set(words) <= rule for rule in rules)
+
+
+def test_number_signs_are_no_letters(spark):
+    labelled = spark.createDataFrame([(1, "some words here", "en")], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([("½ ²",), ("½ a",), ("12 _",), (None,), ("",)], "text string")
+    found = texts.select(language.identify(F.col("text"), language.learn(labelled)).alias("found")).select("found.lang")
+    assert [x.lang for x in found.collect()] == ["und", "en", "und", "und", "und"]

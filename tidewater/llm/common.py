@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,14 +24,19 @@ def kept(key: object, make: Callable[[], object]):
     next one's table takes the place of the last.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        release()
         _KEPT[key] = make()
     return _KEPT[key]
 
 
 def release() -> None:
-    """Free the last operator's lookup table in a worker that needs none itself."""
-    _KEPT.clear()
+    """Free the last operator's lookup table in a worker, and give unused memory back to the machine."""
+    if _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+        if trim:
+            trim(0)
 
 
 def send_small_batches(spark: SparkSession) -> None:

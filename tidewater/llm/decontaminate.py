@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import kept, summed, written
 
 _MARKS = b".,;:!?\"'()[]{}*_"
-_TEXTS = 64  # texts taken together in one matrix product
+_WORDS = 1 << 15  # words of one or several texts that are worked on together
 _ODD = np.random.default_rng(11).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -41,7 +41,7 @@ class Settings(NamedTuple):
     paraphrase: float = 0.6  # longest common subsequence that needs other evidence too
     answer_found: float = 0.8
     weight_found: float = 0.5  # of the weight of all words, for an item that has no answer of its own
-    items_at_once: int = 1000
+    items_at_once: int = 5000
 
 
 class Terms(dict):
@@ -67,11 +67,63 @@ def plain(word: bytes) -> bytes:
 
 
 def halves(terms: np.ndarray, part: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the table's rows over each part (ascending numbers beside the terms): the sums and where each begins."""
-    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
-    if not len(first):
-        return np.empty((0, table.shape[1]), np.float32), first
-    return np.add.reduceat(table[terms], first, axis=0), first
+    """Sums of the table's rows over each part (ascending numbers beside the terms): the sums and where each begins.
+
+    The rows are gathered some at a time, as those of a long text would fill the memory.
+    """
+    new = np.concatenate([[True], part[1:] != part[:-1]])[: len(part)]
+    first, number = np.flatnonzero(new), np.cumsum(new) - 1
+    sums = np.zeros((len(first), table.shape[1]), table.dtype)
+    for at in range(0, len(terms), _WORDS):
+        some = number[at: at + _WORDS]
+        begin = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
+        sums[some[begin]] += np.add.reduceat(table[terms[at: at + _WORDS]], begin, axis=0)
+    return sums, first
+
+
+class Holders:
+    """An inverted index from each term to the item parts that hold it."""
+
+    def __init__(self, parts: list[np.ndarray], telling: np.ndarray):
+        distinct = [np.unique(p[telling[p]]) for p in parts]
+        self.sizes = np.array([len(d) for d in distinct], np.int64)
+        terms, holders = np.concatenate(distinct), np.repeat(np.arange(len(parts)), self.sizes)
+        order = np.argsort(terms, kind="stable")
+        self.holders = holders[order]
+        self.count = np.bincount(terms, minlength=len(telling))
+        self.begin = np.cumsum(self.count) - self.count
+
+    def shared(self, term: np.ndarray, place: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many words each passage shares with an item part: passages, parts and numbers, for all pairs that share any.
+
+        ``place`` is the half passage of each term.  A half also belongs to the
+        passage that begins with the half ``before`` it; -1 if there is none.
+        """
+        count = self.count[term]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        holder, half = self.holders[np.repeat(self.begin[term], count) + nth], np.repeat(place, count)
+        also = before[half] >= 0
+        pairs = np.concatenate([half, before[half][also]]) * len(self.sizes) + np.concatenate([holder, holder[also]])
+        pairs, number = np.unique(pairs, return_counts=True)
+        return pairs // len(self.sizes), pairs % len(self.sizes), number
+
+
+def pieces(texts: list[np.ndarray], size: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """All texts in groups of about ``_WORDS`` words: text, number of its first half passage, words.
+
+    Long texts are cut between halves.  A piece also has the half after its
+    end, so that the passage across the cut is whole.
+    """
+    group, words, step = [], 0, _WORDS // size * size
+    for t, text in enumerate(texts):
+        for at in range(0, max(len(text), 1), step):
+            group.append((t, at // size, text[at: at + step + size]))
+            words += len(group[-1][2])
+            if words >= _WORDS:
+                yield group
+                group, words = [], 0
+    if group:
+        yield group
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -264,16 +316,41 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
     telling = np.append(space.any(1), False)
     parts = [(i, p) for i, w in enumerate(words) for p in np.array_split(w, max(1, -(-len(w) // (2 * size))))]
     item_of = np.array([i for i, _ in parts])
-    wanted = _unit(np.stack([space[p].sum(0) for _, p in parts])).T.copy()
-    member = np.zeros((len(terms), len(parts)), np.int16)
-    for column, (_, p) in enumerate(parts):
-        member[p, column] = telling[p]
-    least = np.maximum(1, np.ceil(settings.shared * member.sum(0)))
-
-    def confirmed(doc: int, found: np.ndarray, windows: list[tuple[int, int, float]]) -> Iterator[tuple]:
+    wanted = _unit(np.stack([space[p].sum(0) for _, p in parts]))
+    holders = Holders([p for _, p in parts], telling)
+    least = np.maximum(1, np.ceil(settings.shared * holders.sizes))
+
+    def similar(group: list[tuple[int, int, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
+        """Text, half passage and item of all passages near an item.  Only pairs that share enough words are compared by cosine."""
+        term, part = weighty([words_ for _, _, words_ in group], telling, size)
+        if not len(term):
+            return
+        sums, first = halves(term, part, space)
+        half = part[first]
+        ends = np.cumsum([len(words_) // size + 1 for _, _, words_ in group])
+        of = np.searchsorted(ends, half, side="right")
+        follows = np.append(False, (half[1:] == half[:-1] + 1) & (of[1:] == of[:-1]))
+        at, column, number = holders.shared(term, np.repeat(np.arange(len(half)), np.diff(np.append(first, len(part)))),
+                                            np.where(follows, np.arange(len(half)) - 1, -1))
+        enough = number >= least[column]
+        at, column = at[enough], column[enough]
+        sums[:-1] += np.where(follows[1:, None], sums[1:], 0)
+        cosines = np.einsum("ij,ij->i", _unit(sums[at]), wanted[column])
+        begins = ends - [len(words_) // size + 1 for _, _, words_ in group]
+        for row, i in zip(at[cosines >= settings.cosine].tolist(), item_of[column[cosines >= settings.cosine]].tolist(), strict=True):
+            t, begin, _ = group[of[row]]
+            place = int(half[row] - begins[of[row]])
+            if place < _WORDS // size:  # the half after the cut begins the next piece
+                yield t, begin + place, i
+
+    def cosine_of(found: np.ndarray, at: int, i: int) -> float:
+        passage = found[at * size: (at + 2) * size]
+        return float((wanted[item_of == i] @ _unit(space[passage[passage >= 0]].sum(0)[None])[0]).max())
+
+    def confirmed(doc: int, found: np.ndarray, windows: list[tuple[int, int]]) -> Iterator[tuple]:
         """The best place of each item that the exact checks confirm."""
         best: dict[int, tuple] = {}
-        for at, i, cosine in windows:
+        for at, i in windows:
             first = max(0, at * size - len(words[i]))
             region = found[first: (at + 2) * size + len(words[i])]
             if telling[words[i]].any():
@@ -287,37 +364,19 @@ def _find_block(texts: DataFrame, block: list, settings: Settings, schema: str)
                     weights = weight[words[i]]
                     answer, enough = float(weights[np.isin(words[i], region)].sum() / max(weights.sum(), 1e-9)), settings.weight_found
                 if common >= settings.verbatim or answer >= enough:
-                    best[i] = (doc, int(ids[i]), first, cosine, common, answer)
+                    best[i] = (doc, int(ids[i]), first, cosine_of(found, at, i), common, answer)
         yield from best.values()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs_, texts_, rows = batch.column(0).to_pylist(), _numbers(batch.column(1).to_pylist()), []
-            for begin in range(0, len(docs_), _TEXTS):
-                found = texts_[begin: begin + _TEXTS]
-                hits: dict[int, dict] = {}
-                for t, at, i in sequences.pairs(found, size):
-                    hits.setdefault(t, {})[at, i] = 0.0
-                term, part = weighty(found, telling, size)
-                sums, first = halves(term, part, space)
-                common, _ = halves(term, part, member)
-                part = part[first]
-                next_ = np.append(sums[1:], np.zeros_like(sums[:1]), 0)
-                ends = np.cumsum([len(f) // size + 1 for f in found])
-                text_of = np.searchsorted(ends, part, side="right")
-                alone = np.isin(part + 1, ends) | np.append(part[1:] != part[:-1] + 1, True)[: len(part)]
-                next_[alone] = 0  # the next half has no word with weight or is another text's
-                common[:-1] += np.where(alone[:-1, None], 0, common[1:])
-                cosines = _unit(sums + next_) @ wanted
-                begins = ends - [len(f) // size + 1 for f in found]
-                for at, column in zip(*(x.tolist() for x in np.nonzero((cosines >= settings.cosine) & (common >= least))), strict=True):
-                    t = int(text_of[at])
-                    hits.setdefault(t, {})[int(part[at] - begins[t]), int(item_of[column])] = 0.0
-                row = {p: at for at, p in enumerate(part.tolist())} if hits else {}
-                for t, places in hits.items():
-                    windows = [(at, i, float(cosines[row[begins[t] + at], item_of == i].max()) if begins[t] + at in row else 0.0)
-                               for at, i in places]
-                    rows += confirmed(docs_[begin + t], found[t], windows)
+            hits: dict[int, dict] = {}
+            for group in pieces(texts_, size):
+                near = [(group[p][0], group[p][1] + at, i) for p, at, i in sequences.pairs([words_ for _, _, words_ in group], size)]
+                for t, at, i in [*near, *similar(group)]:
+                    hits.setdefault(t, {})[at, i] = None
+            for t, places in hits.items():
+                rows += confirmed(docs_[t], texts_[t], list(places))
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds, strict=True)],

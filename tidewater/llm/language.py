@@ -84,7 +84,7 @@ class Languages(dict):
     def predict(self, text: str | None) -> tuple[str, float]:
         """Best language and its lead over the second best, from 0 (tied) towards 1."""
         words = _LETTERS.findall((text or "").lower())
-        if not self.names or not words:
+        if not self.names or not any(char.isalpha() for word in words for char in word):  # number signs such as ½ are no letters
             return UNKNOWN, 0.0
         total = sum(map(self.__getitem__, words))
         lane = (1 << _LANE) - 1

@@ -7,6 +7,8 @@ beta prior fitted to them, and documents of hosts that mostly fail go too.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +54,38 @@ def text_measures(docs: DataFrame, text: str = "text", window: int = 3) -> DataF
     return places.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)).drop("_places")
 
 
+def prior_strength(n: float, squares: float, hosts: int, overall: float, spread: float) -> float:
+    """How many documents the beta prior counts for: infinite if the hosts' rates differ no more than by chance.
+
+    ``n`` documents of ``hosts`` hosts fail at the ``overall`` rate; ``squares``
+    sums the hosts' squared sizes, and ``spread`` their squared distances from that
+    rate, times their sizes.  What chance alone adds to the spread is taken off.
+    """
+    chance, room = overall * (1 - overall), n - squares / max(n, 1) - (hosts - 1)
+    variance = (spread - (hosts - 1) * chance) / room if room > 0 else 0.0
+    return max(0.0, chance / variance - 1) if variance > 1e-12 else math.inf
+
+
 def failing_hosts(rows: DataFrame, host: str, failed: str, most: float = 0.5) -> DataFrame:
-    """Hosts whose shrunk failure rate exceeds ``most``.
+    """Hosts whose shrunk failure rate lies more than ``most`` of the way from the rate of all documents to 1.
 
-    The prior's mean is the failure rate of all documents and its strength
-    follows from how much the hosts' own rates differ (method of moments): the
-    more alike the hosts, the less a small one can stand out.
+    The prior's mean is the rate of all documents and its strength follows from
+    how much the hosts' own rates differ beyond chance: the more alike the
+    hosts, the less a small one can stand out.  Where most documents fail, a
+    host must fail still more often to be blocked.
     """
     hosts = rows.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("_rows"), F.sum(F.col(failed).cast("long")).alias("_failed"))
     rate = F.col("_failed") / F.col("_rows")
-    overall = hosts.agg((F.sum("_failed") / F.sum("_rows")).alias("mean"), F.var_samp(rate).alias("variance")).first()
-    mean, variance = overall["mean"] or 0.0, overall["variance"] or 0.0
-    strength = max(1.0, mean * (1 - mean) / variance - 1) if variance > 1e-9 else 1e9
-    return hosts.where((F.col("_failed") + mean * strength) / (F.col("_rows") + strength) > most).select(host)
+    size = F.col("_rows").cast("double")
+    n, squares, count, bad, rates = hosts.agg(F.sum(size), F.sum(size * size), F.count("*"), F.sum("_failed"), F.sum(size * rate * rate)).first()
+    if not bad:
+        return hosts.where("false").select(host)
+    mean = bad / n
+    strength = prior_strength(n, squares, count, mean, rates - n * mean * mean)
+    if math.isinf(strength):
+        return hosts.where("false").select(host)
+    return hosts.where((F.col("_failed") + mean * strength) / (F.col("_rows") + strength) > mean + most * (1 - mean)).select(host)
 
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", least_words: int = 50,

@@ -64,21 +64,30 @@ def mine_rules(labelled: DataFrame, min_pages: int = 30, min_confidence: float =
     alone = tokens.where(marks).select(F.col("token").alias("anchor"), F.array("token").alias("tokens"))
 
     numbered = pages.where("bad").withColumn("page", F.monotonically_increasing_id())
-    baskets = (numbered.select("page", F.explode("tokens").alias("token"))
-               .join(tokens.where(~marks), "token").groupBy("page").agg(F.collect_list("token").alias("items")).where(F.size("items") > 1))
-    baskets = written(baskets, "url-open-baskets")
+    open_ = written(numbered.select("page", F.explode("tokens").alias("token")).join(tokens.where(~marks).select("token"), "token"), "url-open-tokens")
+    # Tokens found in exactly the same bad pages are one item, or a URL pattern of n words would give 2^n combinations.
+    places = F.struct(F.count("*"), *[F.bit_xor(F.xxhash64("page", F.lit(seed))) for seed in (1, 2)])
+    items = written(open_.groupBy("token").agg(places.alias("places")).groupBy("places").agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
+                    .drop("places"), "url-items")
+    baskets = written(open_.join(items.select(F.col("item").alias("token")), "token").groupBy("page").agg(F.collect_list("token").alias("items")), "url-open-baskets")
     count = baskets.count()
     if count < min_pages:
         return alone
     frequent = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count).fit(baskets).freqItemsets  # rounded up to min_pages
-    sets = frequent.where(F.size("items") > 1).select(F.sort_array("items").alias("tokens"), F.col("freq").alias("n_bad"))
+    sets = (frequent.select("items", F.col("freq").alias("n_bad"), F.explode("items").alias("item")).join(items, "item")
+            .groupBy("items", "n_bad").agg(F.sort_array(F.flatten(F.collect_list("members"))).alias("tokens")).where(F.size("tokens") > 1))
     sets = (sets.select("*", F.explode("tokens").alias("token")).join(tokens.select("token", "n"), "token")
             .groupBy("tokens", "n_bad").agg(F.min(F.struct("n", "token"))["token"].alias("anchor")))
     sets = written(sets, "url-combinations")
     good = (pages.where("not bad").select(F.col("tokens").alias("_page"), F.explode("tokens").alias("anchor")).join(sets, "anchor")
             .where(F.size(F.array_except("tokens", "_page")) == 0).groupBy("tokens").agg(F.count("*").alias("n_good")))
     together = sets.join(good, "tokens", "left").withColumn("n", F.col("n_bad") + F.coalesce("n_good", F.lit(0)))
-    return written(alone.union(together.where(marks).select("anchor", "tokens")), "url-rules")
+    rules = written(together.where(marks).select("anchor", "tokens"), "url-candidate-rules")
+    # A rule that holds all tokens of a shorter one blocks nothing more.
+    shorter = rules.select("anchor", F.col("tokens").alias("_shorter"))
+    longer = (rules.select("tokens", F.explode("tokens").alias("anchor")).join(shorter, "anchor")
+              .where((F.size("_shorter") < F.size("tokens")) & (F.size(F.array_except("_shorter", "tokens")) == 0)).select("tokens").distinct())
+    return written(alone.union(rules.join(longer, "tokens", "left_anti").select("anchor", "tokens")), "url-rules")
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

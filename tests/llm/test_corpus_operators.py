@@ -367,3 +367,17 @@ def test_number_signs_are_no_letters(spark):
     texts = spark.createDataFrame([("½ ²",), ("½ a",), ("12 _",), (None,), ("",)], "text string")
     found = texts.select(language.identify(F.col("text"), language.learn(labelled)).alias("found")).select("found.lang")
     assert [x.lang for x in found.collect()] == ["und", "en", "und", "und", "und"]
+
+
+def test_pipeline_keeps_unlabelled_documents_and_unrelated_rows_with_one_id(spark, tmp_path):
+    prose = made_up_words(12)
+    texts, item = [" ".join(prose(120)) for _ in range(6)], " ".join(prose(30))
+    rows = [(5, texts[0]), (5, texts[1]), (3, texts[0] + " more"), (7, texts[2]), (7, texts[2]), (8, f"{texts[3]} {item}"), (8, texts[4]), (9, "12 ½"), (9, None), (10, texts[5])]
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    current = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        current = corpus_pipeline.written(stage(spark, current, str(tmp_path)), "stage")
+    assert sorted((r.doc_id, r.text) for r in current.collect()) == sorted([(3, texts[0] + " more"), (5, texts[1]), (7, texts[2]), (8, texts[4]), (10, texts[5])])
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

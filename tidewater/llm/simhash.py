@@ -156,10 +156,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     Rows without words, null texts included, have fingerprint zero and are
     linked like any others.  Keys must not be null; rows with a repeated key
-    each keep their own fingerprint.
+    each keep their own fingerprint and group.  A key may be a struct.
     """
     rows = written(docs.select(F.col(key).alias("_key"), fingerprint(F.col(text), shingle).alias("bits")), "fingerprints")
-    prints = written(rows.groupBy("bits").agg(F.min("_key").alias("node")), "distinct-fingerprints")
+    prints = written(rows.groupBy("bits").agg(F.min("_key").alias("first")).withColumn("node", F.col("bits")), "distinct-fingerprints")
     found = components(link_blocks(prints, distance))
-    classes = prints.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
+    linked = prints.join(found, "node", "left").select("bits", "first", F.coalesce("component", "node").alias("group"))
+    classes = linked.select("bits", "group").join(linked.groupBy("group").agg(F.min("first").alias("component")), "group")
     return rows.join(classes, "bits").select(F.col("_key").alias(key), "bits", "component")

@@ -15,15 +15,29 @@ from tidewater.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it) and set ``lang`` to the predicted one."""
-    found = docs.withColumn("_found", language.identify(F.col("text"), language.learn(docs)))
+    """Drop documents without a language (no text, or no letter in it) and set ``lang`` to the predicted one.
+
+    Where no document has a label, there is nothing to predict: all with a letter stay as they are.
+    """
+    samples = language.learn(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language.identify(F.col("text"), samples))
     return found.where(F.col("_found.lang") != language.UNKNOWN).withColumn("lang", F.col("_found.lang")).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(groups.where("component < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents are told apart by id and text, as unrelated ones may share an id.
+    """
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.near_duplicates(marked, key="_row", shingle=3, distance=2)
+    kept = marked.join(groups.where("component <> _row").select("_row"), "_row", "left_anti")
+    twice = written(groups.where("component = _row").groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    if not twice.isEmpty():  # rows repeated with their id
+        kept = kept.join(twice, "_row", "left_anti").unionByName(kept.join(twice, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +50,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = decontaminate.find_items(marked, read_table(spark, sf_dir, "benchmark"), key="_row")
+    return marked.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

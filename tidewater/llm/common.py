@@ -30,13 +30,21 @@ def kept(key: object, make: Callable[[], object]):
 
 
 def release() -> None:
-    """Free the last operator's lookup table in a worker, and give unused memory back to the machine."""
+    """Free the last operator's lookup table in a worker that needs none itself."""
     if _KEPT:
         _KEPT.clear()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
-        if trim:
-            trim(0)
+        give_back()
+
+
+def give_back() -> None:
+    """Return memory that a worker has freed to the machine, which the other workers and the JVM need.
+
+    Worth a call after each batch of work that takes tens of megabytes.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
 
 
 def send_small_batches(spark: SparkSession) -> None:

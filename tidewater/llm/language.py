@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import kept, send_small_batches
+from tidewater.llm.common import give_back, kept, send_small_batches
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -124,6 +124,7 @@ def identify(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        give_back()
         languages = kept(samples, lambda: Languages(samples))
         return pd.DataFrame([languages.predict(t) for t in texts], columns=["lang", "score"])
 

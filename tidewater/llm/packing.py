@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import send_small_batches, written
+from tidewater.llm.common import give_back, send_small_batches, written
 from tidewater.llm.tokens import encoder
 
 SCHEMA = "{key} long, piece int, start long, length long, ids binary, sequence_id long, offset long, underfull boolean"
@@ -147,6 +147,7 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokens = encoder(definition, end_id)
         for batch in batches:
+            give_back()
             encoded = (ids for part in range(0, len(batch), 256) for ids in tokens.encode(batch.column(1)[part: part + 256].to_pylist()))
             for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.common import kept, part_count, send_small_batches
+from tidewater.llm.common import give_back, kept, part_count, send_small_batches
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
@@ -173,6 +173,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
              .repartition("_group"))
 
     def hashes(table: pa.Table) -> pa.Table:
+        give_back()
         least, doc = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for key_, units in _texts(table, scheme):
             own = np.unique(super_kmers(scheme.hashes(units), scheme)[0])
@@ -206,6 +207,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
                          "_frequent": pa.array([r[2] for r in rows], pa.binary())})
 
     def pack(texts: pa.Table, answer: pa.Table) -> pa.Table:
+        give_back()
         values = np.frombuffer(b"".join(answer["_hashes"].to_pylist()), np.uint64)
         often = np.frombuffer(b"".join(answer["_frequent"].to_pylist()), bool)
         order = np.argsort(values)
@@ -227,6 +229,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
             "_most": pa.array([r[3] for r in rows], pa.int64())})
 
     def decide(table: pa.Table) -> pa.Table:
+        give_back()
         strings, minimiser = table["_packed"].to_pylist(), table["_minimiser"].to_numpy()
         least, most = table["_least"].to_numpy(), table["_most"].to_numpy()
         known: dict[bytes, int] = {}
@@ -250,6 +253,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
                 .append_column("_first", pa.array([_runs(first[i]) for i in hit], pa.binary())))
 
     def remove(texts: pa.Table, verdict: pa.Table) -> pa.Table:
+        give_back()
         values, at = np.unique(verdict["_minimiser"].to_numpy().view(np.uint64), return_index=True)
         alone = verdict["_alone"].to_numpy()[at]
         first = dict(zip(verdict["_digest"].to_pylist(), verdict["_first"].to_pylist(), strict=True))

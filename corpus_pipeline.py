@@ -42,7 +42,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document has too; documents of nothing else go."""
-    found = passages.remove_repeats(docs, passages.words(13), carry=tuple(docs.columns))
+    found = passages.remove_repeats(docs, passages.words(13), carry=tuple(docs.columns), group_bytes=4 << 20)  # they hold each text twice
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("carried.text"))
     rows = found.where("n_removed = 0 or n_removed < n_units").withColumn("_text", text).select("carried.*", "_text")
     return rows.withColumn("text", F.col("_text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -134,3 +134,20 @@ SELECT c.cust_id, CAST(year(try_cast(transaction_date AS DATE)) AS INT) AS year,
 FROM bank_transactions t JOIN bank_customers c ON t.customer_id = c.cust_id
 WHERE transaction_type IN ('credit', 'debit') GROUP BY ALL
 """
+
+
+def bank_unusual_transactions(spark: SparkSession, root: str, days: int = 90, factor: int = 5, min_history: int = 3) -> DataFrame:
+    """Transactions far above what the customer usually moved in the days before."""
+    return bank.unusual_transactions(Tables(spark, root).bank_transactions, days, factor, min_history)
+
+
+UNUSUAL_TRANSACTIONS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT txn_id, customer_id, TRY_CAST(transaction_date AS DATE) AS day,
+         CAST(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(30,12)) AS DECIMAL(30,2)) AS amount
+  FROM bank_transactions WHERE TRY_CAST(transaction_date AS DATE) IS NOT NULL AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(30,12)) IS NOT NULL)
+SELECT a.txn_id, a.customer_id, a.day AS transaction_date, CAST(a.amount AS DECIMAL(38,2)) AS amount, COUNT(*) AS history_count,
+       CAST(SUM(b.amount) AS DOUBLE) / COUNT(*) AS usual_amount
+FROM rows a JOIN rows b ON a.customer_id = b.customer_id AND b.day BETWEEN a.day - 90 AND a.day - 1
+GROUP BY ALL HAVING COUNT(*) >= 3 AND a.amount * COUNT(*) > 5 * SUM(b.amount)
+"""

@@ -28,3 +28,17 @@ SELECT event_id,
             THEN TRY_CAST(json_extract(props, '$.k') AS INTEGER) END AS prop_value
 FROM events
 """
+
+
+def event_visits(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits of every user, separated by half an hour of silence."""
+    return lookups.event_visits(Tables(spark, root).events, gap)
+
+
+EVENT_VISITS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, COALESCE(ts - LAG(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, TRUE) AS starts FROM rows),
+numbered AS (SELECT *, SUM(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING)::BIGINT AS visit_no FROM marked)
+SELECT user_id, visit_no, MIN(ts) AS started_at, MAX(ts) AS ended_at, COUNT(*) AS events, COUNT(*) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, visit_no
+"""

@@ -9,7 +9,7 @@ Transaction types are compared exactly: only 'credit' and 'debit' count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import global_windows as gw
@@ -122,3 +122,26 @@ def monthly_balance(customers: DataFrame, transactions: DataFrame) -> DataFrame:
             .groupBy(F.col("customer_id").alias("cust_id"), F.year(day).alias("year"), F.month(day).alias("month"))
             .agg(F.sum(F.when(F.col("transaction_type") == "credit", amount).otherwise(-amount)).alias("balance")))
     return sums.join(customers.select("cust_id"), "cust_id").select("cust_id", "year", "month", "balance")
+
+
+def unusual_transactions(txns: DataFrame, days: int = 90, factor: int = 5, min_history: int = 3) -> DataFrame:
+    """Transactions of more than ``factor`` times the customer's mean amount over the ``days`` days before.
+
+    Amounts are exact cents.  A customer's days are summed first, and the
+    window runs over these sums: however many transactions a customer has,
+    there are only as many rows as days.
+    """
+    text = F.col("amount").cast("string")  # the shortest decimal form; 'NaN' and 'Infinity' are no decimals
+    rows = (txns.dropDuplicates(["txn_id"])
+            .select("txn_id", "customer_id", F.try_to_date("transaction_date", "yyyy-MM-dd").alias("transaction_date"),
+                    F.round(text.try_cast("decimal(38,12)"), 2).cast("decimal(38,2)").alias("amount"))
+            .where("transaction_date IS NOT NULL AND amount IS NOT NULL"))
+    before = Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    history = (rows.groupBy("customer_id", "transaction_date").agg(F.sum("amount").alias("_sum"), F.count("*").alias("_count"))
+               .select(F.col("customer_id").alias("_customer"), F.col("transaction_date").alias("_day"),
+                       F.sum("_sum").over(before).alias("_usual"), F.sum("_count").over(before).alias("history_count"))
+               .where(F.col("history_count") >= min_history))
+    same_day = F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("transaction_date") == F.col("_day"))
+    return (rows.join(history, same_day).where(F.col("amount") * F.col("history_count") > F.lit(factor) * F.col("_usual"))
+            .select("txn_id", "customer_id", "transaction_date", "amount", "history_count",
+                    (F.col("_usual").cast("double") / F.col("history_count")).alias("usual_amount")))

@@ -1,4 +1,4 @@
-"""Element and key lookups in array and JSON columns."""
+"""Reports over events and embeddings: lookups in array and JSON columns, and visits."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import array_element, parse_single_json
+from tidewater.operators.visits import visits
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -31,3 +32,10 @@ def event_prop_value(events: DataFrame, key: str = "k") -> DataFrame:
     """Each event's id and the integer stored under ``key`` in its JSON properties."""
     parsed = events.select("event_id", parse_single_json(F.col("props")).alias("_props"))  # a column of its own is parsed once
     return parsed.select("event_id", json_int_value("_props", key).alias("prop_value"))
+
+
+def event_visits(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits, ended by more than ``gap`` of silence, with their events and purchases; copied events count once."""
+    rows = events.distinct().withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    purchase = F.col("event_type").eqNullSafe("purchase").cast("long")
+    return visits(rows, "user_id", "ts", gap, {"events": F.lit(1).cast("long"), "purchases": purchase})

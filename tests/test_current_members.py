@@ -19,6 +19,13 @@ from tidewater.streaming.members import MESSAGE_SCHEMA
 AS_OF = dt.datetime.fromisoformat(DEFAULT_AS_OF)
 
 
+@pytest.fixture(autouse=True)
+def few_parts(spark):
+    spark.conf.set("tidewater.upsert.buckets", "2")
+    yield
+    spark.conf.unset("tidewater.upsert.buckets")
+
+
 def by_hand(messages: list[tuple]) -> dict:
     """Current row of each member from (message_id, publish_time, data) in any order."""
     first: dict = {}

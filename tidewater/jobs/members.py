@@ -11,6 +11,7 @@ from tidewater.session import scratch_root
 from tidewater.sources.tables import Tables, is_folder, table_path
 from tidewater.streaming.current_members import follow_members
 from tidewater.streaming.members import ingest
+from tidewater.streaming.monitor import monitor
 
 
 def _messages(spark, root):
@@ -75,6 +76,12 @@ def member_current(spark: SparkSession, root: str, as_of: str = members.DEFAULT_
     return follow_members(spark, folder, _stream_home(spark, "current-members", root, as_of), name_glob=names, as_of=as_of)
 
 
+def member_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, new messages, repeats and rejections of the message stream per hour of publication."""
+    folder, names = _message_files(spark, root)
+    return monitor(spark, folder, _stream_home(spark, "message-monitor", root, ""), name_glob=names)
+
+
 def _stream_home(spark: SparkSession, name: str, root: str, as_of: str) -> str:
     state = hashlib.md5(f"{root}\n{as_of}".encode()).hexdigest()[:16]
     return f"{scratch_root(spark).rstrip('/')}/streams/{name}-{state}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import retail
+from tidewater.plans import retail, retail_model
 from tidewater.session import scratch_root
 from tidewater.sources.catalog import replace_table
 from tidewater.sources.tables import Tables
@@ -228,3 +228,8 @@ SELECT item_purchased, year, month, a::DOUBLE AS sales_amount,
        100 * a::DOUBLE / NULLIF((SELECT SUM(e.a) FROM months e WHERE e.item_purchased = m.item_purchased), 0)::DOUBLE AS share_percent
 FROM months m
 """
+
+
+def retail_repurchase_model(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer is to buy again in the month after the last one of the table, learnt from all earlier months."""
+    return retail_model.repurchase_model(_sales(spark, root))

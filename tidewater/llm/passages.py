@@ -32,6 +32,7 @@ from tidewater.llm.common import give_back, kept, part_count, send_small_batches
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
+_BUNDLE = 1 << 16  # strings sent as one row
 SOLVED_AT_ONCE = 1 << 20  # bytes of packed strings
 FREQUENT = 2000  # documents with a minimiser from which its windows are dealt out one by one
 
@@ -139,10 +140,52 @@ def _packed(units: list[bytes] | bytes, wanted: np.ndarray, frequent: np.ndarray
             yield start, scheme.join(units[start: start + n + scheme.window - 1]), value, False
 
 
-def _runs(first: np.ndarray) -> bytes:
-    """Runs of windows with the same earliest document, as (end, document) pairs; end 0 if it is one for the whole string."""
-    ends = np.append(np.flatnonzero(first[1:] != first[:-1]) + 1, len(first) if len(first) > 1 else 0)
-    return np.stack([ends, first[ends - 1]], 1).astype(np.int64).tobytes()
+def _runs(firsts: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+    """For each string, runs of windows with the same earliest document as (end, document) pairs, and the smallest of these documents."""
+    flat, sizes = np.concatenate(firsts), np.array([len(f) for f in firsts])
+    ends = np.cumsum(sizes)
+    last = np.append(flat[1:] != flat[:-1], True)
+    last[ends - 1] = True
+    at = np.flatnonzero(last)
+    owner = np.searchsorted(ends, at, side="right")
+    pairs = np.stack([at + 1 - (ends - sizes)[owner], flat[at]], 1).astype(np.int64).tobytes()
+    cuts = (16 * np.searchsorted(at, ends)).tolist()
+    return [pairs[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], np.minimum.reduceat(flat, ends - sizes)
+
+
+def _bundled(to: str, place: np.ndarray, columns: dict[str, np.ndarray | list[bytes]]) -> pa.Table:
+    """Rows that go to the same ``place`` as one row: numbers side by side, byte strings joined and compressed.
+
+    Millions of short strings then cost little more than their own bytes on their way.
+    """
+    order = np.argsort(place, kind="stable")
+    new = np.concatenate([[True], np.diff(place[order]) != 0])[: len(order)]
+    new[::_BUNDLE] = True
+    begins = np.flatnonzero(new)
+    spans = list(zip(begins.tolist(), [*begins[1:].tolist(), len(order)], strict=False))
+    out = {to: pa.array(place[order][begins].astype(np.int32))}
+    for name, values in columns.items():
+        if isinstance(values, np.ndarray):
+            values = values[order]
+            parts = [values[a:b].tobytes() for a, b in spans]
+        else:
+            parts = [pa.compress(b"".join([values[i] for i in order[a:b].tolist()]), "zstd", asbytes=True) for a, b in spans]
+        out[name] = pa.array(parts, pa.binary())
+    return pa.table(out)
+
+
+def _numbers(bundles: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(bundles[column].to_pylist()), kind)
+
+
+def _strings(bundles: pa.Table, column: str) -> list[bytes]:
+    """The byte strings of a column, whose lengths are in ``_sizes``."""
+    found: list[bytes] = []
+    for packed, sizes in zip(bundles[column].to_pylist(), bundles["_sizes"].to_pylist(), strict=True):
+        ends = np.cumsum(np.frombuffer(sizes, np.int32), dtype=np.int64).tolist()
+        joined = pa.decompress(packed, ends[-1], "zstd", asbytes=True)
+        found += [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    return found
 
 
 def _whole_groups(group: np.ndarray, size: np.ndarray, most: int) -> list[slice]:
@@ -218,45 +261,52 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
                 known = found.setdefault(packed, [value, alone, doc, doc])
                 known[2], known[3] = min(known[2], doc), max(known[3], doc)
         rows = list(found.values())
-        to = [xxhash.xxh3_64_intdigest(p) if r[1] else r[0] for p, r in found.items()]
-        return pa.table({
-            "_bucket": pa.array(_bucket(np.array(to, np.uint64), groups).astype(np.int32)),
-            "_group": pa.array(np.full(len(rows), answer["_group"][0].as_py() if len(answer) else 0, np.int32)),
-            "_packed": pa.array(list(found), pa.binary()),
-            "_minimiser": pa.array(np.array([r[0] for r in rows], np.uint64).view(np.int64)),
-            "_alone": pa.array([r[1] for r in rows], pa.bool_()),
-            "_least": pa.array([r[2] for r in rows], pa.int64()),
-            "_most": pa.array([r[3] for r in rows], pa.int64())})
+        to = np.array([xxhash.xxh3_64_intdigest(p) if r[1] else r[0] for p, r in found.items()], np.uint64)
+        sent = _bundled("_bucket", _bucket(to, groups), {
+            "_packed": list(found),
+            "_sizes": np.array([len(p) for p in found], np.int32),
+            "_minimiser": np.array([r[0] for r in rows], np.uint64),
+            "_alone": np.array([r[1] for r in rows], bool),
+            "_least": np.array([r[2] for r in rows], np.int64),
+            "_most": np.array([r[3] for r in rows], np.int64)})
+        group = answer["_group"][0].as_py() if len(answer) else 0
+        return sent.add_column(1, "_group", pa.array(np.full(len(sent), group, np.int32)))
 
     def decide(table: pa.Table) -> pa.Table:
         give_back()
-        strings, minimiser = table["_packed"].to_pylist(), table["_minimiser"].to_numpy()
-        least, most = table["_least"].to_numpy(), table["_most"].to_numpy()
+        strings, minimiser, alone = _strings(table, "_packed"), _numbers(table, "_minimiser", np.uint64), _numbers(table, "_alone", bool)
+        group = np.repeat(table["_group"].to_numpy(), [len(x) // 4 for x in table["_sizes"].to_pylist()])
         known: dict[bytes, int] = {}
         number = np.array([known.setdefault(s, len(known)) for s in strings])
-        earliest, of = np.full(len(known), np.iinfo(np.int64).max), np.empty(len(known), np.int64)
+        distinct = list(known)
+        earliest, of = np.full(len(known), np.iinfo(np.int64).max), np.empty(len(known), np.uint64)
         single = np.zeros(len(known), bool)
-        np.minimum.at(earliest, number, least)
-        of[number], single[number] = minimiser, table["_alone"].to_numpy()
+        np.minimum.at(earliest, number, _numbers(table, "_least", np.int64))
+        of[number], single[number] = minimiser, alone
         # Windows are shared by strings with one minimiser only, so a string that has its own, or is one window, is solved as a whole.
+        whole = np.stack([np.zeros(len(known), np.int64), earliest], 1).tobytes()
+        first, smallest = [whole[i: i + 16] for i in range(0, len(whole), 16)], earliest.copy()
         _, back, times = np.unique(of, return_inverse=True, return_counts=True)
-        together, distinct = np.flatnonzero((times[back] > 1) & ~single), list(known)
+        together = np.flatnonzero((times[back] > 1) & ~single)
         together = together[np.argsort(back[together], kind="stable")]
-        solved: dict[int, np.ndarray] = {}
         for batch in _whole_groups(back[together], np.array([len(distinct[i]) for i in together]), SOLVED_AT_ONCE):
             some = together[batch]
-            solved.update(zip(some.tolist(), scheme.earliest([distinct[i] for i in some], earliest[some], scheme.window), strict=True))
-        first = [solved[n] if n in solved else earliest[n: n + 1] for n in number.tolist()]
-        hit = [i for i, f in enumerate(first) if f.min() < most[i]]
-        chosen = table.select(["_group", "_minimiser", "_alone"]).take(pa.array(hit, pa.int64()))
-        return (chosen.append_column("_digest", pa.array([xxhash.xxh3_128_digest(strings[i]) for i in hit], pa.binary()))
-                .append_column("_first", pa.array([_runs(first[i]) for i in hit], pa.binary())))
+            runs, smallest[some] = _runs(scheme.earliest([distinct[i] for i in some], earliest[some], scheme.window))
+            for i, run in zip(some.tolist(), runs, strict=True):
+                first[i] = run
+        hit = np.flatnonzero(smallest[number] < _numbers(table, "_most", np.int64))
+        found = number[hit].tolist()
+        digest = {n: xxhash.xxh3_128_digest(distinct[n]) for n in set(found)}
+        return _bundled("_group", group[hit], {
+            "_minimiser": minimiser[hit], "_alone": alone[hit],
+            "_digest": np.frombuffer(b"".join([digest[n] for n in found]), np.uint64).reshape(-1, 2),
+            "_sizes": np.array([len(first[n]) for n in found], np.int32), "_first": [first[n] for n in found]})
 
     def remove(texts: pa.Table, verdict: pa.Table) -> pa.Table:
         give_back()
-        values, at = np.unique(verdict["_minimiser"].to_numpy().view(np.uint64), return_index=True)
-        alone = verdict["_alone"].to_numpy()[at]
-        first = dict(zip(verdict["_digest"].to_pylist(), verdict["_first"].to_pylist(), strict=True))
+        values, at = np.unique(_numbers(verdict, "_minimiser", np.uint64), return_index=True)
+        alone, digests = _numbers(verdict, "_alone", bool)[at], b"".join(verdict["_digest"].to_pylist())
+        first = dict(zip([digests[i: i + 16] for i in range(0, len(digests), 16)], _strings(verdict, "_first"), strict=True))
         rows = []
         for doc, units in _texts(texts, scheme):
             change = np.zeros(len(units) + 1, np.int64)
@@ -280,9 +330,9 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, key: str = "doc_id", text: s
     answers = (dealt.groupBy("_group").applyInArrow(hashes, "_bucket int, _group int, _hashes binary, _counts binary")
                .groupBy("_bucket").applyInArrow(shared, "_group int, _hashes binary, _frequent binary"))
     verdicts = (dealt.groupBy("_group").cogroup(answers.groupBy("_group"))
-                .applyInArrow(pack, "_bucket int, _group int, _packed binary, _minimiser long, _alone boolean, _least long, _most long")
+                .applyInArrow(pack, "_bucket int, _group int, _packed binary, _sizes binary, _minimiser binary, _alone binary, _least binary, _most binary")
                 .groupBy("_bucket")
-                .applyInArrow(decide, "_group int, _minimiser long, _alone boolean, _digest binary, _first binary"))
+                .applyInArrow(decide, "_group int, _minimiser binary, _alone binary, _digest binary, _sizes binary, _first binary"))
     return (dealt.groupBy("_group").cogroup(verdicts.groupBy("_group"))
             .applyInArrow(remove, StructType.fromDDL(f"`{key}` long, kept binary, n_units long, n_removed long, n_spans long")
                           .add("carried", dealt.schema["_carried"].dataType)))

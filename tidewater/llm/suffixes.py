@@ -2,7 +2,7 @@
 
 Strings come in shards.  Each shard's suffixes are sorted on their own.  The
 shards are then merged without comparing suffixes again: an interleaving of
-all shards' suffixes is refined step by step, each step reading one more byte
+all shards' suffixes is refined step by step, each step reading two more bytes
 through the shards' transforms.  Suffixes that are still in one interval after
 ``window`` steps have a common prefix of that length.
 """
@@ -16,6 +16,14 @@ from tidewater.llm.passages import Scheme
 SHARD_BYTES = 1 << 18
 
 
+def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dense rank of each value from 0, and the order of the values."""
+    order = np.argsort(values, kind="stable")
+    ordered, rank = values[order], np.empty(len(values), np.int64)
+    rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    return rank, order
+
+
 def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of strings that each end in their own end mark.
 
@@ -31,14 +39,13 @@ def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray,
     text[inner] = np.frombuffer(b"".join(strings), np.uint8).astype(np.int64) + 1
     ahead = np.arange(ends[-1]) + 1  # one symbol on, from an end mark back to the string's begin
     ahead[ends - 1] = ends - sizes
-    rank, width = text, 1
-    order = np.argsort(rank, kind="stable")
+    rank, on, width = np.zeros(len(text), np.int64), np.arange(ends[-1]), 7  # seven symbols fit into one number
+    for _ in range(width):
+        rank, on = rank * 257 + text[on], ahead[on]
+    ahead = on
+    rank, order = _ranks(rank)
     while width < depth:
-        pair = rank * (len(text) + 257) + rank[ahead]
-        order = np.argsort(pair, kind="stable")
-        pair = pair[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], pair[1:] != pair[:-1]]))
+        rank, order = _ranks(rank * len(text) + rank[ahead])
         ahead, width = ahead[ahead], 2 * width
     back = np.arange(ends[-1]) - 1
     back[ends - sizes] = ends - 1
@@ -54,12 +61,16 @@ def merge(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int) -
     before = np.concatenate([s[0] for s in shards])
     place = np.concatenate([s[1] + o for s, o in zip(shards, offset, strict=False)]).astype(np.int32)
     position = np.concatenate([s[2] + o for s, o in zip(shards, offset, strict=False)])
+    used = np.bincount(before) > 0
+    code = (np.cumsum(used) - 1).astype(np.uint16 if used.sum() <= 256 else np.uint32)
+    one = code[before]
+    two, further = one[place] * code.dtype.type(used.sum()) + one, place[place]  # most steps read two symbols at once
     merged, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        symbol = before[merged]
+    for symbols, onward in [(two, further)] * (depth // 2) + [(one, place)] * (depth % 2):
+        symbol = symbols[merged]
         order = np.argsort(symbol, kind="stable")
         symbol, interval = symbol[order], interval[order]
-        merged = place[merged[order]]
+        merged = onward[merged[order]]
         new = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
         interval = np.concatenate([[0], np.cumsum(new)]).astype(np.int32)
     return position[merged], interval

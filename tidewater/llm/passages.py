@@ -33,7 +33,7 @@ from tidewater.llm.common import give_back, kept, part_count, send_small_batches
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _AT_ONCE = 1 << 20
 _BUNDLE = 1 << 16  # strings sent as one row
-SOLVED_AT_ONCE = 1 << 20  # bytes of packed strings
+SOLVED_AT_ONCE = 1 << 16  # bytes of packed strings; all strings of one minimiser stay together
 FREQUENT = 2000  # documents with a minimiser from which its windows are dealt out one by one
 
 

@@ -13,7 +13,7 @@ import numpy as np
 
 from tidewater.llm.passages import Scheme
 
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 14  # small enough for a processor's cache
 
 
 def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

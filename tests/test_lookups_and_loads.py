@@ -98,7 +98,7 @@ def test_warehouse_load_replace_and_append(spark, tmp_path):
 
 def test_command_line_runs_a_job(spark, sf001, tmp_path):
     from tidewater import cli
-    assert "shop_category_payments" in cli.jobs() and "staff_upsert_batches" in cli.jobs()
+    assert "shop_category_payments" in cli.jobs() and "staff_upsert_batches" in cli.jobs() and "shop_also_bought" in cli.jobs()
     out = str(tmp_path / "out")
     assert cli.main(["retail_top_items", sf001, out, "--param", "k=3"]) == 0
     assert spark.read.parquet(out).count() == 3
@@ -115,4 +115,6 @@ def test_command_line_lists_jobs_and_refuses_bad_input(spark, sf001, tmp_path, c
     assert cli.main(["retail_payment_mix", sf001, out]) == 0
     with pytest.raises(Exception):
         cli.main(["retail_payment_mix", sf001, out])
-    assert cli.main(["retail_payment_mix", sf001, out, "--mode", "overwrite"]) == 0
+    n = spark.read.parquet(out).count()
+    assert cli.main(["retail_payment_mix", sf001, out, "--mode", "append"]) == 0
+    assert spark.read.parquet(out).count() == 2 * n

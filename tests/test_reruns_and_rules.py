@@ -39,13 +39,13 @@ def test_cleaning_impact_of_an_empty_table_is_zero(spark, sf0001):
     assert set(retail.cleaning_impact(read_table(spark, sf0001, "fashion_purchases").limit(0)).first()) == {0}
 
 
-def test_reruns_into_one_folder_return_the_same_rows(spark, sf0001, tmp_path):
+def test_reruns_return_the_same_rows_and_keep_earlier_files(spark, sf0001, tmp_path):
     table, messages = str(tmp_path / "table"), str(tmp_path / "messages")
     n = read_table(spark, sf0001, "staff").count()
-    first, second = (sorted(map(str, staff.staff_csv_round_trip(spark, sf0001, table, mode="overwrite").collect())) for _ in range(2))
-    assert first == second and len(first) == n == spark.read.csv(table, header=True).count()
+    first, second = (sorted(map(str, staff.staff_csv_round_trip(spark, sf0001, path).collect())) for path in (table, None))
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         staff.staff_csv_round_trip(spark, sf0001, table)
+    assert first == second and len(first) == n == spark.read.csv(table, header=True).count()
     for runs in (1, 2):
         sent = sorted(r.value for r in staff.staff_json_messages(spark, sf0001, messages).collect())
         assert len(sent) == n and sorted(r.value for r in spark.read.text(messages).collect()) == sorted(sent * runs)

@@ -7,6 +7,7 @@ from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import shop
 from tidewater.sources.catalog import current_location
+from tidewater.sources.files import write_parquet
 
 CASES = [
     (shop.shop_category_payments, shop.CATEGORY_PAYMENTS_SQL),
@@ -54,10 +55,13 @@ def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001,
         assert current_location(spark, f"export_{name}").startswith(f"file:{out}/")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         shop.shop_report_export(spark, sf001, out=out)
-    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=out, mode="overwrite").collect()}
+    later = str(tmp_path / "later")
+    again = {r.report: r.rows for r in shop.shop_report_export(spark, sf001, out=later).collect()}
     assert first == again and len(first) == 13
     for name, rows in again.items():
-        assert spark.table(f"export_{name}").count() == rows == spark.read.csv(f"{out}/{name}", header=True).count()
+        assert current_location(spark, f"export_{name}").startswith(f"file:{later}/")
+        for run in (out, later):
+            assert spark.table(f"export_{name}").count() == rows == spark.read.csv(f"{run}/{name}", header=True).count()
     con = duck(sf001)
     assert first["shop_category_payments"] == con.execute(
         f"SELECT COUNT(*) FROM ({shop.CATEGORY_PAYMENTS_SQL})").fetchone()[0]
@@ -66,12 +70,13 @@ def test_report_export_writes_thirteen_folders_and_reruns_cleanly(spark, sf001,
 
 def test_parquet_round_trip_refuses_an_existing_folder(spark, sf001, tmp_path):
     target = str(tmp_path / "orders")
-    back = shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="errorifexists")
+    back = shop.shop_orders_parquet_round_trip(spark, sf001, path=target)
     n = back.count()
     with pytest.raises(Exception):
-        shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="errorifexists")
+        shop.shop_orders_parquet_round_trip(spark, sf001, path=target)
+    with pytest.raises(ValueError, match="overwrite"):
+        write_parquet(back, target, mode="overwrite")
     assert spark.read.parquet(target).count() == n
-    assert shop.shop_orders_parquet_round_trip(spark, sf001, path=target, mode="overwrite").count() == n
 
 
 def test_repartition_sets_the_partition_count(spark, sf001):

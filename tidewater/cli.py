@@ -4,8 +4,7 @@
     python -m tidewater.cli --list
 
 The result is written as Parquet (or CSV with ``--format csv``) to an
-output folder that must not exist yet, unless ``--mode overwrite`` or
-``--mode append`` is given.  Job parameters are passed as ``--param name=value``;
+output folder that must not exist yet, unless ``--mode append`` adds to it.  Job parameters are passed as ``--param name=value``;
 values are read as JSON when they parse (numbers, lists, null), else as text.
 """
 
@@ -17,9 +16,9 @@ import json
 import sys
 from collections.abc import Callable
 
-from tidewater.jobs import auction, bank, lookups, members, retail, shop, staff, upserts
+from tidewater.jobs import auction, bank, lookups, members, retail, shop, shop_insights, shop_loads, shop_people, staff, upserts
 
-JOB_MODULES = (shop, retail, auction, bank, staff, members, lookups, upserts)
+JOB_MODULES = (shop, shop_insights, shop_people, shop_loads, retail, auction, bank, staff, members, lookups, upserts)
 
 
 def jobs() -> dict[str, Callable]:
@@ -48,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    parser.add_argument("--mode", choices=("errorifexists", "overwrite", "append"), default="errorifexists",
+    parser.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists",
                         help="what to do when the output folder exists (default: fail)")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

@@ -25,10 +25,10 @@ def uppercase_headers(df: DataFrame) -> DataFrame:
 
 
 def extract(spark: SparkSession, source: str, target: str, load_type: str = "Light_Load", month: int = 6,
-            weekday: str = "Saturday", mode: str = "errorifexists") -> DataFrame:
+            weekday: str = "Saturday") -> DataFrame:
     """Run the extract from ``source`` (CSV file or folder) to the CSV folder ``target``; return the rows written.
 
-    ``target`` must not exist unless ``mode`` says otherwise (e.g. "overwrite").
+    An existing ``target`` is an error and stays as it is.
     """
     raw = uppercase_headers(read_csv_strings(spark, source))
     parsed = F.try_to_timestamp(F.col("DATE_TIME"), F.lit(DATE_TIME_FORMAT)).cast("timestamp_ntz")
@@ -42,5 +42,5 @@ def extract(spark: SparkSession, source: str, target: str, load_type: str = "Lig
     out = raw.where(checked.cast("boolean")).select(
         F.col("READING_ID").cast("bigint").alias("READING_ID"), parsed.alias("DATE_TIME"),
         "LOAD_TYPE", "DAY_OF_WEEK")
-    write_csv(out, target, header=True, mode=mode)
+    write_csv(out, target, header=True)
     return spark.read.csv(target, header=True, schema=OUTPUT_SCHEMA)

@@ -342,15 +342,14 @@ def shop_order_status_values(spark: SparkSession, root: str) -> DataFrame:
 ORDER_STATUS_VALUES_SQL = "SELECT DISTINCT order_status FROM shop_orders"
 
 
-def shop_orders_parquet_round_trip(spark: SparkSession, root: str, path: str | None = None,
-                                   mode: str = "errorifexists") -> DataFrame:
+def shop_orders_parquet_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the raw orders to a Parquet folder and return what reads back.
 
-    By default the folder fails the write when it exists; ``mode="overwrite"``
-    replaces it.  Without ``path`` a fresh folder under the scratch root is used.
+    An existing ``path`` is an error and stays as it is.  Without ``path`` a
+    fresh folder under the scratch root is used.
     """
     target = path or job_folder(spark, "shop_orders_parquet")
-    write_parquet(Tables(spark, root).shop_orders, target, mode=mode)
+    write_parquet(Tables(spark, root).shop_orders, target)
     return spark.read.parquet(target)
 
 
@@ -366,14 +365,14 @@ def shop_order_items_repartition(spark: SparkSession, root: str, n: int = 16, sh
 ORDER_ITEMS_REPARTITION_SQL = "SELECT * FROM shop_order_items"
 
 
-def shop_report_export(spark: SparkSession, root: str, out: str | None = None, mode: str = "errorifexists",
+def shop_report_export(spark: SparkSession, root: str, out: str | None = None,
                        parallel_writes: int = 4, register: bool = True) -> DataFrame:
     """Write the thirteen shop reports as CSV folders and return the manifest (report, rows).
 
-    Each report goes to its own folder ``<out>/<report>``.  Existing ones are
-    an error unless ``mode="overwrite"`` replaces them; nothing else in
-    ``out`` is touched.  Without ``out`` each run writes a fresh folder.  With
-    ``register`` the catalog tables ``export_<report>`` show the new files.  Row counts
+    Each report goes to its own folder ``<out>/<report>``; existing ones are
+    an error and stay as they are.  Without ``out`` each run writes a fresh
+    folder.  With ``register`` the catalog tables ``export_<report>`` show the
+    files of the latest run, so readers need not know its folder.  Row counts
     are observed while each report is written, so every report is computed
     exactly once.  Up to ``parallel_writes`` reports are written at the same
     time, as separate Spark jobs, so small reports do not leave the cluster
@@ -387,7 +386,7 @@ def shop_report_export(spark: SparkSession, root: str, out: str | None = None, m
     def export(name: str) -> tuple[str, int]:
         observation = Observation(name)
         observed = reports[name].observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_csv(observed, f"{target}/{name}", header=True, mode=mode)
+        write_csv(observed, f"{target}/{name}", header=True)
         if register:
             point_table(spark, f"export_{name}", f"{target}/{name}", source="csv",
                         schema=reports[name].schema, header="true")

@@ -263,14 +263,14 @@ SELECT * FROM staff WHERE emp_id IS NOT NULL AND emp_name IS NOT NULL AND email
 """
 
 
-def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+def staff_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write staff as CSV with a header and read it back with detected types.
 
-    An existing ``path`` is an error unless ``mode="overwrite"`` replaces it.
+    An existing ``path`` is an error and stays as it is.
     Without ``path`` a fresh folder under the scratch root is used.
     """
     target = path or job_folder(spark, "staff_csv")
-    write_csv(_staff(spark, root), target, header=True, mode=mode)
+    write_csv(_staff(spark, root), target, header=True)
     back = read_csv_inferred(spark, target).select(
         *[F.col(f.name).cast(f.dataType) for f in STAFF_SCHEMA.fields])
     return back

@@ -74,9 +74,10 @@ def _lenient(text):
 
 def _login(text):
     if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text) or \
-            re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+            re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?", text):
         try:
-            return dt.datetime.fromisoformat(text)
+            found = dt.datetime.fromisoformat(text)
+            return found.astimezone(dt.UTC).replace(tzinfo=None) if found.tzinfo else found
         except ValueError:
             return None
     return None

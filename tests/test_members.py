@@ -94,6 +94,9 @@ def test_audit_time_fallbacks(spark):
         ("2", '{"inserted_at": "2024-03-08T05:12:36", "last_login": null}'),
         ("3", '{"inserted_at": "", "updated_at": "2024-02-30 00:00:00", "last_login": "2024-3-1 1:2:3"}'),
         ("4", '{"inserted_at": 0, "updated_at": null}'),
+        ("5", '{"last_login": "2024-03-01T01:02:03Z"}'),
+        ("6", '{"last_login": "2024-03-01T01:02:03.25+02:00"}'),
+        ("7", '{"last_login": "2024-03-01T01:02:03 somewhere"}'),
     ]
     df = spark.createDataFrame([(i, dt.datetime(2024, 3, 1), d) for i, d in rows],
                                "message_id string, publish_time timestamp, data string")
@@ -104,3 +107,7 @@ def test_audit_time_fallbacks(spark):
     assert (got["2"].inserted_at, got["2"].updated_at, got["2"].last_login) == (AS_OF, epoch, None)
     assert (got["3"].inserted_at, got["3"].updated_at, got["3"].last_login) == (AS_OF, epoch, None)
     assert (got["4"].inserted_at, got["4"].updated_at, got["4"].last_login) == (AS_OF, epoch, epoch)
+    assert got["5"].last_login == dt.datetime(2024, 3, 1, 1, 2, 3)
+    assert got["6"].last_login == dt.datetime(2024, 2, 29, 23, 2, 3, 250000)
+    assert got["7"].last_login is None
+    assert all(member_row(d, AS_OF)["last_login"] == got[i].last_login for i, d in rows)

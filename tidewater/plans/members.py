@@ -201,9 +201,9 @@ def audit_time_columns(as_of: str = DEFAULT_AS_OF) -> dict[str, Column]:
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     lenient = "yyyy-M-d H:m:s"
     login_kind = _kind("last_login")
-    # Padded fields only: 'yyyy-MM-dd HH:mm:ss', or ISO with a 'T' and optional fraction.
+    # Padded fields only: 'yyyy-MM-dd HH:mm:ss', or ISO with a 'T', an optional fraction and an optional zone (then told in the session's, UTC).
     login = F.coalesce(_timestamp_text("last_login", "yyyy-MM-dd HH:mm:ss"),
-                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+                       _timestamp_text("last_login", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"))
     return {
         "inserted_at": F.coalesce(F.when(_kind("inserted_at") == "STRING", _timestamp_text("inserted_at", lenient)),
                                   as_of_ts),

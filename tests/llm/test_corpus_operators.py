@@ -87,6 +87,25 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
     assert {r.doc_id: (list(bytes(r.kept)), r.n_removed, r.n_spans) for r in got} == want
 
 
+@pytest.mark.parametrize("window", [1, 5, 50])
+def test_merging_sorts_a_few_times_only(window, monkeypatch):
+    r = random.Random(4)
+    text = bytes(r.choices(range(256), k=400))  # made up
+    strings = [text[at: at + window + 20] for at in r.choices(range(300), k=40)]
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 300)
+    first: dict[bytes, int] = {}
+    for doc, string in enumerate(strings):
+        for at in range(21):
+            first.setdefault(string[at: at + window], doc)
+    got = suffixes.earliest_by_merging(strings, np.arange(40), window)
+    assert [x.tolist() for x in got] == [[first[s[at: at + window]] for at in range(21)] for s in strings]
+    shards, sorts = [suffixes.transform(strings[:20], window), suffixes.transform(strings[20:], window)], []
+    for name in ("sort", "argsort"):
+        monkeypatch.setattr(np, name, lambda *a, f=getattr(np, name), **b: sorts.append(1) or f(*a, **b))
+    suffixes.merge(shards, window)
+    assert len(sorts) <= 12  # not one for every two symbols of the window
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     def fingerprint(text: str | None) -> int:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

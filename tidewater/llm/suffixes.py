@@ -1,10 +1,10 @@
 """Repeated byte strings found by merging Burrows-Wheeler transforms.
 
 Strings come in shards.  Each shard's suffixes are sorted on their own.  The
-shards are then merged without comparing suffixes again: an interleaving of
-all shards' suffixes is refined step by step, each step reading two more bytes
-through the shards' transforms.  Suffixes that are still in one interval after
-``window`` steps have a common prefix of that length.
+shards are then merged without comparing suffixes again: what stands before
+each suffix is read through the shards' transforms, twice as many bytes a step
+as in the one before.  Suffixes that are still in one interval after ``window``
+bytes have a common prefix of that length.
 """
 
 from __future__ import annotations
@@ -18,8 +18,15 @@ SHARD_BYTES = 1 << 14  # small enough for a processor's cache
 
 def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Dense rank of each value from 0, and the order of the values."""
-    order = np.argsort(values, kind="stable")
-    ordered, rank = values[order], np.empty(len(values), np.int64)
+    bits = len(values).bit_length()
+    if int(values.max()) >> (62 - bits):
+        order = np.argsort(values)
+        ordered = values[order]
+    else:  # numbers that carry their own place need no argsort, which takes three times as long
+        ordered = np.sort((values << bits) | np.arange(len(values)))
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
+    rank = np.empty(len(values), np.int64)
     rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
     return rank, order
 
@@ -50,9 +57,9 @@ def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray,
     back = np.arange(ends[-1]) - 1
     back[ends - sizes] = ends - 1
     before = text[back[order]].astype(np.int16)
-    place = np.empty(len(text), np.int64)
-    place[np.argsort(before, kind="stable")] = np.arange(len(text))
-    return before, place, order
+    row = np.empty(len(text), np.int64)
+    row[order] = np.arange(len(text))
+    return before, row[back[order]], order
 
 
 def merge(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,18 +69,24 @@ def merge(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int) -
     place = np.concatenate([s[1] + o for s, o in zip(shards, offset, strict=False)]).astype(np.int32)
     position = np.concatenate([s[2] + o for s, o in zip(shards, offset, strict=False)])
     used = np.bincount(before) > 0
-    code = (np.cumsum(used) - 1).astype(np.uint16 if used.sum() <= 256 else np.uint32)
-    one = code[before]
-    two, further = one[place] * code.dtype.type(used.sum()) + one, place[place]  # most steps read two symbols at once
-    merged, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    for symbols, onward in [(two, further)] * (depth // 2) + [(one, place)] * (depth % 2):
-        symbol = symbols[merged]
-        order = np.argsort(symbol, kind="stable")
-        symbol, interval = symbol[order], interval[order]
-        merged = onward[merged[order]]
-        new = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(new)]).astype(np.int32)
-    return position[merged], interval
+
+    def both(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """One number for two neighbouring stretches; the earlier one counts first."""
+        if (int(later.max()) + 1) * (int(earlier.max()) + 1) >> 62:
+            later, earlier = _ranks(later)[0], _ranks(earlier)[0]
+        return earlier * (int(later.max()) + 1) + later
+
+    symbols, onward, width = (np.cumsum(used) - 1)[before], place, 1  # the ``width`` symbols before each suffix, and the suffix they begin
+    read, merged = np.zeros(len(before), np.int64), np.arange(len(before), dtype=np.int32)
+    while True:
+        if depth & width:
+            read, merged = both(read, symbols[merged]), onward[merged]
+        width *= 2
+        if width > depth:
+            break
+        symbols, onward = both(symbols, symbols[onward]), onward[onward]
+    interval, order = _ranks(read)
+    return position[merged[order]], interval[order]
 
 
 def earliest_by_merging(strings: list[bytes], docs: np.ndarray, window: int) -> list[np.ndarray]:

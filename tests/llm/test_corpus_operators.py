@@ -138,11 +138,20 @@ def test_components_of_a_chain(spark):
 
 def test_encoder_equals_whole_texts(definition):
     r = random.Random(5)
-    signs = ["a", "B", "é", "1", "²", " ", " ", "\n", ".", ",", "'s", "\t", "中", "\x1c", "\r"]
+    signs = ["a", "B", "é", "1", "²", " ", " ", "\n", ".", ",", "'s", "\t", "中", "\x1c", "\r", "*", "_"]
     texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 14))) for _ in range(5000)]
     assert tokens.encoder(definition, 2).encode(texts) == [x.tobytes() for x in true_ids(texts)]
 
 
+def test_new_words_of_letters_go_to_the_merges_directly(definition, monkeypatch):
+    r = random.Random(6)
+    text = "so " + " ".join("".join(r.choices("abcdeéß", k=9)) + r.choice(["", ".", ",***", ".\nSo"]) for _ in range(2000))  # made up
+    encoder, split = tokens.Encoder(definition, 2), []
+    monkeypatch.setattr(encoder, "_encode", lambda parts, f=encoder._encode: split.extend(parts) or f(parts))
+    assert encoder.encode([text]) == [x.tobytes() for x in true_ids([text])]
+    assert sorted(split) == ["\n", ",***", ".", "so"]
+
+
 def test_token_files_round_trip(spark, docs, rows, definition, tmp_path):
     token_files.write_token_files(docs, definition, 2, str(tmp_path / "ids"))
     got = {r.doc_id: (r.start, bytes(r.ids)) for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}

@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 from array import array
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewater.llm.common import kept
 
-_STRUNG = 512  # new words encoded together
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}  # byte-level vocabularies write these bytes as they are
+_WRITTEN = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - _PRINTED))}
+_BLANK = chr(_WRITTEN[32])
 
 
 def read_definition(path: str) -> str:
@@ -19,62 +23,76 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class Encoder:
+def _letters(word: str) -> bool:
+    """True for Latin letters only, on which all versions of Unicode agree."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
+class Encoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Byte-level BPE never joins a single blank to the word before it, so a text
     may be cut in front of such blanks and its parts encoded apart.  Words
     recur, and looking their ids up is many times faster than encoding them
-    again.  New words are strung together and encoded in one go; the bytes
-    that each id stands for tell where a word's ids end.  A text with longer
-    runs of blanks is encoded in one piece.
+    again.  The entries are the ids of words that follow a blank.  Where the
+    tokenizer leaves words of letters whole, they go to the vocabulary's
+    merges directly.  A text with longer runs of blanks is encoded in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int, known_words: int = 800_000):
+    def __init__(self, definition: str, end_id: int, known_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known_words = known_words
-        self.words: dict[str, bytes | None] = {}
-        self.marks = dict(zip(".,", self._encode([".", ","]), strict=True))
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
-        self.bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for one byte
+        self.marks = {"": b""}
+        self.merge = self.tokenizer.model.tokenize
+        split, added = self.tokenizer.pre_tokenizer, [t.content.strip(" ") for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters_stay_whole = (isinstance(split, ByteLevel) and split.use_regex and self.tokenizer.normalizer is None
+                                   and not any(not t or t.isalpha() for t in added))
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, new: set[str]) -> None:
-        """Look up new words; those beside further white space get None, as no cut is safe there."""
-        unsafe = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
-        self.words.update(dict.fromkeys(unsafe))
-        marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]  # the tokenizer splits off a closing mark
-        words = list(new.difference(unsafe, marked).union({w[:-1] for w in marked}.difference(self.words)))
-        for at in range(0, len(words), _STRUNG):
-            some = [" " + w for w in words[at: at + _STRUNG]]
-            ids = self._encode(["".join(some)])[0]
-            ends = np.cumsum([len(w.encode()) for w in some])
-            reached = np.cumsum(self.bytes_of[np.frombuffer(ids, "<u4")])
-            cuts = np.searchsorted(reached, ends) + 1
-            if len(reached) < len(cuts) or not np.array_equal(reached[np.minimum(cuts, len(reached)) - 1], ends):
-                self.words.update(zip(words[at: at + _STRUNG], self._encode(some), strict=True))  # ids that aren't their bytes, such as added tokens
-                continue
-            cuts = (4 * cuts).tolist()
-            self.words.update(zip(words[at: at + _STRUNG], [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
-        self.words.update({w: self.words[w[:-1]] + self.marks[w[-1]] for w in marked})
+    def __missing__(self, word: str) -> bytes | None:
+        """Ids of a new word; None beside further white space, where no cut is safe."""
+        if not word or word[0].isspace() or word[-1].isspace():
+            self[word] = None
+            return None
+        before, line, last = word.rpartition("\n")
+        letters = last.rstrip(punctuation)
+        if not self.letters_stay_whole or not _letters(letters) or line and before[-1].isspace():
+            ids = self._encode([" " + word])[0]
+        elif letters != word and not line:
+            ids = self[letters] + self._marks(last[len(letters):])
+        else:
+            written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_WRITTEN)
+            ids = array("I", [token.id for token in self.merge(written if line else _BLANK + written)]).tobytes()
+            if line:  # one line break between words stands alone
+                ids = self[before] + self._marks(line) + ids + self._marks(last[len(letters):])
+        self[word] = ids
+        return ids
+
+    def _marks(self, run: str) -> bytes:
+        """Ids of a run of marks, which the tokenizer splits off from letters."""
+        if run not in self.marks:
+            if len(self.marks) > 10_000:
+                self.marks.clear()
+            self.marks[run] = self._encode([run])[0]
+        return self.marks[run]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian unsigned 32-bit integers; null counts as empty."""
-        if len(self.words) > self.known_words:
-            self.words.clear()
+        if len(self) > self.known_words:
+            self.clear()
         split = [(t or "").split(" ") for t in texts]
-        self._learn(set().union(*(p[1:] for p in split)).difference(self.words))
-        heads, known, out = self._encode([p[0] for p in split]), self.words.__getitem__, []
-        for text, head, parts in zip(texts, heads, split, strict=True):
-            found = list(map(known, parts[1:]))
-            whole = None in found or found and parts[0][-1:].isspace()
-            out.append((self._encode([text])[0] if whole else head + b"".join(found)) + self.end)
+        firsts, out = [parts.pop(0) for parts in split], []
+        for text, first, head, parts in zip(texts, firsts, self._encode(firsts), split, strict=True):
+            found = [None] if parts and first[-1:].isspace() else list(map(self.__getitem__, parts))
+            try:
+                out.append(b"".join([head, *found, self.end]))
+            except TypeError:  # no ids for some word
+                out.append(self._encode([text])[0] + self.end)
         return out
 
 

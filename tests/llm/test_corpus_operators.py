@@ -180,6 +180,13 @@ def test_packing_covers_every_id_once(docs, rows, definition):
         assert sum(n for _, n in found) == size if size else sum(n for _, n in found) <= 256
 
 
+def test_packed_pieces_are_sent_in_small_batches():
+    pieces = [(doc, 0, 0, 1 + doc % 90, bytes(4 + 4 * (doc % 90))) for doc in range(5000)]
+    batches = list(packing._placed(iter(pieces), 100, 3000, 7, "doc_id"))
+    assert max(len(b) for b in batches) <= 1000
+    assert sorted(x for b in batches for x in b["doc_id"].to_pylist()) == list(range(5000))
+
+
 def test_documents_of_like_length_in_a_row_fill_sequences(spark, definition):
     texts = [" a" * 59] * 300 + [" a" * 39] * 300  # 60 and 40 tokens with the end
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)

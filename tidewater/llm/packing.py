@@ -24,6 +24,7 @@ from tidewater.llm.common import give_back, send_small_batches, written
 from tidewater.llm.tokens import encoder
 
 SCHEMA = "{key} long, piece int, start long, length long, ids binary, sequence_id long, offset long, underfull boolean"
+_SENT = 1000  # rows sent at once
 _SECOND = 1 << 62  # sequence numbers of the second round begin here
 
 
@@ -126,9 +127,13 @@ def _placed(pieces: Iterator[tuple], capacity: int, together: int, next_id: int,
         ids = next_id + np.cumsum(first) - 1
         next_id = int(ids[-1]) + 1
         underfull = np.bincount(homes, sizes)[homes] < capacity
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)), pa.array(ids), pa.array(offset), pa.array(underfull)],
-            [key, "piece", "start", "length", "ids", "sequence_id", "offset", "underfull"])
+        rows.clear()
+        for at in range(0, len(ids), _SENT):  # the receiver holds what is sent at once, too
+            part = slice(at, at + _SENT)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c[part], t) for c, t in zip(columns, kinds, strict=True)), pa.array(ids[part]), pa.array(offset[part]), pa.array(underfull[part])],
+                [key, "piece", "start", "length", "ids", "sequence_id", "offset", "underfull"])
+        columns.clear()  # before the next pieces come
 
 
 def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024, key: str = "doc_id",

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -152,6 +153,21 @@ def test_new_words_of_letters_go_to_the_merges_directly(definition, monkeypatch)
     assert sorted(split) == ["\n", ",***", ".", "so"]
 
 
+def test_words_are_known_apart_from_marks_and_lines(definition):
+    texts = ["see one, two. one\ntwo, one; (two) 12, one\r\ntwo", None, "one", "one  two"]  # made up
+    encoder = tokens.Encoder(definition, 2)
+    assert encoder.encode(texts) == [x.tobytes() for x in true_ids(texts)]
+    assert {word for word in encoder if word.strip("(),.;\n") in ("one", "two")} == {"one", "two", "(two)"}
+
+
+def test_encoder_takes_columns_and_forgets_old_words(definition):
+    texts = [f"so word{i % 7} {'abcdefgh'[i % 8:]} é{i}, ab" for i in range(60)]  # made up
+    encoder = tokens.Encoder(definition, 2, known_words=10)
+    got = [ids for i in range(0, 60, 6) for ids in encoder.encode(pa.array(texts)[i: i + 6])]
+    assert got == [x.tobytes() for x in true_ids(texts)]
+    assert len(encoder) + len(encoder.older) < 60
+
+
 def test_token_files_round_trip(spark, docs, rows, definition, tmp_path):
     token_files.write_token_files(docs, definition, 2, str(tmp_path / "ids"))
     got = {r.doc_id: (r.start, bytes(r.ids)) for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}

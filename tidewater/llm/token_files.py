@@ -24,6 +24,8 @@ from tidewater.llm.tokens import encoder
 LONGEST_CODE = 20
 STRETCH = 256
 BLOCK_IDS = 1 << 20
+_ID_BITS = 27
+_AT_ONCE = 1 << 14  # ids encoded in one go, small enough for a processor's cache
 BLOCKS = "part int, start long, keys binary, counts binary, offsets binary, bits binary"
 
 
@@ -61,23 +63,25 @@ class Code:
         self.codes = np.zeros(len(lengths), np.uint64)
         self.codes[used] = (np.cumsum(share) - share) >> (LONGEST_CODE - lengths[used])
         self.table = np.zeros(1 << LONGEST_CODE, np.uint32)
-        self.table[: share.sum()] = np.repeat(used, share)
-        self.steps = self.lengths[self.table]
+        self.table[: share.sum()] = np.repeat(used | lengths[used] << _ID_BITS, share)  # the id and its bits, read in one go
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """Bits of ``ids``, and the bit offset of each stretch."""
-        size, code = self.lengths[ids], self.codes[ids]
+        size = self.lengths[ids]
         end = np.cumsum(size)
         start = end - size
         words = np.zeros(int(end[-1]) // 64 + 2 if len(ids) else 1, np.uint64)
-        word, after = (start >> np.uint64(6)).astype(np.int64), (start & np.uint64(63)) + size
-        over = np.where(after > 64, after - np.uint64(64), np.uint64(0))
-        head = (code >> over) << np.where(after > 64, np.uint64(0), np.uint64(64) - after)
-        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])[: len(ids)])
-        if len(ids):
-            words[word[first]] = np.add.reduceat(head, first)
-        split = np.flatnonzero(over)
-        words[word[split] + 1] |= code[split] << (np.uint64(64) - over[split])
+        for at in range(0, len(ids), _AT_ONCE):
+            part = slice(at, at + _AT_ONCE)
+            code, word, after = self.codes[ids[part]], (start[part] >> np.uint64(6)).astype(np.int64), (start[part] & np.uint64(63)) + size[part]
+            split = np.flatnonzero(after > 64)
+            over = after[split] - np.uint64(64)
+            after[split] = 64
+            head = code << (np.uint64(64) - after)
+            head[split] = code[split] >> over
+            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            words[word[first]] |= np.bitwise_or.reduceat(head, first)
+            words[word[split] + 1] |= code[split] << (np.uint64(64) - over)
         return words.astype(">u8").tobytes(), start[::STRETCH].astype("<u8").tobytes()
 
     def decode(self, bits: bytes, offsets: bytes, count: int) -> np.ndarray:
@@ -89,8 +93,9 @@ class Code:
             word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
             seen = (words[word] << shift) | ((words[word + 1] >> np.uint64(1)) >> (np.uint64(63) - shift))
             index = (seen >> np.uint64(64 - LONGEST_CODE)).astype(np.int64)
-            out[step] = self.table[index]
-            at = at + self.steps[index]
+            found = self.table[index]
+            out[step] = found & np.uint32((1 << _ID_BITS) - 1)
+            at = at + (found >> np.uint32(_ID_BITS))
         return out.T.ravel()[:count]
 
 
@@ -106,9 +111,9 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str,
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, tokens = TaskContext.get().partitionId(), 0, encoder(definition, end_id)
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                rows = batch.slice(i, 256)
-                ids = [np.frombuffer(x, "<u4").astype(plain).tobytes() for x in tokens.encode(rows.column(1).to_pylist())]
+            for i in range(0, len(batch), 1000):
+                rows = batch.slice(i, 1000)
+                ids = [np.frombuffer(x, "<u4").astype(plain).tobytes() for x in tokens.encode(rows.column(1))]
                 ends = start + np.cumsum([len(x) // np.dtype(plain).itemsize for x in ids])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(ids), part, np.int32)), pa.array(np.concatenate([[start], ends[:-1]])), rows.column(0),

@@ -432,3 +432,15 @@ def test_pipeline_keeps_unlabelled_documents_and_unrelated_rows_with_one_id(spar
     assert sorted((r.doc_id, r.text) for r in current.collect()) == sorted([(3, texts[0] + " more"), (5, texts[1]), (7, texts[2]), (8, texts[4]), (10, texts[5])])
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_suffixes_of_plain_text_take_the_fast_sort(monkeypatch):
+    r = random.Random(8)
+    strings = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz ,.", k=60)).encode() for _ in range(250)]  # made up
+    slow = []
+    monkeypatch.setattr(np, "argsort", lambda values, f=np.argsort, **options: slow.append(len(values)) or f(values, **options))
+    order = suffixes.transform(strings, 50)[2]
+    assert not slow
+    joined = b"\0".join(strings) + b"\0"
+    found = [joined[i: i + 50].split(b"\0")[0] for i in order.tolist()]
+    assert found == sorted(found)

@@ -46,9 +46,11 @@ def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray,
     text[inner] = np.frombuffer(b"".join(strings), np.uint8).astype(np.int64) + 1
     ahead = np.arange(ends[-1]) + 1  # one symbol on, from an end mark back to the string's begin
     ahead[ends - 1] = ends - sizes
+    used = np.bincount(text) > 0  # numbers made of used symbols only are mostly small enough for the faster sort
+    symbols, count = (np.cumsum(used) - 1)[text], int(used.sum())
     rank, on, width = np.zeros(len(text), np.int64), np.arange(ends[-1]), 7  # seven symbols fit into one number
     for _ in range(width):
-        rank, on = rank * 257 + text[on], ahead[on]
+        rank, on = rank * count + symbols[on], ahead[on]
     ahead = on
     rank, order = _ranks(rank)
     while width < depth:
@@ -84,6 +86,8 @@ def merge(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int) -
         width *= 2
         if width > depth:
             break
+        if (int(symbols.max()) + 1) ** 2 >> 62:
+            symbols = _ranks(symbols)[0]  # one sort serves both stretches, which are the same ones in another order
         symbols, onward = both(symbols, symbols[onward]), onward[onward]
     interval, order = _ranks(read)
     return position[merged[order]], interval[order]

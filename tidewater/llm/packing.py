@@ -153,7 +153,7 @@ def pack(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 1024
         tokens = encoder(definition, end_id)
         for batch in batches:
             give_back()
-            encoded = (ids for part in range(0, len(batch), 256) for ids in tokens.encode(batch.column(1)[part: part + 256].to_pylist()))
+            encoded = (ids for part in range(0, len(batch), 1000) for ids in tokens.encode(batch.column(1)[part: part + 1000]))
             for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     yield doc, piece, start, length, ids[4 * start: 4 * (start + length)]

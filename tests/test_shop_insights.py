@@ -46,6 +46,22 @@ def test_amounts_never_multiply(spark):
                    (4, False, d("0.00"), d("9.99"), d("9.99"))}
 
 
+def test_orders_without_an_id_are_reconciled_together(spark):
+    orders = spark.createDataFrame([(None,), (None,), (1,)], "order_id long")
+    items = spark.createDataFrame([(None, 1, 2.0, 0.5), (None, 1, 2.0, 0.5), (None, 2, 4.0, 0.0), (1, 1, None, 1.0)],
+                                  "order_id long, order_item_id int, price double, shipping_charges double")
+    payments = spark.createDataFrame([(None, 1, 3.0), (None, 1, 3.0), (1, 1, None)], "order_id long, payment_sequential int, payment_value double")
+    got = {tuple(r) for r in insights.order_reconciliation(orders, items, payments).collect()}
+    assert got == {(None, True, Decimal("6.50"), Decimal("3.00"), Decimal("-3.50")), (1, True, None, Decimal("0.00"), None)}
+
+
+def test_paid_amounts_need_no_columns_of_the_lines(spark, sf0001):
+    t = Tables(spark, sf0001)
+    found = insights.order_reconciliation(t.shop_orders, t.shop_order_items, t.shop_payments)
+    plan = {amount: found.select("order_id", amount)._jdf.queryExecution().executedPlan().toString() for amount in ("paid", "billed")}
+    assert "seller_id" in plan["billed"] and "seller_id" not in plan["paid"]
+
+
 def test_audit_of_empty_tables_has_nine_rows(spark, sf0001):
     t = Tables(spark, sf0001)
     empty = [df.limit(0) for df in (t.shop_customers, t.shop_orders, t.shop_order_items, t.shop_products, t.shop_payments)]

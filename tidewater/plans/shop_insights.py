@@ -70,19 +70,23 @@ def late_deliveries(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def order_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order was billed and what was paid for it, for every order id in any of the three tables.
 
-    The tables are stacked, not joined, so lines and payments of an order
-    never multiply.  Rows equal in every column count once.  A line without
-    price or shipping charge makes the order's bill unknown.
+    The tables are summed per order and then stacked, not joined, so lines and
+    payments of an order never multiply.  A report that needs only one of the
+    sums doesn't read the columns of the other.  Rows equal in every column
+    count once.  A line without price or shipping charge makes the order's
+    bill unknown.
     """
-    known = orders.select("order_id", F.lit(True).alias("known"))
-    lines = items.dropDuplicates().select("order_id", (cents("price") + cents("shipping_charges")).cast("decimal(38,2)").alias("line"), F.lit(1).alias("lines"))
-    paid = payments.dropDuplicates().select("order_id", cents("payment_value").cast("decimal(38,2)").alias("payment"))
+    known = orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    lines = (items.dropDuplicates().select("order_id", (cents("price") + cents("shipping_charges")).cast("decimal(38,2)").alias("line"))
+             .groupBy("order_id").agg(F.sum("line").alias("billed"), (F.count("line") == F.count("*")).alias("priced")))
+    paid = (payments.dropDuplicates().select("order_id", cents("payment_value").cast("decimal(38,2)").alias("payment"))
+            .groupBy("order_id").agg(F.sum("payment").alias("paid")))
     nothing = F.lit(0).cast("decimal(38,2)")
     return (known.unionByName(lines, allowMissingColumns=True).unionByName(paid, allowMissingColumns=True)
             .groupBy("order_id").agg(
                 F.coalesce(F.bool_or("known"), F.lit(False)).alias("in_orders"),
-                F.when(F.count("line") == F.count("lines"), F.coalesce(F.sum("line"), nothing)).cast("decimal(38,2)").alias("billed"),
-                F.coalesce(F.sum("payment"), nothing).cast("decimal(38,2)").alias("paid"))
+                F.when(F.coalesce(F.bool_and("priced"), F.lit(True)), F.coalesce(F.max("billed"), nothing)).cast("decimal(38,2)").alias("billed"),
+                F.coalesce(F.max("paid"), nothing).cast("decimal(38,2)").alias("paid"))
             .withColumn("difference", (F.col("paid") - F.col("billed")).cast("decimal(38,2)")))
 
 

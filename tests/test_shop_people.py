@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import shop, shop_people
-from tidewater.plans.shop_people import customer_cities
+from tidewater.plans.shop_people import customer_cities, customer_profile
+from tidewater.sources.tables import Tables
 
 CASES = [
     (shop_people.shop_sales_subtotals, shop_people.SALES_SUBTOTALS_SQL),
@@ -29,6 +33,29 @@ def test_grand_total_is_the_revenue_of_all_sellers(spark, sf001):
     assert len(total) == 1 and total[0].revenue == sellers
 
 
+def test_profile_of_repeated_and_unknown_rows(spark):
+    table = spark.createDataFrame
+    customers = table([(1, "ann", "X"), (1, "ann", "X"), (2, "ann", "Y"), (3, None, "Z"), (4, "bob", None), (5, "cai", "W")],
+                      "customer_id long, customer_unique_id string, customer_state string")
+    orders = table([(10, 1, "2021-01-02 00:00:00"), (10, 1, "2021-01-02 00:00:00"), (11, 2, "2021-01-02 00:00:00"), (12, 3, "2021-01-03 00:00:00"),
+                    (13, 4, "soon"), (14, None, "2021-01-04 00:00:00")], "order_id long, customer_id long, order_purchase_timestamp string")
+    items = table([(10, 1, 100), (10, 2, 101), (10, 3, 102), (11, 1, 101), (11, 2, 101), (11, 3, None), (12, 1, 100), (13, 1, 103), (99, 1, 100)],
+                  "order_id long, order_item_id int, product_id long").selectExpr("*", "1.0D AS price", "0.0D AS shipping_charges")
+    products = table([(100, "b"), (100, "c"), (101, "é"), (102, "b"), (103, None)], "product_id long, product_category_name string")
+    payments = table([(10, 1, 5.0), (10, 1, 5.0), (10, 2, 1.5), (11, 1, 2.0), (12, 1, 9.0)], "order_id long, payment_sequential int, payment_value double")
+    day, nothing = datetime(2021, 1, 2), Decimal("0.00")
+    assert {tuple(r) for r in customer_profile(customers, orders, items, products, payments).collect()} == {
+        ("ann", 2, 3, day, day, "Y", Decimal("15.00"), "é"), (None, 1, 0, None, None, None, nothing, None),
+        ("bob", 1, 1, None, None, None, nothing, None), ("cai", 1, 0, None, None, None, nothing, None)}
+
+
+def test_profile_finds_the_person_of_an_order_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    profile = customer_profile(t.shop_customers, t.shop_orders, t.shop_order_items, t.shop_products, t.shop_payments)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 8  # customers, orders and lines twice, products and payments once
+
+
 def test_standard_cities_settle(spark):
     cities = ["Lima", " lima", "LIMA ", "lima", "Köln", "köln", "KÖLN", "San  Juan", "san juan", None, " "]
     rows = customer_cities(spark.createDataFrame(list(enumerate(cities)), "customer_id long, customer_city string"))

@@ -54,20 +54,25 @@ def customer_cities(customers: DataFrame) -> DataFrame:
 
 
 def customer_profile(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per person over all their accounts: orders, first and last purchase, state, money paid and favourite category."""
+    """One row per person over all their accounts: orders, first and last purchase, state, money paid and favourite category.
+
+    An order gets its payments and categories first, so its person is looked up once.
+    """
     accounts = customers.select("customer_id", "customer_unique_id", "customer_state")
-    placed = distinct_orders(orders).join(accounts, "customer_id")
     paid = order_reconciliation(orders, items, payments).select("order_id", "paid")
+    held = (items.select("order_id", "product_id").join(product_categories(products), "product_id")
+            .groupBy("order_id").agg(F.collect_set("category").alias("categories")))
+    placed = distinct_orders(orders).join(paid, "order_id").join(held, "order_id", "left").join(accounts, "customer_id")
+    # One row per category of an order; the first stands for the order itself.
+    rows = placed.select("*", F.posexplode_outer("categories").alias("_place", "category")).drop("categories")
+    order = F.coalesce("_place", F.lit(0)) == 0
     # The latest order has the greatest time, then id; a state is known by it even if it is null.
     latest = F.max(F.when(F.col("bought_at").isNotNull(), F.struct("bought_at", "order_id", "customer_state")))
-    bought = placed.join(paid, "order_id").groupBy("customer_unique_id").agg(
-        F.count("*").alias("orders"), F.min("bought_at").alias("first_order"), F.max("bought_at").alias("last_order"),
-        latest["customer_state"].alias("customer_state"), F.sum("paid").cast("decimal(38,2)").alias("total_paid"))
-    held = (items.select("order_id", "product_id").distinct().join(product_categories(products), "product_id")
-            .select("order_id", "category").distinct().join(placed.select("order_id", "customer_unique_id"), "order_id")
-            .groupBy("customer_unique_id", "category").agg(F.count("*").alias("_orders")))
-    favourite = held.groupBy("customer_unique_id").agg(F.min(F.struct(-F.col("_orders"), F.col("category")))["category"].alias("favourite_category"))
+    bought = rows.groupBy("customer_unique_id").agg(
+        F.count_if(order).alias("orders"), F.min("bought_at").alias("first_order"), F.max("bought_at").alias("last_order"),
+        latest["customer_state"].alias("customer_state"), F.sum(F.when(order, F.col("paid"))).cast("decimal(38,2)").alias("total_paid"),
+        F.mode("category", True).alias("favourite_category"))
     people = accounts.groupBy("customer_unique_id").agg(F.count_distinct("customer_id").alias("accounts"))
-    return (people.join(bought, "customer_unique_id", "left").join(favourite, "customer_unique_id", "left")
+    return (people.join(bought, "customer_unique_id", "left")
             .select("customer_unique_id", "accounts", F.coalesce("orders", F.lit(0)).alias("orders"), "first_order", "last_order", "customer_state",
                     F.coalesce("total_paid", F.lit(0)).cast("decimal(38,2)").alias("total_paid"), "favourite_category"))

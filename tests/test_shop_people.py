@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from table_comparison import assert_same_bag, duck
 
 from tidewater.jobs import shop, shop_people
-from tidewater.plans.shop_people import customer_cities, customer_profile
+from tidewater.plans.shop_people import customer_cities, customer_profile, sales_subtotals
 from tidewater.sources.tables import Tables
 
 CASES = [
@@ -33,6 +33,36 @@ def test_grand_total_is_the_revenue_of_all_sellers(spark, sf001):
     assert len(total) == 1 and total[0].revenue == sellers
 
 
+def test_subtotals_count_each_order_once(spark):
+    table = spark.createDataFrame
+    customers = table([(1, "X"), (2, None), (3, "X"), (3, "Y"), (3, "Y")], "customer_id long, customer_state string")  # an account in two states
+    orders = table([(10, 1, "2021-01-02 00:00:00"), (10, 1, "2021-01-02 00:00:00"), (11, 3, "2022-01-02 00:00:00"), (12, 2, "soon"), (13, None, "soon")],
+                   "order_id long, customer_id long, order_purchase_timestamp string")
+    items = table([(10, 100, 1.0), (10, 100, 1.0), (10, 101, 2.0), (10, None, 4.0), (11, 100, 8.0), (11, 101, 16.0), (12, 100, 32.0), (13, 102, 64.0),
+                   (13, 100, None), (99, 100, 128.0), (None, 100, 256.0)], "order_id long, product_id long, price double").withColumn("shipping_charges", F.lit(0.0))
+    products = table([(100, "b"), (100, "c"), (101, "a"), (102, None)], "product_id long, product_category_name string")
+    rows = sales_subtotals(customers, orders, items, products).collect()
+    got = {tuple("all" if r[f"all_{many}"] else r[one] for one, many in (("year", "years"), ("category", "categories"), ("state", "states"))):
+           (int(r.revenue), r.orders) for r in rows}
+    assert len(rows) == len(got) == 37
+    assert got["all", "all", "all"] == (8 + 3 * 24 + 96, 4) and got[2022, "all", "Y"] == (48, 1) and got[2022, "b", "Y"] == (16, 1)
+    assert got["all", "all", "X"] == (32, 2) and got["all", None, "all"] == (68, 2) and got[None, "all", None] == (96, 2)
+    assert sales_subtotals(customers, orders, items.limit(0), products).count() == 0
+
+
+def test_subtotals_send_no_order_once_for_each(spark, sf001):
+    t = Tables(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales_subtotals(t.shop_customers, t.shop_orders, t.shop_order_items, t.shop_products)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    last = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert plan.count("Exchange") == 9 and "year" in last and "order_id" not in last
+
+
 def test_profile_of_repeated_and_unknown_rows(spark):
     table = spark.createDataFrame
     customers = table([(1, "ann", "X"), (1, "ann", "X"), (2, "ann", "Y"), (3, None, "Z"), (4, "bob", None), (5, "cai", "W")],

shop_sales_subtotals: count orders in subtotals without shuffling them

Symptom: The report shuffled five times its input, mostly to count distinct orders in every subtotal.
Evidence: Each order and category became eight rows keyed by order id: 3.8 million rows and 114 of 202 MB shuffled on 0.04 GB of input.
Fix: Rows of an order already share a task, so that task marks the first ones and the subtotals count the marks. Lines also go straight to their products, without being summed per order and product before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 308 s, shuffle 1.99 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 1855 -> 784 s, shuffle 10.32 -> 4.19 GB, spill 5.59 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 58 -> 18 s, peak JVM execution memory of a task 1560 -> 1443 MB; with hot keys, at 1 GB of input CPU 356 -> 282 s, shuffle 1.96 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -6,7 +6,7 @@ rows of orders, lines, products and payments change nothing but where said.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import cents, parse_timestamp_ntz
@@ -26,21 +26,24 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 def sales_subtotals(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and orders by year, category and state, with all subtotals and the grand total.
 
-    Lines are summed per order and category before the subtotals are formed,
-    so each subtotal adds up a few rows per order.
+    An order has a row for each of its categories.  The task that holds them
+    marks the first for each choice of columns that a subtotal keeps, so
+    subtotals count marks, and orders needn't be sent on to be told apart.
     """
-    known = distinct_orders(orders).join(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id", "left")
+    known = (distinct_orders(orders).select("order_id", "customer_id", F.year("bought_at").alias("year"))
+             .join(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id", "left").drop("customer_id"))
     lines = (items.select("order_id", "product_id", (cents("price") + cents("shipping_charges")).alias("amount")).where("amount IS NOT NULL")
-             .groupBy("order_id", "product_id").agg(F.sum("amount").alias("amount"))
              .join(product_categories(products), "product_id", "left")
              .groupBy("order_id", "category").agg(F.sum("amount").alias("amount")))
-    sales = lines.join(known.select("order_id", F.year("bought_at").alias("year"), "state"), "order_id")
-    totals = sales.cube("year", "category", "state").agg(
-        F.grouping("year").alias("_years"), F.grouping("category").alias("_categories"), F.grouping("state").alias("_states"),
-        F.sum("amount").cast("decimal(38,2)").alias("revenue"), F.count_distinct("order_id").alias("orders"))
-    return totals.where("orders > 0").select(
-        "year", "category", "state", (F.col("_years") == 1).alias("all_years"), (F.col("_categories") == 1).alias("all_categories"),
-        (F.col("_states") == 1).alias("all_states"), "revenue", "orders")
+    kept = [("category", "state"), ("category",), ("state",), ()]
+    firsts = {f"_first{i}": F.row_number().over(Window.partitionBy("order_id", *names).orderBy("order_id")) == 1 for i, names in enumerate(kept)}
+    left_out = {name: F.grouping(name) == 1 for name in ("year", "category", "state")}
+    counts = [F.when((left_out["category"] == F.lit("category" not in names)) & (left_out["state"] == F.lit("state" not in names)), F.count_if(first))
+              for names, first in zip(kept, firsts, strict=True)]
+    totals = lines.join(known, "order_id").withColumns(firsts).cube("year", "category", "state").agg(
+        left_out["year"].alias("all_years"), left_out["category"].alias("all_categories"), left_out["state"].alias("all_states"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"), F.coalesce(*counts).alias("orders"))
+    return totals.where("orders > 0").select("year", "category", "state", "all_years", "all_categories", "all_states", "revenue", "orders")
 
 
 def customer_cities(customers: DataFrame) -> DataFrame:
